@@ -16,11 +16,12 @@ from postgrain.functions import time as TM
 from postgrain.operators.clean import posts, with_post_time
 from postgrain.operators.common_sql import HASHTAG_OCCURRENCES_CTE, POSTS_CTE
 
-_ZERO = F.lit(0).cast("bigint")
+def _zero():
+    return F.lit(0).cast("bigint")
 
 
 def _sum0(c: str):
-    return F.coalesce(F.sum(F.coalesce(F.col(c), _ZERO)), _ZERO)
+    return F.coalesce(F.sum(F.coalesce(F.col(c), _zero())), _zero())
 
 
 def timed_posts(raw: DataFrame, zone: str = TM.LOCAL_ZONE) -> DataFrame:

@@ -1,9 +1,12 @@
 """Approximate aggregates with stated error bounds.
 
-Distinct counts use HyperLogLog++ (``approx_count_distinct``) and quantiles
-use Spark's mergeable percentile sketch (``percentile_approx``).  Both are
-partial aggregates: each task builds a small sketch and only sketches cross
-the shuffle, whatever the size of a group.
+Distinct counts use Spark's DataSketches HLL sketches (``hll_sketch_agg``),
+which keep exact hash lists for small groups and switch to HLL registers for
+large ones, so a date with nine authors is counted as nine; HyperLogLog++
+(``approx_count_distinct``) can be off by one or two there, which is more
+than 5% of a small count.  Quantiles use Spark's mergeable percentile sketch
+(``percentile_approx``).  All are partial aggregates: each task builds a small
+sketch and only sketches cross the shuffle, whatever the size of a group.
 """
 
 from __future__ import annotations
@@ -15,18 +18,18 @@ from postgrain.functions import entities as E
 from postgrain.functions import time as TM
 from postgrain.operators.activity import tag_occurrences
 
-# Relative standard deviation of the distinct-count sketches.  Results must
-# stay within 5% of the exact count; 1% keeps several deviations of margin.
-DISTINCT_RSD = 0.01
+# log2 of the HLL sketch size: relative standard error about 1.04 / 2^(14/2),
+# 0.8%, so the 5% bound is some six standard errors away.
+LG_CONFIG_K = 14
 # Quantile sketch accuracy: rank error about n / accuracy, far inside 1% of n.
 QUANTILE_ACCURACY = 10_000
 
 
-def approx_daily_authors(timed: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_daily_authors(timed: DataFrame, lg_config_k: int = LG_CONFIG_K) -> DataFrame:
     t = timed.withColumn("author", E.author_name("user")).where(
         F.col("ts").isNotNull() & F.col("author").isNotNull())
     return (t.groupBy("date")
-            .agg(F.approx_count_distinct("author", rsd).alias("authors"), F.count(F.lit(1)).alias("posts")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("author", lg_config_k)).alias("authors"), F.count(F.lit(1)).alias("posts")))
 
 
 def approx_engagement_quantiles(timed: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
@@ -38,8 +41,8 @@ def approx_engagement_quantiles(timed: DataFrame, accuracy: int = QUANTILE_ACCUR
                     F.col("q")[2].alias("p99")))
 
 
-def approx_monthly_distinct_hashtags(timed: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_monthly_distinct_hashtags(timed: DataFrame, lg_config_k: int = LG_CONFIG_K) -> DataFrame:
     occ = tag_occurrences(timed.where(F.col("ts").isNotNull()))
     return (occ.groupBy(TM.month_start("date").alias("month"))
             .agg(F.count(F.lit(1)).alias("occurrences"),
-                 F.approx_count_distinct("hashtag", rsd).alias("distinct_hashtags")))
+                 F.hll_sketch_estimate(F.hll_sketch_agg("hashtag", lg_config_k)).alias("distinct_hashtags")))

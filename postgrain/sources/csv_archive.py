@@ -17,6 +17,7 @@ import json
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 from postgrain.functions.ids import valid_id
@@ -47,7 +48,7 @@ def _jsonable(v):
     raise TypeError(type(v))
 
 
-@pandas_udf("string")
+@pandas_udf(T.StringType())
 def literal_cells_to_json(cells: pd.Series) -> pd.Series:
     return cells.map(lambda c: literal_to_json(c) if isinstance(c, str) else None)
 

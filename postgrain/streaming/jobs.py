@@ -21,7 +21,8 @@ from postgrain.functions.ids import valid_id
 from postgrain.schema import ID_LOG, RAW_ARCHIVE, RAW_COLUMNS
 from postgrain.streaming.changelog import ChangelogSink, run_available
 
-_ZERO = F.lit(0).cast("bigint")
+def _zero():
+    return F.lit(0).cast("bigint")
 
 
 def raw_post_stream(spark: SparkSession, landing: str, max_files_per_trigger: int = 1) -> DataFrame:
@@ -44,8 +45,8 @@ def daily_totals(stream: DataFrame, zone: str = TM.LOCAL_ZONE) -> DataFrame:
     p = _valid_posts(stream).withColumn("ts", TM.parse_post_time("created_at")).where(F.col("ts").isNotNull())
     p = p.withColumn("date", F.to_date(TM.local_time("ts", zone)))
     return p.groupBy("date").agg(
-        F.sum(F.coalesce("retweet_count", _ZERO)).alias("retweet_count"),
-        F.sum(F.coalesce("favorite_count", _ZERO)).alias("favorite_count"),
+        F.sum(F.coalesce("retweet_count", _zero())).alias("retweet_count"),
+        F.sum(F.coalesce("favorite_count", _zero())).alias("favorite_count"),
         F.count(F.lit(1)).alias("tweets_published"))
 
 
