@@ -42,6 +42,11 @@ def _posts(spark: SparkSession, root: str) -> DataFrame:
     return C.posts(_raw(spark, root))
 
 
+def _text_posts(spark: SparkSession, root: str) -> DataFrame:
+    """Valid posts for text-heavy jobs, spread over the cores."""
+    return C.posts(T.spread_small_scan(_raw(spark, root)))
+
+
 def _clean(spark: SparkSession, root: str) -> DataFrame:
     return C.clean_posts(_raw(spark, root))
 
@@ -111,19 +116,19 @@ def quoted_fields(spark, root):
 
 
 def tokenize_text(spark, root):
-    return C.tokenize_text(_posts(spark, root))
+    return C.tokenize_text(_text_posts(spark, root))
 
 
 def fold_ascii(spark, root):
-    return C.fold_ascii(_posts(spark, root))
+    return C.fold_ascii(_text_posts(spark, root))
 
 
 def clean_text(spark, root):
-    return C.clean_text(_posts(spark, root))
+    return C.clean_text(_text_posts(spark, root))
 
 
 def clean_posts(spark, root):
-    return _clean(spark, root)
+    return C.clean_posts(T.spread_small_scan(_raw(spark, root)))
 
 
 def quarantine_invalid_posts(spark, root):
@@ -210,7 +215,7 @@ def leaderboard_series(spark, root):
 # Topics.
 
 def _documents(spark, root):
-    return T.read_table(spark, root, "documents").select("doc_id", "text")
+    return T.spread_small_scan(T.read_table(spark, root, "documents").select("doc_id", "text"), "doc_id")
 
 
 def _document_counts(spark, root):
@@ -247,9 +252,9 @@ def normalize_weights(spark, root):
 
 
 def _post_documents(spark, root, corpus: list[str] | None = None):
-    docs = _posts(spark, root).withColumn("_doc", F.monotonically_increasing_id())
+    docs = _text_posts(spark, root).withColumn("_doc", F.monotonically_increasing_id())
     if corpus:
-        docs = A.timed_posts(_raw(spark, root)).where(F.col("ts").isNotNull()).withColumn(
+        docs = A.timed_posts(T.spread_small_scan(_raw(spark, root))).where(F.col("ts").isNotNull()).withColumn(
             "month", F.trunc("date", "month")).withColumn("_doc", F.monotonically_increasing_id())
     cols = (corpus or []) + ["_doc", "full_text"]
     docs = _materialize(spark, docs.select(*cols))
@@ -447,7 +452,7 @@ def convert_csv_archive(spark, root):
     """Decodes the CSV-cell archive into typed raw statuses, writes them and
     returns the written table."""
     path = run_folder(spark, "typed_archive")
-    write_replace(csv_archive.decode_cells(T.post_cells(spark, root)), path)
+    write_replace(csv_archive.decode_cells(T.spread_small_scan(T.post_cells(spark, root))), path)
     return spark.read.parquet(path)
 
 
@@ -462,4 +467,5 @@ def merge_post_snapshots(spark, root):
 
 def run_reports(spark, root):
     """Writes the clean table and the nine reports; returns (table, rows)."""
-    return report_run.run_reports(spark, _raw(spark, root), run_folder(spark, "reports"), "archive")
+    raw = T.spread_small_scan(_raw(spark, root))
+    return report_run.run_reports(spark, raw, run_folder(spark, "reports"), "archive")
