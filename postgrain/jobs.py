@@ -268,6 +268,17 @@ def key_topics(spark, root, k: int = 40):
     return TP.top_topics(_rounded(TP.normalize_weights(topics)), k)
 
 
+def key_topics_of_clean_text(spark, root, k: int = 40):
+    """Key topics over each post's cleaned text (noise words, stop words,
+    single letters and digit tokens removed, accents folded), the text the
+    clean table carries for topic extraction."""
+    clean = C.clean_posts(T.spread_small_scan(_raw(spark, root)))
+    docs = _materialize(spark, clean.select(F.monotonically_increasing_id().alias("_doc"), "text_clean"))
+    counts = TP.term_counts(docs, "_doc", TP.document_tokens("text_clean"))
+    topics = TP.topic_weights(TP.tfidf_weights(counts, TP.corpus_sizes(docs), "_doc"))
+    return TP.top_topics(_rounded(TP.normalize_weights(topics)), k)
+
+
 def key_topics_by_month(spark, root, k: int = 10):
     corpus = ["month"]
     docs, counts = _post_documents(spark, root, corpus)
