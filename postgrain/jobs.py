@@ -23,7 +23,7 @@ from postgrain.operators import reports as R
 from postgrain.operators import search as S
 from postgrain.operators import topics as TP
 from postgrain.plans import report_run, series
-from postgrain.session import checkpoint_root, run_folder
+from postgrain.session import run_folder
 from postgrain.sources import csv_archive, status_json
 from postgrain.sources import tables as T
 from postgrain.sources.sinks import write_append, write_replace
@@ -55,10 +55,12 @@ def _timed(spark: SparkSession, root: str) -> DataFrame:
     return A.timed_posts(_raw(spark, root))
 
 
-def _materialize(spark: SparkSession, df: DataFrame) -> DataFrame:
-    """Cut lineage with a reliable checkpoint in the shared checkpoint folder."""
-    checkpoint_root(spark)
-    return df.checkpoint(eager=True)
+def _materialize(spark: SparkSession, df: DataFrame, name: str = "stage") -> DataFrame:
+    """Cut lineage by writing the rows once as a Parquet table in the shared
+    checkpoint folder; every later branch reads that table."""
+    path = run_folder(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 # Cleaning and field extraction.
@@ -219,8 +221,10 @@ def _documents(spark, root):
 
 
 def _document_counts(spark, root):
+    """Documents and their term counts.  The counts feed both the document
+    frequencies and the weights, so they are computed once and checkpointed."""
     docs = _documents(spark, root)
-    return docs, TP.term_counts(docs, "doc_id", TP.document_tokens("text"))
+    return docs, _materialize(spark, TP.term_counts(docs, "doc_id", TP.document_tokens("text")))
 
 
 def _rounded(df: DataFrame) -> DataFrame:
@@ -231,7 +235,8 @@ def _rounded(df: DataFrame) -> DataFrame:
 
 
 def term_counts(spark, root):
-    return _document_counts(spark, root)[1]
+    docs = _documents(spark, root)
+    return TP.term_counts(docs, "doc_id", TP.document_tokens("text"))
 
 
 def tfidf_weights(spark, root):
@@ -252,13 +257,16 @@ def normalize_weights(spark, root):
 
 
 def _post_documents(spark, root, corpus: list[str] | None = None):
-    docs = _text_posts(spark, root).withColumn("_doc", F.monotonically_increasing_id())
+    """Posts as documents (repeated rows are separate documents) and their
+    checkpointed term counts.  The document key is assigned in the same pass
+    that counts the terms, and the checkpoint fixes it for every later branch."""
     if corpus:
-        docs = A.timed_posts(T.spread_small_scan(_raw(spark, root))).where(F.col("ts").isNotNull()).withColumn(
-            "month", F.trunc("date", "month")).withColumn("_doc", F.monotonically_increasing_id())
-    cols = (corpus or []) + ["_doc", "full_text"]
-    docs = _materialize(spark, docs.select(*cols))
-    counts = TP.term_counts(docs, "_doc", TP.post_topic_tokens("full_text"), corpus)
+        docs = (A.timed_posts(T.spread_small_scan(_raw(spark, root))).where(F.col("ts").isNotNull())
+                .withColumn("month", F.trunc("date", "month")))
+    else:
+        docs = _text_posts(spark, root)
+    docs = docs.select(*(corpus or []), F.monotonically_increasing_id().alias("_doc"), "full_text")
+    counts = _materialize(spark, TP.term_counts(docs, "_doc", TP.post_topic_tokens("full_text"), corpus))
     return docs, counts
 
 
@@ -273,8 +281,8 @@ def key_topics_of_clean_text(spark, root, k: int = 40):
     single letters and digit tokens removed, accents folded), the text the
     clean table carries for topic extraction."""
     clean = C.clean_posts(T.spread_small_scan(_raw(spark, root)))
-    docs = _materialize(spark, clean.select(F.monotonically_increasing_id().alias("_doc"), "text_clean"))
-    counts = TP.term_counts(docs, "_doc", TP.document_tokens("text_clean"))
+    docs = clean.select(F.monotonically_increasing_id().alias("_doc"), "text_clean")
+    counts = _materialize(spark, TP.term_counts(docs, "_doc", TP.document_tokens("text_clean")))
     topics = TP.topic_weights(TP.tfidf_weights(counts, TP.corpus_sizes(docs), "_doc"))
     return TP.top_topics(_rounded(TP.normalize_weights(topics)), k)
 

@@ -40,18 +40,29 @@ def post_key_topics(clean: DataFrame, k: int = 40) -> DataFrame:
     return TP.key_topics_from_counts(counts, TP.corpus_sizes(docs), "_doc", k)
 
 
-def run_reports(spark: SparkSession, raw: DataFrame, out_root: str, namespace: str) -> DataFrame:
+def run_reports(spark: SparkSession, raw: DataFrame, out_root: str, namespace: str,
+                parallel_writes: int = 4) -> DataFrame:
     """Write ``clean_data`` and the reports under ``out_root/namespace``;
-    returns one row per table written with its row count."""
+    returns one row per table written with its row count.
+
+    The reports are independent jobs over the written clean table, so they
+    are submitted from a few threads at once and share the cluster."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    from pyspark.sql import functions as F
     if raw.limit(1).count() == 0:
         return spark.createDataFrame([], "table string, rows bigint")
-    from pyspark.sql import functions as F
     clean_path = table_location(out_root, namespace, "clean_data")
     write_replace(C.clean_posts(raw).withColumn("_doc", F.monotonically_increasing_id()), clean_path)
     clean = spark.read.parquet(clean_path)
-    written = [("clean_data", clean.count())]
-    for name, df in build_reports(clean.drop("_doc"), post_key_topics(clean)).items():
+    reports = build_reports(clean.drop("_doc"), post_key_topics(clean))
+
+    def write(item):
+        name, df = item
         path = table_location(out_root, namespace, name)
         write_replace(df, path)
-        written.append((name, spark.read.parquet(path).count()))
+        return name, spark.read.parquet(path).count()
+
+    with ThreadPoolExecutor(max_workers=parallel_writes) as pool:
+        written = [("clean_data", clean.count())] + list(pool.map(write, reports.items()))
     return spark.createDataFrame(written, "table string, rows bigint")
