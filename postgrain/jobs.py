@@ -332,6 +332,14 @@ def late_arrivals(spark, root):
     return A.late_arrivals(_timed(spark, root))
 
 
+def hashtag_weekly_trend(spark, root):
+    return A.hashtag_weekly_trend(_timed(spark, root))
+
+
+def top_posts_per_day(spark, root):
+    return A.top_posts_per_day(_timed(spark, root))
+
+
 def mention_edges(spark, root):
     return G.mention_edges(_timed(spark, root))
 

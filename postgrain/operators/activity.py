@@ -185,3 +185,53 @@ select date_trunc('month', cast(ts_local as date))::date as month, count(*) as p
   max((epoch_us(fetched_at) - epoch_us(ts)) / 86400000000.0) as max_lag_days
 from timed where ts is not null group by 1
 """
+
+
+def hashtag_weekly_trend(timed: DataFrame) -> DataFrame:
+    """Per hashtag and US Eastern week (Monday start): occurrences, the
+    previous week's occurrences (0 when the tag was not used that week) and
+    the growth between them.  The lag window runs over one tag's weekly rows,
+    which are at most one per week."""
+    weekly = (tag_occurrences(timed.where(F.col("ts").isNotNull()))
+              .groupBy("hashtag", F.date_trunc("week", "date").cast("date").alias("week"))
+              .agg(F.count(F.lit(1)).alias("occurrences")))
+    w = Window.partitionBy("hashtag").orderBy("week")
+    prev_week = F.lag("week").over(w)
+    prev = F.when(prev_week == F.date_sub("week", 7), F.lag("occurrences").over(w)).otherwise(F.lit(0))
+    out = weekly.withColumn("previous_occurrences", prev.cast("bigint"))
+    growth = F.when(F.col("previous_occurrences") > 0,
+                    F.col("occurrences") / F.col("previous_occurrences") - 1.0)
+    return out.withColumn("growth", growth).select("hashtag", "week", "occurrences", "previous_occurrences", "growth")
+
+
+def top_posts_per_day(timed: DataFrame, k: int = 3) -> DataFrame:
+    """The k most retweeted posts of each US Eastern date (ties by id), with
+    author and engagement.  A post fetched several times counts once, with
+    the highest counts seen.  The rank filter keeps k rows per date in each
+    task before the shuffle."""
+    per_post = (timed.where(F.col("ts").isNotNull())
+                .groupBy("date", "id")
+                .agg(F.max(E.author_name("user")).alias("user"),
+                     F.max(F.coalesce("retweet_count", _zero())).alias("retweets"),
+                     F.max(F.coalesce("favorite_count", _zero())).alias("favorites")))
+    w = Window.partitionBy("date").orderBy(F.desc("retweets"), F.asc("id"))
+    return (per_post.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+            .select("date", F.col("rank").cast("int").alias("rank"), "id", "user", "retweets", "favorites"))
+
+
+HASHTAG_WEEKLY_TREND_SQL = HASHTAG_OCCURRENCES_CTE + """
+, weekly as (select hashtag, date_trunc('week', cast(ts_local as date))::date as week, count(*) as occurrences
+             from tag_occ where ts is not null group by 1, 2)
+select w.hashtag, w.week, w.occurrences, coalesce(p.occurrences, 0) as previous_occurrences,
+  case when p.occurrences > 0 then w.occurrences / p.occurrences - 1.0 end as growth
+from weekly w left join weekly p on p.hashtag = w.hashtag and p.week = w.week - interval 7 day
+"""
+
+TOP_POSTS_PER_DAY_SQL = POSTS_CTE + """
+, per_post as (select cast(ts_local as date) as date, id, max(lower(user.screen_name)) as "user",
+    max(coalesce(retweet_count, 0)) as retweets, max(coalesce(favorite_count, 0)) as favorites
+  from timed where ts is not null group by 1, 2)
+select date, rank::int as rank, id, "user", retweets, favorites from (
+  select *, row_number() over (partition by date order by retweets desc, id) as rank from per_post)
+where rank <= 3
+"""

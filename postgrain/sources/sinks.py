@@ -8,6 +8,14 @@ without rewriting what is there, keeping duplicate rows.  Tables live under
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+
+def namespace_for(keyword: str) -> str:
+    """The folder name of a search keyword: lower-cased, ``#`` removed,
+    trimmed, so every stage finds the same folder for ``#Cats`` and ``cats``."""
+    return keyword.lower().replace("#", "").strip()
 
 
 def table_location(root: str, namespace: str, table: str) -> str:
@@ -33,3 +41,14 @@ def write_append(df: DataFrame, path: str, partition_by: list[str] | None = None
 def read_appended(spark: SparkSession, path: str) -> DataFrame:
     """Read a table whose appended batches may differ in columns."""
     return spark.read.option("mergeSchema", "true").parquet(path)
+
+
+def write_csv_table(df: DataFrame, path: str) -> str:
+    """Overwrite a CSV table with a header; nested columns are written as
+    JSON text and cells are quoted so that quotes and newlines survive."""
+    cols = [F.to_json(F.col(f.name)).alias(f.name)
+            if isinstance(f.dataType, (T.StructType, T.ArrayType, T.MapType)) else F.col(f.name)
+            for f in df.schema.fields]
+    (df.select(*cols).write.mode("overwrite").option("header", True).option("escape", '"')
+       .option("quoteAll", True).csv(path))
+    return path

@@ -52,3 +52,13 @@ def as_raw_rows(statuses: DataFrame) -> DataFrame:
     time and the lookup batch is unknown."""
     return statuses.select(*RAW_COLUMNS, F.col("received_at").alias("fetched_at"),
                            F.lit(None).cast("bigint").alias("batch_id"), "line_id")
+
+
+def read_status_json_files(spark, path: str) -> DataFrame:
+    """Status JSON Lines files (one object per line) read with the raw
+    schema.  Malformed lines keep their text in ``_corrupt_record`` and null
+    fields, so they can be quarantined instead of failing the read."""
+    from pyspark.sql import types as T
+    schema = T.StructType(RAW_STATUS.fields + [T.StructField("_corrupt_record", T.StringType())])
+    return (spark.read.schema(schema).option("mode", "PERMISSIVE")
+            .option("columnNameOfCorruptRecord", "_corrupt_record").json(path))

@@ -93,3 +93,25 @@ def test_union_batches_fills_missing(spark):
     b = spark.createDataFrame([(2, 3.0)], "k int, c double")
     got = sorted(tuple(r) for r in AR.union_batches(a, b).collect())
     assert got == [(1, "x", None), (2, None, 3.0)]
+
+
+def test_read_status_json_files(spark, scratch):
+    path = f"{scratch}/lines.jsonl"
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write("\n".join(line for _, _, line in LINES if line) + "\n")
+    df = status_json.read_status_json_files(spark, path).cache()
+    good = df.where(F.col("_corrupt_record").isNull())
+    assert sorted(r["id"] for r in good.collect()) == ["1200000000000000001", "6", "77"]
+    assert df.where(F.col("_corrupt_record").isNotNull()).count() == 2
+
+
+def test_csv_round_trip(spark, scratch):
+    from postgrain.schema import ENTITIES
+    from postgrain.sources.sinks import namespace_for, write_csv_table
+    rows = [("1200000000000000001", 'say "hi",\nbye', {"hashtags": [{"text": "Nap"}], "user_mentions": []})]
+    df = spark.createDataFrame(rows, f"id string, full_text string, entities {ENTITIES.simpleString()}")
+    path = write_csv_table(df, f"{scratch}/{namespace_for(' #Cats ')}/table")
+    assert path.endswith("/cats/table")
+    back = csv_archive.read_csv_table(spark, path, ["id", "full_text", "entities"])
+    r = back.withColumn("entities", F.from_json("entities", ENTITIES)).first()
+    assert (r["id"], r["full_text"]) == rows[0][:2] and r["entities"]["hashtags"][0]["text"] == "Nap"
