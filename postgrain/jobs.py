@@ -26,7 +26,7 @@ from postgrain.plans import report_run, series
 from postgrain.session import run_folder
 from postgrain.sources import csv_archive, status_json
 from postgrain.sources import tables as T
-from postgrain.sources.sinks import write_append, write_replace
+from postgrain.sources.sinks import write_append, write_table
 
 # Output precision of topic weights: enough to rank, and stable across
 # summation orders.
@@ -136,7 +136,7 @@ def clean_posts(spark, root):
 def quarantine_invalid_posts(spark, root):
     """Writes the failing rows to a quarantine table and returns it."""
     path = run_folder(spark, "quarantine")
-    write_replace(C.quarantine_invalid_posts(_raw(spark, root)), path)
+    write_table(C.quarantine_invalid_posts(_raw(spark, root)), path)
     return spark.read.parquet(path)
 
 
@@ -407,7 +407,7 @@ def extract_status_ids(spark, root):
 def collect_page_ids(spark, root):
     """Writes the per-day id log and returns it."""
     path = run_folder(spark, "id_log")
-    write_replace(CO.collect_page_ids(T.search_pages(spark, root)), path)
+    write_table(CO.collect_page_ids(T.search_pages(spark, root)), path)
     return spark.read.parquet(path)
 
 
@@ -468,7 +468,7 @@ def ingest_status_json(spark, root):
     parsed = _materialize(spark, status_json.parse_status_lines(lines))
     quarantine = parsed.where(F.col("malformed")).select("line_id", "received_at").join(
         lines.select("line_id", "line"), "line_id")
-    write_replace(quarantine, f"{base}/quarantine")
+    write_table(quarantine, f"{base}/quarantine")
     keep = parsed.where(~F.col("malformed") & F.col("entities").isNotNull())
     from postgrain.schema import RAW_COLUMNS
     write_append(keep.select("line_id", *RAW_COLUMNS, "received_at"), f"{base}/raw")
@@ -479,7 +479,7 @@ def convert_csv_archive(spark, root):
     """Decodes the CSV-cell archive into typed raw statuses, writes them and
     returns the written table."""
     path = run_folder(spark, "typed_archive")
-    write_replace(csv_archive.decode_cells(T.spread_small_scan(T.post_cells(spark, root))), path)
+    write_table(csv_archive.decode_cells(T.spread_small_scan(T.post_cells(spark, root))), path)
     return spark.read.parquet(path)
 
 

@@ -13,7 +13,7 @@ from postgrain.operators import clean as C
 from postgrain.operators import cohashtags as H
 from postgrain.operators import reports as R
 from postgrain.operators import topics as TP
-from postgrain.sources.sinks import table_location, write_replace
+from postgrain.sources.sinks import table_location, write_table
 
 REPORT_TABLES = ("grouped_date", "key_topics", "most_mentioned_users", "most_mentioned_hashtags",
                  "most_active_users", "most_retweeted_users", "users_by_followers", "co_hashtags_pairs",
@@ -42,8 +42,10 @@ def post_key_topics(clean: DataFrame, k: int = 40) -> DataFrame:
 
 def run_reports(spark: SparkSession, raw: DataFrame, out_root: str, namespace: str,
                 parallel_writes: int = 4) -> DataFrame:
-    """Write ``clean_data`` and the reports under ``out_root/namespace``;
-    returns one row per table written with its row count.
+    """Write ``clean_data`` and the reports as new tables under
+    ``out_root/namespace`` (a folder the run owns; existing tables make the
+    run fail rather than being overwritten); returns one row per table
+    written with its row count.
 
     The reports are independent jobs over the written clean table, so they
     are submitted from a few threads at once and share the cluster."""
@@ -53,14 +55,14 @@ def run_reports(spark: SparkSession, raw: DataFrame, out_root: str, namespace: s
     if raw.limit(1).count() == 0:
         return spark.createDataFrame([], "table string, rows bigint")
     clean_path = table_location(out_root, namespace, "clean_data")
-    write_replace(C.clean_posts(raw).withColumn("_doc", F.monotonically_increasing_id()), clean_path)
+    write_table(C.clean_posts(raw).withColumn("_doc", F.monotonically_increasing_id()), clean_path)
     clean = spark.read.parquet(clean_path)
     reports = build_reports(clean.drop("_doc"), post_key_topics(clean))
 
     def write(item):
         name, df = item
         path = table_location(out_root, namespace, name)
-        write_replace(df, path)
+        write_table(df, path)
         return name, spark.read.parquet(path).count()
 
     with ThreadPoolExecutor(max_workers=parallel_writes) as pool:

@@ -1,10 +1,10 @@
 """A table keyed by id, upserted batch by batch.
 
-Each merge writes a new numbered version of the table and then records the
-batch in a small ledger table.  Merging a batch that the ledger already
-holds does nothing, so re-running a merge with the same input changes
-nothing, and a merge that stopped before its ledger entry simply writes the
-same version again.
+Each merge writes the merged table to a new version folder and then records
+the batch and that folder in a small append-only ledger.  Merging a batch
+that the ledger already holds does nothing, so re-running a merge with the
+same input changes nothing; a merge that stopped before its ledger entry
+leaves a folder that is never read.  Nothing is deleted.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postgrain.operators.archive import empty_snapshot_table, merge_snapshots
+from postgrain.sources.sinks import unique_name, write_table
 
 
 class SnapshotTable:
@@ -21,29 +22,30 @@ class SnapshotTable:
         self.spark = spark
         self.path = path.rstrip("/")
 
-    def _ledger(self) -> list[tuple[str, int]]:
+    def _ledger(self) -> list[tuple[str, int, str]]:
         try:
             rows = self.spark.read.parquet(f"{self.path}/_ledger").collect()
         except AnalysisException:
             return []
         # One row per merge ever made: small by construction.
-        return [(r["batch"], r["version"]) for r in rows]
+        return [(r["batch"], r["version"], r["folder"]) for r in rows]
 
     def read(self) -> DataFrame:
         ledger = self._ledger()
         if not ledger:
             return empty_snapshot_table(self.spark)
-        latest = max(v for _, v in ledger)
-        return self.spark.read.parquet(f"{self.path}/v={latest}")
+        folder = max(ledger, key=lambda e: e[1])[2]
+        return self.spark.read.parquet(f"{self.path}/{folder}")
 
     def merge(self, updates: DataFrame, batch: str) -> bool:
         """Merge ``updates`` as the batch named ``batch``; False if already merged."""
         ledger = self._ledger()
-        if any(b == batch for b, _ in ledger):
+        if any(b == batch for b, _, _ in ledger):
             return False
-        version = max((v for _, v in ledger), default=0) + 1
+        version = max((v for _, v, _ in ledger), default=0) + 1
+        folder = unique_name(f"v{version}-")
         merged = merge_snapshots(self.read(), updates)
-        merged.write.mode("overwrite").parquet(f"{self.path}/v={version}")
-        entry = self.spark.createDataFrame([(batch, version)], "batch string, version int")
+        write_table(merged, f"{self.path}/{folder}")
+        entry = self.spark.createDataFrame([(batch, version, folder)], "batch string, version int, folder string")
         entry.withColumn("merged_at", F.current_timestamp()).write.mode("append").parquet(f"{self.path}/_ledger")
         return True

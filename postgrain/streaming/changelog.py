@@ -1,12 +1,13 @@
 """A keyed table fed by a streaming query's micro-batches.
 
 Aggregations in update mode emit, per micro-batch, the current value of
-every key the batch touched.  ``ChangelogSink`` writes each micro-batch to a
-folder of its own (``epoch=<n>``), overwriting it if the batch is replayed
-after a failure, so a replay never counts twice.  The table's current
-content is the row of each key from its latest epoch.  Writes only add
-folders; ``compact`` rewrites the latest rows as a plain table when a reader
-wants one file set.
+every key the batch touched.  ``ChangelogSink`` writes each micro-batch
+attempt to a folder of its own (``epoch=<n>/attempt=<id>``).  A micro-batch
+replayed after a failure writes a second attempt with the same rows, and
+readers keep only the last attempt of each epoch, so a replay never counts
+twice.  The table's current content is the row of each key from its latest
+epoch.  Writes only add folders; ``compact`` writes the current rows as a new
+plain table when a reader wants one file set.
 """
 
 from __future__ import annotations
@@ -15,6 +16,19 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from postgrain.sources.sinks import unique_name, write_table
+
+
+def write_attempt(batch: DataFrame, path: str, epoch_id: int) -> None:
+    """Write one micro-batch attempt to a folder of its own."""
+    write_table(batch, f"{path}/epoch={epoch_id}/attempt={unique_name('a')}")
+
+
+def committed_attempts(log: DataFrame) -> DataFrame:
+    """Rows of the last attempt of each epoch (attempt names sort by time)."""
+    last = log.groupBy("epoch").agg(F.max("attempt").alias("attempt"))
+    return log.join(last, ["epoch", "attempt"], "left_semi").drop("attempt")
+
 
 class ChangelogSink:
     def __init__(self, path: str, keys: list[str]):
@@ -22,11 +36,11 @@ class ChangelogSink:
         self.keys = list(keys)
 
     def write_batch(self, batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{self.path}/epoch={epoch_id}")
+        write_attempt(batch, self.path, epoch_id)
 
     def read(self, spark: SparkSession, schema: str | None = None) -> DataFrame:
         try:
-            log = spark.read.parquet(self.path)
+            log = committed_attempts(spark.read.parquet(self.path))
         except AnalysisException:
             if schema is None:
                 raise
@@ -37,7 +51,7 @@ class ChangelogSink:
                 .drop("_n", "epoch"))
 
     def compact(self, spark: SparkSession, path: str) -> DataFrame:
-        self.read(spark).write.mode("overwrite").parquet(path)
+        write_table(self.read(spark), path)
         return spark.read.parquet(path)
 
 

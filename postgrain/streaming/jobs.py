@@ -19,7 +19,7 @@ from postgrain.functions import entities as E
 from postgrain.functions import time as TM
 from postgrain.functions.ids import valid_id
 from postgrain.schema import ID_LOG, RAW_ARCHIVE, RAW_COLUMNS
-from postgrain.streaming.changelog import ChangelogSink, run_available
+from postgrain.streaming.changelog import ChangelogSink, committed_attempts, run_available, write_attempt
 
 def _zero():
     return F.lit(0).cast("bigint")
@@ -109,7 +109,9 @@ def ingest_status_stream(spark: SparkSession, landing: str, out: str, checkpoint
 class NewIdSink:
     """Appends each id the first time it is logged, with the earliest log
     time in that micro-batch.  The ids already emitted are the state; a
-    replayed micro-batch rewrites its own folder and sees only earlier ones."""
+    replayed micro-batch writes a new attempt of its epoch and compares with
+    earlier epochs only, so it emits the same ids again in place of the
+    first attempt, never in addition to it."""
 
     def __init__(self, path: str):
         self.path = path.rstrip("/")
@@ -117,7 +119,7 @@ class NewIdSink:
     def _seen(self, spark: SparkSession, before_epoch: int) -> DataFrame | None:
         from pyspark.errors import AnalysisException
         try:
-            done = spark.read.parquet(self.path)
+            done = committed_attempts(spark.read.parquet(self.path))
         except AnalysisException:
             return None
         return done.where(F.col("epoch") < before_epoch).select("id")
@@ -128,12 +130,12 @@ class NewIdSink:
         seen = self._seen(batch.sparkSession, epoch_id)
         if seen is not None:
             ids = ids.join(seen, "id", "left_anti")
-        ids.write.mode("overwrite").parquet(f"{self.path}/epoch={epoch_id}")
+        write_attempt(ids, self.path, epoch_id)
 
     def read(self, spark: SparkSession) -> DataFrame:
         from pyspark.errors import AnalysisException
         try:
-            return spark.read.parquet(self.path).select("id", "first_logged_at")
+            return committed_attempts(spark.read.parquet(self.path)).select("id", "first_logged_at")
         except AnalysisException:
             return spark.createDataFrame([], "id string, first_logged_at timestamp")
 

@@ -65,14 +65,22 @@ def test_decode_cells(spark):
 
 
 def test_sink_round_trip(spark, scratch):
+    import pytest
+    from postgrain.sources.sinks import VersionedTable, read_current, write_table
     rows = [("1200000000000000001", 'quote " and, comma', "line\nbreak")]
     df = spark.createDataFrame(rows, "id string, a string, b string")
     path = f"{scratch}/t"
-    write_replace(df, path)
+    write_table(df, path)
     write_append(df, path)
     assert sorted(tuple(r) for r in spark.read.parquet(path).collect()) == sorted(rows * 2)
-    write_replace(df, path)
-    assert [tuple(r) for r in spark.read.parquet(path).collect()] == rows
+    with pytest.raises(Exception):
+        write_table(df, path)
+    replaced = f"{scratch}/r"
+    first = write_replace(df.union(df), replaced)
+    second = write_replace(df, replaced)
+    assert first != second and spark.read.parquet(first).count() == 2
+    assert [tuple(r) for r in read_current(spark, replaced).collect()] == rows
+    assert VersionedTable(spark, replaced).ledger().count() == 2
 
 
 def test_append_status_lines_by_name(spark, scratch, data_dir):

@@ -82,3 +82,14 @@ def test_new_ids_stream_emits_each_id_once(spark, scratch):
     )]
     got = sorted(tuple(r) for r in _run_twice(spark, scratch, SJ.new_ids_stream, log, redeliver=True).collect())
     assert got == [("1", T(2024, 1, 2)), ("2", T(2024, 1, 2)), ("3", T(2024, 1, 4)), ("4", T(2024, 1, 5))]
+
+
+def test_replayed_epoch_counts_once(spark, scratch):
+    from postgrain.streaming.changelog import ChangelogSink
+    sink = ChangelogSink(f"{scratch}/log", ["k"])
+    first = spark.createDataFrame([("a", 1), ("b", 2)], "k string, v bigint")
+    sink.write_batch(first, 0)
+    update = spark.createDataFrame([("a", 5)], "k string, v bigint")
+    sink.write_batch(update.union(spark.createDataFrame([("c", 9)], "k string, v bigint")), 1)
+    sink.write_batch(update, 1)   # the same epoch replayed: its last attempt wins
+    assert sorted(tuple(r) for r in sink.read(spark).collect()) == [("a", 5), ("b", 2)]
