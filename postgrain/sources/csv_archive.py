@@ -13,8 +13,10 @@ from __future__ import annotations
 
 import ast
 import json
+import sys
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -48,11 +50,16 @@ def _jsonable(v):
     raise TypeError(type(v))
 
 
-@pandas_udf(T.StringType())
-def literal_cells_to_json(cells: pd.Series) -> pd.Series:
+def _cells_to_json(cells: pd.Series) -> pd.Series:
     return cells.map(lambda c: literal_to_json(c) if isinstance(c, str) else None)
 
 
+# The helper is shipped to the Python workers by value, so they need only the
+# standard library and pandas, not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+literal_cells_to_json = pandas_udf(_cells_to_json, T.StringType())
+
+
 def decode_nested(cell: str | Column, name: str) -> Column:
     """Decode one Python-literal cell into the struct of column ``name``."""
     c = F.col(cell) if isinstance(cell, str) else cell

@@ -123,3 +123,23 @@ def test_csv_round_trip(spark, scratch):
     back = csv_archive.read_csv_table(spark, path, ["id", "full_text", "entities"])
     r = back.withColumn("entities", F.from_json("entities", ENTITIES)).first()
     assert (r["id"], r["full_text"]) == rows[0][:2] and r["entities"]["hashtags"][0]["text"] == "Nap"
+
+
+def test_decoder_runs_where_workers_cannot_import_the_package(scratch):
+    import os
+    import subprocess
+    import sys
+    repo = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    code = f"""
+import sys
+sys.path.insert(0, {repo!r})
+from postgrain.session import build_session
+from postgrain.sources import csv_archive
+spark = build_session("local[2]", shuffle_partitions=2)
+df = spark.createDataFrame([("{{'hashtags': [{{'text': 'Nap'}}]}}",)], "entities string")
+print(df.select(csv_archive.decode_nested("entities", "entities").alias("e")).first()["e"]["hashtags"][0]["text"])
+"""
+    env = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
+    out = subprocess.run([sys.executable, "-c", code], cwd=scratch, env=env, capture_output=True, text=True,
+                         timeout=300)
+    assert out.stdout.strip().splitlines()[-1] == "Nap", out.stderr[-2000:]
