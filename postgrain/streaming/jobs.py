@@ -25,15 +25,21 @@ def _zero():
     return F.lit(0).cast("bigint")
 
 
-def raw_post_stream(spark: SparkSession, landing: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """Raw rows as a stream: files are picked up oldest first."""
-    return (spark.readStream.schema(RAW_ARCHIVE).option("maxFilesPerTrigger", max_files_per_trigger)
-            .parquet(landing))
+def _file_stream(spark: SparkSession, schema, landing: str, max_files_per_trigger: int | None) -> DataFrame:
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(landing)
 
 
-def id_log_stream(spark: SparkSession, landing: str, max_files_per_trigger: int = 1) -> DataFrame:
-    return (spark.readStream.schema(ID_LOG).option("maxFilesPerTrigger", max_files_per_trigger)
-            .parquet(landing))
+def raw_post_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Raw rows as a stream: files are picked up oldest first; each
+    micro-batch takes every new file unless ``max_files_per_trigger`` caps it."""
+    return _file_stream(spark, RAW_ARCHIVE, landing, max_files_per_trigger)
+
+
+def id_log_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    return _file_stream(spark, ID_LOG, landing, max_files_per_trigger)
 
 
 def _valid_posts(stream: DataFrame) -> DataFrame:
@@ -80,29 +86,33 @@ def run_update_aggregate(agg: DataFrame, sink: ChangelogSink, checkpoint: str) -
     run_available(agg.writeStream.outputMode("update").foreachBatch(sink.write_batch), checkpoint)
 
 
-def daily_activity_stream(spark: SparkSession, landing: str, out: str, checkpoint: str) -> DataFrame:
+def daily_activity_stream(spark: SparkSession, landing: str, out: str, checkpoint: str,
+                          max_files_per_trigger: int | None = None) -> DataFrame:
     sink = ChangelogSink(out, ["date"])
-    run_update_aggregate(daily_totals(raw_post_stream(spark, landing)), sink, checkpoint)
+    run_update_aggregate(daily_totals(raw_post_stream(spark, landing, max_files_per_trigger)), sink, checkpoint)
     return sink.read(spark, "date date, retweet_count bigint, favorite_count bigint, tweets_published bigint")
 
 
-def hashtag_counts_stream(spark: SparkSession, landing: str, out: str, checkpoint: str) -> DataFrame:
+def hashtag_counts_stream(spark: SparkSession, landing: str, out: str, checkpoint: str,
+                          max_files_per_trigger: int | None = None) -> DataFrame:
     sink = ChangelogSink(out, ["hashtags"])
-    run_update_aggregate(hashtag_totals(raw_post_stream(spark, landing)), sink, checkpoint)
+    run_update_aggregate(hashtag_totals(raw_post_stream(spark, landing, max_files_per_trigger)), sink, checkpoint)
     return sink.read(spark, "hashtags string, hashtags_count bigint")
 
 
-def hourly_hashtag_stream(spark: SparkSession, landing: str, out: str, checkpoint: str) -> DataFrame:
+def hourly_hashtag_stream(spark: SparkSession, landing: str, out: str, checkpoint: str,
+                          max_files_per_trigger: int | None = None) -> DataFrame:
     sink = ChangelogSink(out, ["window_start", "hashtag"])
-    run_update_aggregate(hourly_hashtags(raw_post_stream(spark, landing)), sink, checkpoint)
+    run_update_aggregate(hourly_hashtags(raw_post_stream(spark, landing, max_files_per_trigger)), sink, checkpoint)
     return sink.read(spark, "window_start timestamp, hashtag string, occurrences bigint")
 
 
-def ingest_status_stream(spark: SparkSession, landing: str, out: str, checkpoint: str) -> DataFrame:
+def ingest_status_stream(spark: SparkSession, landing: str, out: str, checkpoint: str,
+                         max_files_per_trigger: int | None = None) -> DataFrame:
     """One row per distinct valid id with entities: a row with its earliest
     fetch time, whatever the arrival order, replays and restarts."""
     sink = ChangelogSink(out, ["id"])
-    run_update_aggregate(earliest_rows(raw_post_stream(spark, landing)), sink, checkpoint)
+    run_update_aggregate(earliest_rows(raw_post_stream(spark, landing, max_files_per_trigger)), sink, checkpoint)
     return sink.read(spark).select(*RAW_COLUMNS, "fetched_at", "batch_id")
 
 
@@ -140,7 +150,8 @@ class NewIdSink:
             return spark.createDataFrame([], "id string, first_logged_at timestamp")
 
 
-def new_ids_stream(spark: SparkSession, landing: str, out: str, checkpoint: str) -> DataFrame:
+def new_ids_stream(spark: SparkSession, landing: str, out: str, checkpoint: str,
+                   max_files_per_trigger: int | None = None) -> DataFrame:
     sink = NewIdSink(out)
-    run_available(id_log_stream(spark, landing).writeStream.foreachBatch(sink.write_batch), checkpoint)
+    run_available(id_log_stream(spark, landing, max_files_per_trigger).writeStream.foreachBatch(sink.write_batch), checkpoint)
     return sink.read(spark)

@@ -2,6 +2,9 @@
 and, where the job deduplicates, a batch delivered twice."""
 
 import datetime as dt
+import functools
+
+import pytest
 
 from pyspark.sql import functions as F
 
@@ -74,13 +77,15 @@ def test_ingest_status_stream_keeps_earliest_fetch(spark, scratch):
     assert got["1"]["fetched_at"] == T(2024, 1, 31) and got["1"]["retweet_count"] == 5
 
 
-def test_new_ids_stream_emits_each_id_once(spark, scratch):
+@pytest.mark.parametrize("max_files", [None, 1])
+def test_new_ids_stream_emits_each_id_once(spark, scratch, max_files):
     log = [spark.createDataFrame(b, ID_LOG) for b in (
         [(1, dt.date(2024, 1, 1), ["1", "2", "2"], T(2024, 1, 2)), (1, dt.date(2024, 1, 2), None, T(2024, 1, 3))],
         [(1, dt.date(2024, 1, 3), ["2", "3", None], T(2024, 1, 4)), (2, dt.date(2024, 1, 3), [], T(2024, 1, 4))],
         [(1, dt.date(2024, 1, 4), ["3", "4"], T(2024, 1, 5)), (1, dt.date(2024, 1, 4), ["4"], T(2024, 1, 6))],
     )]
-    got = sorted(tuple(r) for r in _run_twice(spark, scratch, SJ.new_ids_stream, log, redeliver=True).collect())
+    job = functools.partial(SJ.new_ids_stream, max_files_per_trigger=max_files)
+    got = sorted(tuple(r) for r in _run_twice(spark, scratch, job, log, redeliver=True).collect())
     assert got == [("1", T(2024, 1, 2)), ("2", T(2024, 1, 2)), ("3", T(2024, 1, 4)), ("4", T(2024, 1, 5))]
 
 
