@@ -7,8 +7,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postgrain.functions.ids import valid_id
-from postgrain.operators.common_sql import POSTS_CTE
-from postgrain.schema import RAW_COLUMNS
 
 
 def duplicate_fetches(raw: DataFrame) -> DataFrame:

@@ -27,8 +27,6 @@ from postgrain.functions import entities as E
 from postgrain.operators.common_sql import POSTS_CTE
 
 SEARCH_URL_PREFIX = "https://twitter.com/search?f=tweets&vertical=default&q="
-SEARCH_URL_SUFFIX = "%20since%3A{since}%20until%3A{until}&src=typed_query"
-SEARCH_TYPES = ("account", "hashtag", "query")
 
 
 def normalized_keyword(keyword: str | Column = "keyword") -> Column:
@@ -70,6 +68,7 @@ def search_urls(searches: DataFrame) -> DataFrame:
     kw = F.replace(F.lower("keyword"), F.lit("#"), F.lit(""))
     days = _days(searches.withColumns({"keyword": kw, "keyword_type": F.lower("keyword_type")}),
                  "keyword", "keyword_type")
+    # Search-page address: prefix, the typed keyword, then the day window.
     suffix = F.concat(F.lit("%20since%3A"), F.date_format("since", "yyyy-MM-dd"),
                       F.lit("%20until%3A"), F.date_format("until", "yyyy-MM-dd"), F.lit("&src=typed_query"))
     kt = F.col("keyword_type")

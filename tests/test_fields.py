@@ -2,7 +2,6 @@
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from postgrain.functions import entities as E
 from postgrain.functions import time as TM

@@ -6,7 +6,6 @@ import functools
 
 import pytest
 
-from pyspark.sql import functions as F
 
 from postgrain.operators import clean as C
 from postgrain.operators import reports as R
