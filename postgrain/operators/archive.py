@@ -6,6 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from postgrain.operators.common_sql import with_id_check
+
 from postgrain.functions.ids import valid_id
 
 
@@ -51,13 +53,13 @@ def union_batches(old: DataFrame, new: DataFrame) -> DataFrame:
     return old.unionByName(new, allowMissingColumns=True)
 
 
-DUPLICATE_FETCHES_SQL = r"""
+DUPLICATE_FETCHES_SQL = with_id_check(r"""
 with k as (select *, try_cast(id as decimal(38,19)) as d from posts_raw),
 p as (select cast(cast(d as bigint) as varchar) as _id, * exclude (d) from k
-      where d = floor(d) and d between -9223372036854775808 and 9223372036854775807),
+      where VALID_ID(d, id)),
 n as (select _id, count(*) as n_rows, count(distinct fetched_at) as n_fetches, min(fetched_at) as first_fetched_at,
         max(fetched_at) as last_fetched_at from p group by 1 having count(*) >= 2),
 dr as (select _id, count(*) as distinct_rows from (select distinct * from p) group by 1)
 select _id as id, n_rows, n_fetches, n_rows - distinct_rows as exact_repeats, first_fetched_at, last_fetched_at
 from n join dr using (_id)
-"""
+""")

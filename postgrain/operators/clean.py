@@ -16,7 +16,7 @@ from postgrain.functions import entities as E
 from postgrain.functions import text as X
 from postgrain.functions import time as TM
 from postgrain.functions.ids import valid_id
-from postgrain.operators.common_sql import MONTHS_SQL, POSTS_CTE
+from postgrain.operators.common_sql import MONTHS_SQL, POSTS_CTE, with_id_check
 
 # Raw columns that the clean table leaves out, when present.
 CLEAN_DROPPED_COLUMNS = (
@@ -162,11 +162,11 @@ def drop_incomplete(raw: DataFrame) -> DataFrame:
     return raw.where(F.col("entities").isNotNull())
 
 
-VALID_IDS_SQL = r"""
+VALID_IDS_SQL = with_id_check(r"""
 select cast(cast(d as bigint) as varchar) as id, id as raw_id, fetched_at, batch_id
 from (select *, try_cast(id as decimal(38,19)) as d from posts_raw)
-where d = floor(d) and d between -9223372036854775808 and 9223372036854775807
-"""
+where VALID_ID(d, id)
+""")
 
 POST_CALENDAR_SQL = POSTS_CTE + f"""
 select id, created_at, ts, ts_local, cast(ts_local as date) as date, year(ts_local)::int as year,
@@ -239,10 +239,10 @@ select id, quoted_status is not null as retweeted_dummy,
 from timed
 """
 
-QUARANTINE_INVALID_POSTS_SQL = r"""
+QUARANTINE_INVALID_POSTS_SQL = with_id_check(r"""
 select id as raw_id, fetched_at, batch_id,
   case
-    when not coalesce(d = floor(d) and d between -9223372036854775808 and 9223372036854775807, false)
+    when not coalesce(VALID_ID(d, id), false)
       then 'invalid_id'
     when entities is null then 'no_entities'
     when not coalesce(
@@ -255,6 +255,6 @@ select id as raw_id, fetched_at, batch_id,
   end as reason
 from (select *, try_cast(id as decimal(38,19)) as d from posts_raw)
 where reason is not null
-"""
+""")
 
 DROP_INCOMPLETE_SQL = "select * from posts_raw where entities is not null"

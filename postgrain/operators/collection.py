@@ -17,6 +17,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from postgrain.operators.common_sql import with_id_check
+
 from postgrain.functions import links as L
 from postgrain.functions.ids import valid_id
 from postgrain.operators.clean import posts
@@ -182,12 +184,12 @@ links as (
 good_links as (select * from links where id <> '')
 """
 
-_ARCHIVE_IDS_CTE = r"""
+_ARCHIVE_IDS_CTE = with_id_check(r"""
 , archive as (
   select distinct cast(cast(d as bigint) as varchar) as id
-  from (select try_cast(id as decimal(38,19)) as d from posts_raw)
-  where d = floor(d) and d between -9223372036854775808 and 9223372036854775807)
-"""
+  from (select id, try_cast(id as decimal(38,19)) as d from posts_raw)
+  where VALID_ID(d, id))
+""")
 
 EXTRACT_STATUS_IDS_SQL = _LINKS_CTE + "select page_id, search_id, day, href, id from good_links"
 
@@ -209,13 +211,13 @@ except
 select id from ids where id is not null and logged_at < timestamptz '2022-07-01 00:00:00+00'
 """
 
-HYDRATE_IDS_SQL = r"""
+HYDRATE_IDS_SQL = with_id_check(r"""
 with p as (
   select cast(cast(d as bigint) as varchar) as id, fetched_at, batch_id
   from (select *, try_cast(id as decimal(38,19)) as d from posts_raw)
-  where d = floor(d) and d between -9223372036854775808 and 9223372036854775807)
+  where VALID_ID(d, id))
 select id, fetched_at, batch_id from p where id in (select unnest(ids) from id_log)
-"""
+""")
 
 IDS_MISSING_FROM_ARCHIVE_SQL = "with x as (select 1)" + _ARCHIVE_IDS_CTE + """
 , per_row as (select unnest(list_distinct(ids)) as id from id_log)
@@ -242,15 +244,15 @@ select s.search_id, greatest(s."end" - s.start, 0)::bigint as days, coalesce(log
 from searches s left join days using (search_id) left join ids using (search_id)
 """
 
-COLLECT_SEARCH_POSTS_SQL = _LINKS_CTE + r"""
+COLLECT_SEARCH_POSTS_SQL = with_id_check(_LINKS_CTE + r"""
 , p as (
   select cast(cast(d as bigint) as varchar) as id, fetched_at
   from (select *, try_cast(id as decimal(38,19)) as d from posts_raw)
-  where d = floor(d) and d between -9223372036854775808 and 9223372036854775807),
+  where VALID_ID(d, id)),
 per_id as (select id, count(*) as n_rows, min(fetched_at) as first_fetched_at from p group by 1)
 select h.search_id, h.id, per_id.n_rows, per_id.first_fetched_at
 from (select distinct search_id, id from good_links) h join per_id using (id)
-"""
+""")
 
 PAGE_HARVEST_YIELD_SQL = _LINKS_CTE + _ARCHIVE_IDS_CTE + """
 , ps as (select search_id, count(*) as pages, count(*) filter (where html is null) as failed_pages
