@@ -36,12 +36,15 @@ def valid_id(c: str | Column) -> Column:
     """The id rewritten as plain integer digits, or null when it is not valid.
     The decimal cast reads the value and checks the range; integrality is
     read from the digits of the text.  A zero mantissa is 0 whatever its
-    exponent, which the cast cannot always hold."""
+    exponent, which the cast cannot always hold.  Plain digit strings, nearly
+    every id, take the first branch and skip the rest."""
     s = _col(c).cast("string")
     d = s.try_cast(_EXACT)
     digits = F.concat(F.regexp_extract(s, _NUMBER, 1), F.regexp_extract(s, _NUMBER, 2))
     zero = s.rlike(_NUMBER) & (F.length(digits) > 0) & digits.rlike("^0*$")
-    return (F.when(zero, F.lit("0"))
+    plain = s.rlike(r"^[0-9]+$")
+    return (F.when(plain, s.try_cast("bigint").cast("string"))
+            .when(zero, F.lit("0"))
             .when((d == F.floor(d)) & (_fraction_digits(s) <= 0), d.try_cast("bigint").cast("string")))
 
 
