@@ -3,18 +3,14 @@
 English: NLTK's English stop words, leaving out the forms with an apostrophe,
 which no token can contain because apostrophes split tokens.
 
-Spanish: NLTK's Spanish stop words, which are the same 313 Snowball words that
-Spark ships as its default Spanish list, so the list is loaded from Spark
-instead of being repeated here.
+Spanish: NLTK's Spanish stop words, the 313 words of the Snowball list:
+function words, listed below, and the forms of four auxiliary verbs, built
+from their stems and endings.  Nothing is read from Spark, so the lists are
+the same with and without a session.
 """
 
 from __future__ import annotations
 
-import functools
-import glob
-import os
-import zipfile
-
 ENGLISH_STOP_WORDS = (
     "i me my myself we our ours ourselves you your yours yourself yourselves "
     "he him his himself she her hers herself it its itself they them their "
@@ -29,32 +25,45 @@ ENGLISH_STOP_WORDS = (
     "weren won wouldn"
 ).split()
 
-_SPARK_STOP_WORDS_RESOURCE = "org/apache/spark/ml/feature/stopwords/{}.txt"
+#: The Spanish list's words other than auxiliary verb forms.
+SPANISH_FUNCTION_WORDS = (
+    "de la que el en y a los del se las por un para con no una su al lo como más pero sus le ya o este sí "
+    "porque esta entre cuando muy sin sobre también me hasta hay donde quien desde todo nos durante todos "
+    "uno les ni contra otros ese eso ante ellos e esto mí antes algunos qué unos yo otro otras otra él "
+    "tanto esa estos mucho quienes nada muchos cual poco ella estar estas algunas algo nosotros mi mis tú "
+    "te ti tu tus ellas nosotras vosostros vosostras os mío mía míos mías tuyo tuya tuyos tuyas suyo suya "
+    "suyos suyas nuestro nuestra nuestros nuestras vuestro vuestra vuestros vuestras esos esas "
+).split()
+
+_FUTURE = "é ás á emos éis án ía ías íamos íais ían".split()
+_SUBJUNCTIVE = "a as amos áis an".split()
+_PAST = "iera ieras iéramos ierais ieran iese ieses iésemos ieseis iesen".split()
+_PRETERITE = "e iste o imos isteis ieron".split()
+_PARTICIPLE = "o a os as".split()
 
 
-@functools.lru_cache(maxsize=None)
-def spark_default_stop_words(language: str) -> tuple[str, ...]:
-    """Spark's built-in stop list for ``language``.
+def _forms(stem: str, endings: list[str]) -> list[str]:
+    return [stem + ending for ending in endings]
 
-    With a running Spark context this is ``StopWordsRemover.loadDefaultStopWords``;
-    without one, the same resource is read from Spark's ML jar.
-    """
-    from pyspark import SparkContext
 
-    if SparkContext._active_spark_context is not None:
-        from pyspark.ml.feature import StopWordsRemover
-        return tuple(StopWordsRemover.loadDefaultStopWords(language))
-    import pyspark
-    jars = glob.glob(os.path.join(os.path.dirname(pyspark.__file__), "jars", "spark-mllib_*.jar"))
-    for jar in jars:
-        with zipfile.ZipFile(jar) as zf:
-            text = zf.read(_SPARK_STOP_WORDS_RESOURCE.format(language)).decode("utf-8")
-            return tuple(w for w in text.split("\n") if w)
-    raise FileNotFoundError(f"no stop list for {language!r} in Spark's ML jar")
+def _auxiliary_forms() -> list[str]:
+    """Forms of estar, haber, ser and tener (and, as in the source list, a few of sentir)."""
+    estar = ("estoy estás está estamos estáis están esté estés estemos estéis estén estando estad".split()
+             + _forms("estar", _FUTURE) + _forms("estab", ["a", "as", "ais", "an"]) + ["estábamos"]
+             + _forms("estuv", _PRETERITE + _PAST) + _forms("estad", _PARTICIPLE))
+    haber = ("he has ha hemos habéis han habiendo".split() + _forms("hay", _SUBJUNCTIVE) + _forms("habr", _FUTURE)
+             + _forms("hab", _FUTURE[6:]) + _forms("hub", _PRETERITE + _PAST) + _forms("habid", _PARTICIPLE))
+    ser = ("soy eres es somos sois son era eras éramos erais eran fui fuiste fue fuimos fuisteis fueron".split()
+           + _forms("se", _SUBJUNCTIVE) + _forms("ser", _FUTURE)
+           + _forms("fu", [ending[1:] for ending in _PAST]))
+    tener = ("tengo tienes tiene tenemos tenéis tienen teniendo tened".split() + _forms("teng", _SUBJUNCTIVE)
+             + _forms("tendr", _FUTURE) + _forms("ten", _FUTURE[6:]) + _forms("tuv", _PRETERITE + _PAST)
+             + _forms("tenid", _PARTICIPLE))
+    return estar + haber + ser + tener + "sintiendo siente sentid".split() + _forms("sentid", _PARTICIPLE)
 
 
 def spanish_stop_words() -> tuple[str, ...]:
-    return spark_default_stop_words("spanish")
+    return tuple(dict.fromkeys(SPANISH_FUNCTION_WORDS + _auxiliary_forms()))
 
 
 def default_stop_words() -> tuple[str, ...]:

@@ -49,10 +49,9 @@ def test_stop_lists():
     assert "would" not in stopwords.ENGLISH_STOP_WORDS and "wouldn" in stopwords.ENGLISH_STOP_WORDS
 
 
-def test_stop_list_without_spark_context_matches(spark):
+def test_spanish_stop_words_are_sparks_own(spark):
     from pyspark.ml.feature import StopWordsRemover
-    stopwords.spark_default_stop_words.cache_clear()
-    assert list(stopwords.spanish_stop_words()) == StopWordsRemover.loadDefaultStopWords("spanish")
+    assert set(stopwords.spanish_stop_words()) == set(StopWordsRemover.loadDefaultStopWords("spanish"))
 
 
 def test_word_runs_and_bigrams(spark):
