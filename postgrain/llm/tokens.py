@@ -26,7 +26,7 @@ from postgrain.llm.wordscan import text_slices
 #: Bytes of text encoded at once.
 BATCH_BYTES = 4 << 20
 #: Distinct pieces whose ids a task keeps; it starts anew beyond that.
-KEPT_PIECES = 500_000
+KEPT_PIECES = 400_000
 
 #: How byte-level tokenizers split text before merging bytes.
 BYTE_LEVEL_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""

@@ -25,7 +25,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postgrain.llm.stage import read_blobs, staged, write_blobs
-from postgrain.llm.tokens import TextEncoder
+from postgrain.llm.tokens import BATCH_BYTES, TextEncoder
+from postgrain.llm.wordscan import text_slices
 from postgrain.session import run_folder
 from postgrain.sources.tables import read_table
 
@@ -51,7 +52,7 @@ class WaveletMatrix:
             bit = (ids >> ids.dtype.type(shift)) & ids.dtype.type(1) == 1
             planes.append(np.packbits(bit, bitorder="little"))
             ranks.append(np.concatenate([[0], np.cumsum(_block_counts(planes[-1]))]).astype(np.uint32))
-            ids = np.concatenate([ids[~bit], ids[bit]])
+            ids = np.concatenate([np.compress(~bit, ids), np.compress(bit, ids)])
         return cls(len(ids), planes, ranks)
 
     def _rank1(self, level: int, place: int) -> int:
@@ -178,11 +179,12 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, b
             return pa.RecordBatch.from_arrays([pa.array([blob], pa.binary())], ["shard"])
 
         for batch in batches:
-            offsets, ids = encoder.encode(batch.column("text"))
-            held.append((batch.column("doc_id").to_numpy(), np.diff(offsets), ids.astype(np.uint32)))
-            if sum(len(ids) for _, _, ids in held) >= SHARD_TOKENS:
-                yield packed()
-                number, held = number + 1, []
+            for first, texts in text_slices(batch.column("text"), BATCH_BYTES):
+                offsets, ids = encoder.encode(texts)
+                held.append((batch.column("doc_id")[first : first + len(texts)].to_numpy(), np.diff(offsets), ids))
+                if sum(len(ids) for _, _, ids in held) >= SHARD_TOKENS:
+                    yield packed()
+                    number, held = number + 1, []
         if held:
             yield packed()
 
