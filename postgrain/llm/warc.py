@@ -17,6 +17,7 @@ An empty table gives an empty archive and an empty result.
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 import re
 from collections.abc import Iterator
@@ -102,7 +103,7 @@ def records(content: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
 
 
 def write_archive(pages: DataFrame, path: str, date: str = "2024-01-01T00:00:00Z") -> None:
-    """Write `pages` (page_id, url, html) as WARC files under a new folder."""
+    """Write `pages` (page_id, url, html) as compressed WARC files under a new folder."""
     rows = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"),
                         F.coalesce("html", F.lit("")).cast("binary").alias("payload"))
     rows = rows.withColumn("sha1", F.unhex(F.sha1("payload")))
@@ -130,7 +131,7 @@ def write_archive(pages: DataFrame, path: str, date: str = "2024-01-01T00:00:00Z
                         "WARC-Profile": _REVISIT_PROFILE}, b""))
             yield pa.RecordBatch.from_arrays([pa.array(out, pa.binary())], ["record"])
 
-    write_blobs(rows.mapInArrow(archive, "record binary"), path, "\r\n\r\n")
+    write_blobs(rows.mapInArrow(archive, "record binary"), path, "\r\n\r\n", compression="gzip")
 
 
 def read_archive(spark: SparkSession, path: str, keep_payload: bool = False) -> DataFrame:
@@ -138,53 +139,68 @@ def read_archive(spark: SparkSession, path: str, keep_payload: bool = False) ->
     payload_bytes and payload (both null for revisits; payload only if kept)."""
     fields = pa.schema([("record_id", pa.string()), ("kind", pa.string()), ("url", pa.string()),
                         ("refers_to", pa.string()), ("digest", pa.string()), ("segment", pa.int32()),
-                        ("total", pa.int64()), ("block", pa.binary())])
+                        ("total", pa.int64()), ("payload_bytes", pa.int64()), ("block", pa.binary())])
+
+    result = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("record_type", pa.string()),
+                        ("refers_to", pa.int64()), ("payload_digest", pa.string()), ("payload_bytes", pa.int64()),
+                        ("payload", pa.binary())])
+
+    def opened(record_id: str, digest: str | None, message: bytes) -> bytes:
+        payload = http_payload(message)
+        if (digest or "").removeprefix("sha1:") != payload_digest(payload):
+            raise ValueError(f"the payload of {record_id} doesn't have its digest")
+        return payload
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Records as they stand; those in one segment are decoded here and leave their payload only if it is kept."""
         for batch in batches:
             for content in batch.column("content"):
                 rows = []
-                for headers, block in records(content.as_py()):
-                    get, total = headers.get, headers.get("warc-segment-total-length")
-                    rows.append((get("warc-segment-origin-id", get("warc-record-id")), get("warc-type"),
-                                 get("warc-target-uri"), get("warc-refers-to"), get("warc-payload-digest"),
-                                 int(get("warc-segment-number", 0)), total and int(total), block))
+                for headers, block in records(gzip.decompress(content.as_py())):
+                    get, size = headers.get, None
+                    record_id, kind = get("warc-segment-origin-id", get("warc-record-id")), get("warc-type")
+                    segment, total = int(get("warc-segment-number", 0)), get("warc-segment-total-length")
+                    if not segment:
+                        payload = opened(record_id, get("warc-payload-digest"), block) if kind == "response" else None
+                        size, block = None if payload is None else len(payload), payload if keep_payload else None
+                    rows.append((record_id, kind, get("warc-target-uri"), get("warc-refers-to"),
+                                 get("warc-payload-digest"), segment, total and int(total), size, block))
                     if len(rows) == 1000:
-                        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(
-                            zip(*rows, strict=True), fields.types, strict=True)], schema=fields)
+                        yield _batch(rows, fields)
                         rows = []
                 if rows:
-                    yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(
-                        zip(*rows, strict=True), fields.types, strict=True)], schema=fields)
+                    yield _batch(rows, fields)
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
             for record_id, segments in zip(*(batch.column(i).to_pylist() for i in range(2)), strict=True):
-                first, last, message = segments[0], segments[-1], b"".join(s["block"] for s in segments)
-                if len(segments) > 1 and ([s["segment"] for s in segments] != list(range(1, len(segments) + 1))
-                                          or last["total"] != len(message)) or len(segments) == 1 and first["segment"]:
-                    raise ValueError(f"segments of {record_id} are missing or don't have their total length")
-                payload = http_payload(message) if first["kind"] == "response" else None
-                digest = (first["digest"] or "").removeprefix("sha1:")
-                if payload is not None and digest != payload_digest(payload):
-                    raise ValueError(f"the payload of {record_id} doesn't have its digest")
-                rows.append((_page(record_id), first["url"], first["kind"], _page(first["refers_to"]), digest,
-                             None if payload is None else len(payload), payload if keep_payload else None))
+                first, size, payload = segments[0], segments[0]["payload_bytes"], segments[0]["block"]
+                if first["segment"]:
+                    message = b"".join(s["block"] for s in segments)
+                    numbers = [s["segment"] for s in segments]
+                    if numbers != list(range(1, len(segments) + 1)) or segments[-1]["total"] != len(message):
+                        raise ValueError(f"segments of {record_id} are missing or don't have their total length")
+                    payload = opened(record_id, first["digest"], message)
+                    size = len(payload)
+                rows.append((_page(record_id), first["url"], first["kind"], _page(first["refers_to"]),
+                             (first["digest"] or "").removeprefix("sha1:"), size, payload if keep_payload else None))
             if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(
-                    zip(*rows, strict=True), (pa.int64(), pa.string(), pa.string(), pa.int64(), pa.string(), pa.int64(),
-                                              pa.binary()), strict=True)],
-                    ["page_id", "url", "record_type", "refers_to", "payload_digest", "payload_bytes", "payload"])
+                yield _batch(rows, result)
 
     parts = read_blobs(spark, path).mapInArrow(parse, "record_id string, kind string, url string, refers_to string, "
-                                                      "digest string, segment int, total long, block binary")
-    segments = F.struct("segment", "kind", "url", "refers_to", "digest", "total", "block")
+                                                      "digest string, segment int, total long, payload_bytes long, block binary")
+    segments = F.struct("segment", "kind", "url", "refers_to", "digest", "total", "payload_bytes", "block")
     whole = parts.groupBy("record_id").agg(F.array_sort(F.collect_list(segments)).alias("segments"))
     return whole.mapInArrow(assemble, "page_id long, url string, record_type string, refers_to long, "
                                       "payload_digest string, payload_bytes long, payload binary")
 
 
+def _batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
+    columns = zip(zip(*rows, strict=True), schema.types, strict=True)
+    return pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in columns], schema=schema)
+
+
 def _page(record_id: str | None) -> int | None:
     found = re.match(r"<urn:page:(-?\d+)", record_id or "")
     return int(found[1]) if found else None

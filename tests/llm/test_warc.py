@@ -26,7 +26,7 @@ def test_archive_gives_back_every_page(spark, scratch):
     tricky = "WARC/1.1\r\nContent-Length: 3\r\n\r\nabc\r\n\r\n"
     pages = [(5, "http://a/ b\n", "same"), (3, None, "same"), (9, "u", None), (8, "u", ""), (7, "é", "ß" * 70_000),
              (1, "u", tricky), (2, "u", tricky), (4, "u", "own"), (11, "u", "twice"), (11, "u", "twice"), (None, "u", "no id")]
-    df = spark.createDataFrame(pages, "page_id int, url string, html string").withColumnRenamed("url", "url")
+    df = spark.createDataFrame(pages, "page_id int, url string, html string")
     warc.write_archive(df.repartition(3), f"{scratch}/a")
     rows = warc.read_archive(spark, f"{scratch}/a", keep_payload=True).collect()
     assert len(rows) == len(pages)
@@ -44,7 +44,7 @@ def test_archive_gives_back_every_page(spark, scratch):
 def test_lost_segment_is_reported(spark, scratch):
     parts = warc.page_records("urn:page:1", {}, b"a" * 25, limit=10)
     rows = spark.createDataFrame([(bytearray(parts[0]),), (bytearray(parts[2]),)], "record binary")
-    warc.write_blobs(rows, f"{scratch}/lost", "\r\n\r\n")
+    warc.write_blobs(rows, f"{scratch}/lost", "\r\n\r\n", compression="gzip")
     with pytest.raises(Exception, match="segments of"):
         warc.read_archive(spark, f"{scratch}/lost").collect()
 
