@@ -5,7 +5,8 @@ candidate x the triangle inequality gives |d(q, p) - d(x, p)| <= d(q, x) for
 each pivot p; the largest of these lower bounds on the distance gives an upper
 bound on the inner product, (|q|^2 + |x|^2 - bound^2) / 2.  Candidates are
 evaluated in the order of their upper bounds until the k-th best score is above
-all bounds that remain, so the result is exact.
+all bounds that remain, so the result is exact.  Queries search in small groups,
+which share the order and stop when no candidate can help any of them.
 
 Vectors are compared in blocks: each block of queries meets each block of
 candidates once, a task keeps the best k of the blocks it sees, and the tasks'
@@ -20,8 +21,6 @@ other ids.  An empty table gives an empty result.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -32,8 +31,10 @@ from postgrain.sources.tables import read_table
 #: Rows in a block of queries and in a block of candidates.
 QUERY_BLOCK, CANDIDATE_BLOCK = 4096, 16384
 PIVOTS = 16
-#: Candidates that a query evaluates at once.
-STEP = 512
+#: Queries that search together, and candidates that they evaluate at once.
+GROUP, STEP = 128, 2048
+#: More than a block's rows, and the key of no candidate.
+_PLACES, _NONE = 1 << 20, np.iinfo(np.int64).min
 
 
 def whole_vectors(vectors: DataFrame, scale: int = 64) -> DataFrame:
@@ -62,40 +63,33 @@ def pivot_bounds(queries: np.ndarray, rows: np.ndarray, pivots: np.ndarray) -> n
     return ((queries**2).sum(1)[:, None] + (rows**2).sum(1)[None, :] - lower) / 2 + 1
 
 
-def best_of(scores: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
-    """Places of the k best scores, ties to smaller ids."""
-    return np.lexsort((ids, -scores))[:k]
-
-
 def search_block(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, rows: np.ndarray, k: int,
-                 best: dict[int, tuple[np.ndarray, np.ndarray]], pivots: np.ndarray) -> None:
-    """Update each query's best (scores, ids) with a block of candidates."""
-    for first in range(0, len(queries), 256):
-        part = queries[first : first + 256]
+                 pivots: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(query id, candidate id, score) of each query's k best rows."""
+    order = np.argsort(ids, kind="stable")
+    ids, rows = ids[order], rows[order]
+    found = []
+    for first in range(0, len(queries), GROUP):
+        own, part = query_ids[first : first + GROUP], queries[first : first + GROUP]
         bounds = pivot_bounds(part, rows, pivots)
-        for i, query in enumerate(part):
-            scores, found = best.get(first + i, (np.zeros(0), np.zeros(0, dtype=np.int64)))
-            bound, size = bounds[i], STEP
-            left = np.flatnonzero(bound >= scores[-1]) if len(scores) == k else np.arange(len(rows))
-            while len(left):
-                if len(left) > size:
-                    order = np.argpartition(-bound[left], size)
-                    now, left = left[order[:size]], left[order[size:]]
-                else:
-                    now, left = left, left[:0]
-                now = now[ids[now] != query_ids[first + i]]
-                scores, found = np.concatenate([scores, rows[now] @ query]), np.concatenate([found, ids[now]])
-                kept = best_of(scores, found, k)
-                scores, found = scores[kept], found[kept]
-                if len(scores) == k:
-                    left = left[bound[left] >= scores[-1]]
-                size *= 2
-            best[first + i] = scores, found
+        left = np.argsort(-bounds.max(axis=0), kind="stable")
+        # One number for a score and a place: of equal scores, the smaller id has the larger one.
+        best = np.full((len(part), k), _NONE)
+        while len(left):
+            now, left = left[:STEP], left[STEP:]
+            keys = (part @ rows[now].T).astype(np.int64) * _PLACES + (_PLACES - 1 - now)
+            keys[own[:, None] == ids[now]] = _NONE
+            best = np.partition(np.concatenate([best, keys], axis=1), -k, axis=1)[:, -k:]
+            worst = best.min(axis=1) // _PLACES
+            left = left[(bounds[:, left] >= worst[:, None]).any(axis=0)]
+        query, _ = kept = np.nonzero(best != _NONE)
+        place = _PLACES - 1 - best[kept] % _PLACES
+        found.append((own[query], ids[place], best[kept] // _PLACES))
+    return tuple(np.concatenate(column) for column in zip(*found, strict=True))
 
 
 def top_inner_products(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame:
     """(query_id, rank, vec_id, score) of each query's k best rows of `vectors` (vec_id, v)."""
-    spark = vectors.sparkSession
     width = vectors.groupBy(F.size("v").alias("n")).count().orderBy(F.desc("count"), "n").limit(1)
     vectors = vectors.join(F.broadcast(width.select("n")), F.size("v") == F.col("n"), "left_semi")
     sizes = vectors.agg(F.count(F.lit(1)), F.count(F.when(is_query, 1))).first()
@@ -103,7 +97,6 @@ def top_inner_products(vectors: DataFrame, is_query: Column, k: int = 20) -> Dat
     # As many pivots as named, whatever the number of rows: the first by a hash of their ids.
     pivots = np.array([r.v for r in vectors.orderBy(F.xxhash64("vec_id"), "v").limit(PIVOTS).collect()])
 
-    side = F.struct("is_query", "vec_id", "v")
     numbered = vectors.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int"))
     candidates = numbered.select(F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1))).alias("q"), "block",
                                  F.lit(False).alias("is_query"), "vec_id", "v")
@@ -115,13 +108,9 @@ def top_inner_products(vectors: DataFrame, is_query: Column, k: int = 20) -> Dat
         asked, rows = pair[pair["is_query"]], pair[~pair["is_query"]]
         if asked.empty or rows.empty:
             return pd.DataFrame({"query_id": [], "vec_id": [], "score": []}).astype("int64")
-        best: dict[int, tuple[np.ndarray, np.ndarray]] = {}
-        query_ids = asked["vec_id"].to_numpy()
-        search_block(query_ids, np.stack(asked["v"]), rows["vec_id"].to_numpy(), np.stack(rows["v"]), k, best, pivots)
-        counts = [len(best[i][0]) for i in range(len(query_ids))]
-        return pd.DataFrame({"query_id": np.repeat(query_ids, counts),
-                             "vec_id": np.concatenate([best[i][1] for i in range(len(query_ids))]),
-                             "score": np.concatenate([best[i][0] for i in range(len(query_ids))]).astype("int64")})
+        found = search_block(asked["vec_id"].to_numpy(), np.stack(asked["v"]), rows["vec_id"].to_numpy(),
+                             np.stack(rows["v"]), k, pivots)
+        return pd.DataFrame(dict(zip(("query_id", "vec_id", "score"), found, strict=True)))
 
     found = (candidates.unionAll(queries).groupBy("q", "block")
              .applyInPandas(search, "query_id long, vec_id long, score long"))
