@@ -11,10 +11,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# href values of anchor elements, double- or single-quoted.
-ANCHOR_HREF = r"""(?is)<a\s[^>]*?\bhref\s*=\s*(?:"([^"]*)"|'([^']*)')"""
-_ANCHOR_HREF_DQ = r"""(?is)<a\s[^>]*?\bhref\s*=\s*"([^"]*)\""""
-_ANCHOR_HREF_SQ = r"""(?is)<a\s[^>]*?\bhref\s*=\s*'([^']*)'"""
+# Anchor tags; a quoted value may hold ">".
+_ANCHOR = r"""(?i)<a(?=\s)(?:[^>"']++|"[^"]*+"|'[^']*+')*+>"""
+# The href value of an anchor tag, after any other attributes: in double, single or no quotes.
+_HREF = (r"""(?i)^<a(?:\s++(?!href\s*=)[^\s=>]++(?:\s*+=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>"']++))?+)*+"""
+         r"""\s++href\s*+=\s*+(?:"([^"]*)"|'([^']*)'|([^\s>"']+))""")
 STATUS_MARK = "/status/"
 
 
@@ -23,10 +24,9 @@ def _col(c: str | Column) -> Column:
 
 
 def anchor_hrefs(html: str | Column) -> Column:
-    """All anchor href values of a page, in page order for each quoting style."""
-    h = _col(html)
-    return F.concat(F.regexp_extract_all(h, F.lit(_ANCHOR_HREF_DQ), 1),
-                    F.regexp_extract_all(h, F.lit(_ANCHOR_HREF_SQ), 1))
+    """The href values of a page's anchors, in page order; an anchor without one gives an empty string."""
+    tags = F.regexp_extract_all(_col(html), F.lit(_ANCHOR), 0)
+    return F.transform(tags, lambda tag: F.concat(*[F.regexp_extract(tag, _HREF, i) for i in (1, 2, 3)]))
 
 
 def status_hrefs(html: str | Column) -> Column:

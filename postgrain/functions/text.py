@@ -8,8 +8,10 @@ Spark expressions over the whole column:
    inverted question mark, and control or format characters into spaces; make
    separate tokens of ``@ # « » “ ” ‘ ’ „``; split ``cannot gimme gonna gotta
    lemme wanna`` after their third letter (as NLTK's word tokenizer does).
-2. ``fold_ascii``: transliterate Latin letters and typographic punctuation to
-   ASCII and drop pictographic symbols.  Other scripts are left as they are.
+2. ``fold_ascii``: transliterate Latin, Greek and Cyrillic letters, ligatures,
+   raised and full-width characters and typographic punctuation to ASCII, and drop
+   accents written as marks of their own and pictographic symbols.  Other scripts
+   are left as they are.
 3. Drop noise tokens, stop words, single letters and tokens containing a
    digit, then join the rest with single spaces.  Stop words are matched after
    folding and are not folded themselves, so ``más`` survives as ``mas``.
@@ -57,28 +59,63 @@ _PUNCTUATION_FOLDS = {
     "…": "...", "–": "-", "—": "-", "«": "<<", "»": ">>", "¡": "!", "¿": "?",
 }
 
+# Letters of other scripts in alphabetical order, with their transliterations.
+_GREEK = ("α a β b γ g δ d ε e ζ z η e θ th ι i κ k λ l μ m ν n ξ x ο o π p ρ r σ s ς s τ t υ u φ ph χ kh ψ ps ω o").split()
+_CYRILLIC = ("а a б b в v г g д d е e ж zh з z и i к k л l м m н n о o п p р r с s т t у u ф f х kh ц ts ч ch ш sh "
+             "щ shch ы y э e ю iu я ia ђ dj є ie і i ј j љ lj њ nj ћ c џ dz ґ g").split()
+
 # Pictographic and modifier symbols and emoji joiners, removed when folding.
 _DROPPED_SYMBOLS = r"[\p{So}\p{Sk}\x{FE0E}\x{FE0F}\x{200D}]"
 
 
 def _latin_folds() -> dict[str, str]:
-    """Fold table for the Latin blocks, built from Unicode decomposition."""
+    """Fold table built from Unicode decomposition: Latin letters, raised and lowered
+    characters, letter-like symbols, ligatures and full-width forms."""
     folds = {}
-    for cp in list(range(0x00C0, 0x0250)) + list(range(0x1E00, 0x1F00)):
+    blocks = ((0x00A0, 0x0250), (0x02B0, 0x02E5), (0x1D2C, 0x1DC0), (0x1E00, 0x1F00), (0x2070, 0x209D), (0x2100, 0x2140),
+              (0xFB00, 0xFB07), (0xFF01, 0xFF5F))
+    for cp in (cp for first, end in blocks for cp in range(first, end)):
         ch = chr(cp)
         base = "".join(c for c in unicodedata.normalize("NFKD", ch) if not unicodedata.combining(c))
-        if base and base != ch and base.isascii() and base.isalpha():
+        if base and base.isascii() and (base.isalnum() or cp >= 0xFF00):
             folds[ch] = base
     folds.update(_EXTRA_LETTERS)
     folds.update(_PUNCTUATION_FOLDS)
     return folds
 
 
+def _script_folds() -> dict[str, str]:
+    """Fold table for Greek and Cyrillic, accented letters and capitals included."""
+    letters = dict(zip(_GREEK[::2] + _CYRILLIC[::2], _GREEK[1::2] + _CYRILLIC[1::2]))
+    folds = {"ъ": "", "ь": "", "Ъ": "", "Ь": ""}
+    for cp in (*range(0x0370, 0x0530), *range(0x1F00, 0x2000)):
+        ch = chr(cp)
+        base = unicodedata.normalize("NFKD", ch)[0]
+        if base.lower() in letters:
+            out = letters[base.lower()]
+            folds[ch] = out if base == base.lower() else out.capitalize()
+    return folds
+
+
 _FOLDS = _latin_folds()
-_ONE_TO_ONE = {k: v for k, v in _FOLDS.items() if len(v) == 1}
-_ONE_TO_MANY = {k: v for k, v in _FOLDS.items() if len(v) > 1}
-_TRANSLATE_FROM = "".join(_ONE_TO_ONE)
-_TRANSLATE_TO = "".join(_ONE_TO_ONE.values())
+_SCRIPTS = _script_folds()
+_SCRIPT_LETTERS = "[\\x{0370}-\\x{052F}\\x{1F00}-\\x{1FFF}]"
+# Accents that stand after their letter.
+_ACCENT_MARKS = r"(?<=[A-Za-z])\p{Mn}+"
+
+
+def _folded(text: Column, folds: dict[str, str]) -> Column:
+    """The text with each character replaced: single letters at once, longer forms one by one."""
+    single = {k: v for k, v in folds.items() if len(v) <= 1}
+    order = sorted(single, key=lambda k: not single[k])  # characters without a counterpart are dropped
+    text = F.translate(text, "".join(order), "".join(single[k] for k in order))
+    longer: dict[str, list[str]] = {}
+    for k, v in folds.items():
+        if len(v) > 1:
+            longer.setdefault(v, []).append(k)
+    for v, sources in longer.items():
+        text = F.regexp_replace(text, f"[{''.join(sources)}]", v)
+    return text
 
 
 def _col(c: str | Column) -> Column:
@@ -112,11 +149,12 @@ def tokenize_text(text: str | Column) -> Column:
 
 
 def fold_ascii(text: str | Column) -> Column:
-    """Transliterate Latin letters and typographic punctuation to ASCII."""
-    t = F.translate(_col(text), _TRANSLATE_FROM, _TRANSLATE_TO)
-    for src, dst in _ONE_TO_MANY.items():
-        t = F.replace(t, F.lit(src), F.lit(dst))
-    return F.regexp_replace(t, _DROPPED_SYMBOLS, "")
+    """Transliterate letters and typographic punctuation to ASCII."""
+    t = _col(text)
+    # Most texts are ASCII already, and few have other scripts.
+    t = F.when(t.rlike(_SCRIPT_LETTERS), _folded(t, _SCRIPTS)).otherwise(t)
+    folded = F.regexp_replace(F.regexp_replace(_folded(t, _FOLDS), _ACCENT_MARKS, ""), _DROPPED_SYMBOLS, "")
+    return F.when(t.rlike(r"[^\x00-\x7F]"), folded).otherwise(t)
 
 
 def fold_tokens(tokens: str | Column) -> Column:

@@ -28,13 +28,9 @@ from postgrain.schema import RAW_COLUMNS
 from postgrain.session import run_folder
 from postgrain.sources import csv_archive, status_json
 from postgrain.sources import tables as T
+from postgrain.sources.raw_table import append_status_lines, read_raw_table
 from postgrain.sources.sinks import write_append, write_table
 
-# Output precision of topic weights: enough to rank, and stable across
-# summation orders.
-WEIGHT_DIGITS = 9
-NORMALIZED_DIGITS = 6
-
 
 def _raw(spark: SparkSession, root: str) -> DataFrame:
     return T.posts_raw(spark, root)
@@ -44,11 +40,6 @@ def _posts(spark: SparkSession, root: str) -> DataFrame:
     return C.posts(_raw(spark, root))
 
 
-def _text_posts(spark: SparkSession, root: str) -> DataFrame:
-    """Valid posts for text-heavy jobs, spread over the cores."""
-    return C.posts(T.spread_small_scan(_raw(spark, root)))
-
-
 def _clean(spark: SparkSession, root: str) -> DataFrame:
     return C.clean_posts(_raw(spark, root))
 
@@ -120,19 +111,19 @@ def quoted_fields(spark, root):
 
 
 def tokenize_text(spark, root):
-    return C.tokenize_text(_text_posts(spark, root))
+    return C.tokenize_text(_posts(spark, root))
 
 
 def fold_ascii(spark, root):
-    return C.fold_ascii(_text_posts(spark, root))
+    return C.fold_ascii(_posts(spark, root))
 
 
 def clean_text(spark, root):
-    return C.clean_text(_text_posts(spark, root))
+    return C.clean_text(_posts(spark, root))
 
 
 def clean_posts(spark, root):
-    return C.clean_posts(T.spread_small_scan(_raw(spark, root)))
+    return _clean(spark, root)
 
 
 def quarantine_invalid_posts(spark, root):
@@ -219,81 +210,58 @@ def leaderboard_series(spark, root):
 # Topics.
 
 def _documents(spark, root):
-    return T.spread_small_scan(T.read_table(spark, root, "documents").select("doc_id", "text"), "doc_id")
+    # Partitioned by document before the terms are made: whole texts move instead of their terms.
+    return T.read_table(spark, root, "documents").select("doc_id", "text").repartition("doc_id")
 
 
 def _document_counts(spark, root):
     """Documents and their term counts.  The counts feed both the document
-    frequencies and the weights, so they are computed once and checkpointed."""
+    frequencies and the weights, so they are computed once and written."""
     docs = _documents(spark, root)
     return docs, _materialize(spark, TP.term_counts(docs, "doc_id", TP.document_tokens("text")))
 
 
-def _rounded(df: DataFrame) -> DataFrame:
-    out = df.withColumn("weight", F.round("weight", WEIGHT_DIGITS))
-    if "weight_normalized" in df.columns:
-        out = out.withColumn("weight_normalized", F.round("weight_normalized", NORMALIZED_DIGITS))
-    return out
-
-
 def term_counts(spark, root):
-    docs = _documents(spark, root)
-    return TP.term_counts(docs, "doc_id", TP.document_tokens("text"))
+    return TP.term_counts(_documents(spark, root), "doc_id", TP.document_tokens("text"))
 
 
 def tfidf_weights(spark, root):
     docs, counts = _document_counts(spark, root)
-    w = TP.tfidf_weights(counts, TP.corpus_sizes(docs), "doc_id")
-    return _rounded(w.select("doc_id", "term", "weight"))
+    return TP.tfidf_weights(counts, TP.corpus_sizes(docs), "doc_id").drop("n_docs")
 
 
 def topic_weights(spark, root):
     docs, counts = _document_counts(spark, root)
-    return _rounded(TP.topic_weights(TP.tfidf_weights(counts, TP.corpus_sizes(docs), "doc_id")))
+    return TP.topic_weights(TP.tfidf_weights(counts, TP.corpus_sizes(docs), "doc_id"))
 
 
 def normalize_weights(spark, root):
-    docs, counts = _document_counts(spark, root)
-    topics = TP.topic_weights(TP.tfidf_weights(counts, TP.corpus_sizes(docs), "doc_id"))
-    return _rounded(TP.normalize_weights(topics))
+    # One row per term, read twice: for its bounds and to be scaled.
+    return TP.normalize_weights(_materialize(spark, topic_weights(spark, root)))
 
 
-def _post_documents(spark, root, corpus: list[str] | None = None):
-    """Posts as documents (repeated rows are separate documents) and their
-    checkpointed term counts.  The document key is assigned in the same pass
-    that counts the terms, and the checkpoint fixes it for every later branch."""
-    if corpus:
-        docs = (A.timed_posts(T.spread_small_scan(_raw(spark, root))).where(F.col("ts").isNotNull())
-                .withColumn("month", F.trunc("date", "month")))
-    else:
-        docs = _text_posts(spark, root)
-    docs = docs.select(*(corpus or []), F.monotonically_increasing_id().alias("_doc"), "full_text")
-    counts = _materialize(spark, TP.term_counts(docs, "_doc", TP.post_topic_tokens("full_text"), corpus))
-    return docs, counts
+def _key_topics(spark, docs: DataFrame, tokens, k: int, corpus: list[str] | None = None) -> DataFrame:
+    """Top topics of ``docs`` (corpus..., text columns); every row is a document of its own."""
+    docs = docs.withColumn("_doc", F.monotonically_increasing_id()).repartition("_doc")
+    counts = _materialize(spark, TP.term_counts(docs, "_doc", tokens, corpus))
+    weights = TP.tfidf_weights(counts, TP.corpus_sizes(docs, corpus), "_doc", corpus)
+    topics = _materialize(spark, TP.topic_weights(weights, corpus))
+    return TP.top_topics(TP.normalize_weights(topics, corpus), k, corpus)
 
 
-def key_topics(spark, root, k: int = 40):
-    docs, counts = _post_documents(spark, root)
-    topics = TP.topic_weights(TP.tfidf_weights(counts, TP.corpus_sizes(docs), "_doc"))
-    return TP.top_topics(_rounded(TP.normalize_weights(topics)), k)
+def topics_of_clean_text(spark, clean: DataFrame, k: int = 40) -> DataFrame:
+    """Key topics of a clean table, from each post's cleaned text (noise words, stop words, single
+    letters and digit tokens removed, accents folded)."""
+    return _key_topics(spark, clean.select("text_clean"), TP.document_tokens("text_clean"), k)
 
 
-def key_topics_of_clean_text(spark, root, k: int = 40):
-    """Key topics over each post's cleaned text (noise words, stop words,
-    single letters and digit tokens removed, accents folded), the text the
-    clean table carries for topic extraction."""
-    clean = C.clean_posts(T.spread_small_scan(_raw(spark, root)))
-    docs = clean.select(F.monotonically_increasing_id().alias("_doc"), "text_clean")
-    counts = _materialize(spark, TP.term_counts(docs, "_doc", TP.document_tokens("text_clean")))
-    topics = TP.topic_weights(TP.tfidf_weights(counts, TP.corpus_sizes(docs), "_doc"))
-    return TP.top_topics(_rounded(TP.normalize_weights(topics)), k)
+def key_topics(spark, root, k: int = 40):
+    return topics_of_clean_text(spark, _clean(spark, root), k)
 
 
 def key_topics_by_month(spark, root, k: int = 10):
-    corpus = ["month"]
-    docs, counts = _post_documents(spark, root, corpus)
-    topics = TP.topic_weights(TP.tfidf_weights(counts, TP.corpus_sizes(docs, corpus), "_doc", corpus), corpus)
-    return TP.top_topics(_rounded(TP.normalize_weights(topics, corpus)), k, corpus)
+    posts = _timed(spark, root).where(F.col("ts").isNotNull()).select(F.trunc("date", "month").alias("month"), "full_text")
+    return _key_topics(spark, posts, TP.post_topic_tokens("full_text"), k, ["month"])
 
 
 # Added activity reports.
@@ -422,8 +390,10 @@ def collect_search_posts(spark, root):
     per search id) and returns the per-(search, id) summary."""
     pages, raw = T.search_pages(spark, root), _raw(spark, root)
     path = run_folder(spark, "search_raw")
-    write_append(CO.search_raw_rows(pages, raw), path, partition_by=["search_id"])
-    stored = spark.read.parquet(path)
+    rows = CO.search_raw_rows(pages, raw)
+    write_append(rows, path, partition_by=["search_id"])
+    # The folder names' types are declared, and so an archive without matches can be read.
+    stored = spark.read.schema(rows.schema).parquet(path)
     return (stored.groupBy("search_id", "id")
             .agg(F.count(F.lit(1)).alias("n_rows"), F.min("fetched_at").alias("first_fetched_at")))
 
@@ -480,19 +450,25 @@ def convert_csv_archive(spark, root):
     """Decodes the CSV-cell archive into typed raw statuses, writes them and
     returns the written table."""
     path = run_folder(spark, "typed_archive")
-    write_table(csv_archive.decode_cells(T.spread_small_scan(T.post_cells(spark, root))), path)
+    write_table(csv_archive.decode_cells(T.post_cells(spark, root)), path)
     return spark.read.parquet(path)
 
 
 def merge_post_snapshots(spark, root):
     """Merges raw rows and JSON statuses into a table keyed by id."""
     table = SnapshotTable(spark, run_folder(spark, "post_snapshots"))
-    table.merge(AR.snapshots(_raw(spark, root), "fetched_at"), "posts_raw")
-    table.merge(AR.snapshots(status_json.status_rows(T.post_json(spark, root)), "received_at"), "post_json")
+    table.merge(AR.snapshots(_raw(spark, root), "fetched_at"))
+    table.merge(AR.snapshots(status_json.status_rows(T.post_json(spark, root)), "received_at"))
     return table.read()
 
 
+def union_batches(spark, root):
+    """Appends the received JSON statuses to the archive as a batch of its own and returns both."""
+    batch = run_folder(spark, "received_batch")
+    append_status_lines(T.post_json(spark, root), batch)
+    return read_raw_table(spark, T.table_path(root, "posts_raw"), batch)
+
+
 def run_reports(spark, root):
-    """Writes the clean table and the nine reports; returns (table, rows)."""
-    raw = T.spread_small_scan(_raw(spark, root))
-    return report_run.run_reports(spark, raw, run_folder(spark, "reports"), "archive")
+    """Writes the clean table and the reports of the whole archive; returns (table, rows)."""
+    return report_run.run_reports(spark, _raw(spark, root), run_folder(spark, "reports"), "archive", topics_of_clean_text)

@@ -14,8 +14,10 @@ from postgrain.functions.ids import valid_id
 def duplicate_fetches(raw: DataFrame) -> DataFrame:
     """Post ids stored more than once: rows, distinct fetch times, exact
     repeats (rows minus distinct whole rows) and the first and last fetch."""
-    keyed = raw.withColumn("_id", valid_id("id")).where(F.col("_id").isNotNull())
-    whole = keyed.groupBy("_id", *raw.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    # A digest stands for the whole row in the shuffle.
+    row = F.unhex(F.md5(F.to_json(F.struct(*raw.columns), {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"})))
+    keyed = raw.select(valid_id("id").alias("_id"), "fetched_at", row.alias("_row")).where(F.col("_id").isNotNull())
+    whole = keyed.groupBy("_id", "_row", "fetched_at").agg(F.count(F.lit(1)).alias("_copies"))
     per_id = whole.groupBy(F.col("_id").alias("id")).agg(
         F.sum("_copies").alias("n_rows"), F.count(F.lit(1)).alias("_distinct_rows"),
         F.countDistinct("fetched_at").alias("n_fetches"),

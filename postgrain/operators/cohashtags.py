@@ -72,12 +72,15 @@ def cohashtag_matrix(clean: DataFrame, n: int = 20, scope: str = "post",
     """A zero-filled square table over ``labels`` (default: the n most used
     tags), with labels in sorted order and a ``hashtag`` label column."""
     labels = sorted(labels) if labels is not None else top_hashtag_labels(clean, n)
-    weights = cohashtag_pairs(clean, scope).where(
-        F.col("hashtag_a").isin(labels) & F.col("hashtag_b").isin(labels))
+    # Only the labels' tags are paired.
+    labelled = clean.withColumn("hashtags", F.filter("hashtags", lambda tag: tag.isin(labels)))
+    weights = cohashtag_pairs(labelled, scope)
     grid = F.broadcast(clean.sparkSession.createDataFrame([(x,) for x in labels], "hashtag string"))
     wide = weights.groupBy(F.col("hashtag_a").alias("hashtag")).pivot("hashtag_b", labels).agg(F.sum("weight"))
-    out = grid.join(wide, "hashtag", "left").na.fill(0, subset=labels)
-    return out.select("hashtag", *[F.col(f"`{x}`").cast("bigint") for x in labels]).orderBy("hashtag")
+    out = grid.join(wide, "hashtag", "left")
+    names = {x: "`" + x.replace("`", "``") + "`" for x in labels}
+    return out.select("hashtag", *[F.coalesce(F.col(name).cast("bigint"), F.lit(0).cast("bigint")).alias(x)
+                                   for x, name in names.items()]).orderBy("hashtag")
 
 
 COHASHTAG_PAIRS_SQL = POSTS_CTE + """

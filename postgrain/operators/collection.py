@@ -52,12 +52,15 @@ def scroll_until_no_new_ids(pages: DataFrame) -> DataFrame:
     the next scroll-0 page, in (fetched_at, page_id) order within a search
     day): the ids kept before the run stopped and the pages read."""
     day = Window.partitionBy("search_id", "day").orderBy("fetched_at", "page_id")
+    # The pages' text goes before rows are shuffled.
+    pages = pages.select("page_id", "search_id", "day", "scroll", "fetched_at",
+                         F.array_distinct(L.status_ids("html")).alias("page_ids"))
     runs = (pages.withColumn("run_page_id", F.last(F.when(F.col("scroll") == 0, F.col("page_id")), True)
                              .over(day.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
             .where(F.col("run_page_id").isNotNull()))
     runs = runs.withColumn("step", F.row_number().over(
         Window.partitionBy("run_page_id").orderBy("fetched_at", "page_id")))
-    ids = runs.select("run_page_id", "step", F.explode(F.array_distinct(L.status_ids("html"))).alias("id"))
+    ids = runs.select("run_page_id", "step", F.explode("page_ids").alias("id"))
     first = ids.groupBy("run_page_id", "id").agg(F.min("step").alias("first_step"))
     new_per_step = first.groupBy("run_page_id", F.col("first_step").alias("step")).agg(
         F.count(F.lit(1)).alias("new_ids"))

@@ -29,15 +29,20 @@ from postgrain.operators.common_sql import POSTS_CTE
 SEARCH_URL_PREFIX = "https://twitter.com/search?f=tweets&vertical=default&q="
 
 
+def trimmed(text: Column) -> Column:
+    """The text without white space of any kind at its ends."""
+    return F.regexp_replace(text, r"(?U)^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+$", "")
+
+
 def normalized_keyword(keyword: str | Column = "keyword") -> Column:
     """Lower-cased, every ``#`` removed, surrounding white space trimmed."""
     k = F.col(keyword) if isinstance(keyword, str) else keyword
-    return F.trim(F.replace(F.lower(k), F.lit("#"), F.lit("")))
+    return trimmed(F.replace(F.lower(k), F.lit("#"), F.lit("")))
 
 
 def query_words(keyword: str | Column = "keyword") -> Column:
     """The distinct non-empty words of a query keyword (split on ``_``)."""
-    words = F.transform(F.split(normalized_keyword(keyword), "_"), lambda w: F.trim(w))
+    words = F.transform(F.split(normalized_keyword(keyword), "_"), trimmed)
     return F.array_distinct(F.filter(words, lambda w: w != ""))
 
 
@@ -150,7 +155,10 @@ def matching_rows(searches: DataFrame, timed: DataFrame) -> DataFrame:
     """Every (search, post row) where the post matches the search's type and
     its time lies in the search period; start >= end matches nothing."""
     valid = searches.where(F.col("start") < F.col("end"))
-    in_period = timed.where(F.col("ts").isNotNull())
+    # Posts outside all periods are left out before their text is read.
+    span = F.broadcast(valid.agg(F.min("start").alias("_start"), F.max("end").alias("_end")))  # one row
+    day = utc_date("ts")
+    in_period = timed.crossJoin(span).where((day >= F.col("_start")) & (day < F.col("_end"))).drop("_start", "_end")
     rows = (account_matches(valid, in_period)
             .unionByName(hashtag_matches(valid, in_period))
             .unionByName(query_matches(valid, in_period)))

@@ -7,19 +7,18 @@ reports read them.  An empty raw table writes nothing.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from postgrain.operators import clean as C
 from postgrain.operators import cohashtags as H
 from postgrain.operators import reports as R
-from postgrain.operators import topics as TP
 from postgrain.sources.sinks import table_location, write_table
 
 REPORT_TABLES = ("grouped_date", "key_topics", "most_mentioned_users", "most_mentioned_hashtags",
-                 "most_active_users", "most_retweeted_users", "users_by_followers", "co_hashtags_pairs",
+                 "most_active_users", "most_retweeted_users", "users_by_followers", "co_hashtags_pairs", "co_hashtags_matrix",
                  "tweets_sorted_by_retweets")
 
 
@@ -33,18 +32,13 @@ def build_reports(clean: DataFrame, key_topics: DataFrame) -> dict[str, DataFram
         "most_retweeted_users": R.most_retweeted_users(clean),
         "users_by_followers": R.users_by_followers(clean),
         "co_hashtags_pairs": H.cohashtag_pairs(clean),
+        "co_hashtags_matrix": H.cohashtag_matrix(clean),
         "tweets_sorted_by_retweets": R.posts_by_retweets(clean),
     }
 
 
-def post_key_topics(clean: DataFrame, k: int = 40) -> DataFrame:
-    docs = clean.select("_doc", "full_text")
-    counts = TP.term_counts(docs, "_doc", TP.post_topic_tokens("full_text"))
-    return TP.key_topics_from_counts(counts, TP.corpus_sizes(docs), "_doc", k)
-
-
 def run_reports(spark: SparkSession, raw: DataFrame, out_root: str, namespace: str,
-                parallel_writes: int = 4) -> DataFrame:
+                key_topics: Callable[[SparkSession, DataFrame], DataFrame], parallel_writes: int = 4) -> DataFrame:
     """Write ``clean_data`` and the reports as new tables under
     ``out_root/namespace`` (a folder the run owns; existing tables make the
     run fail rather than being overwritten); returns one row per table
@@ -55,9 +49,9 @@ def run_reports(spark: SparkSession, raw: DataFrame, out_root: str, namespace: s
     if raw.limit(1).count() == 0:
         return spark.createDataFrame([], "table string, rows bigint")
     clean_path = table_location(out_root, namespace, "clean_data")
-    write_table(C.clean_posts(raw).withColumn("_doc", F.monotonically_increasing_id()), clean_path)
+    write_table(C.clean_posts(raw), clean_path)
     clean = spark.read.parquet(clean_path)
-    reports = build_reports(clean.drop("_doc"), post_key_topics(clean))
+    reports = build_reports(clean, key_topics(spark, clean))
 
     def write(item):
         name, df = item

@@ -17,6 +17,13 @@ from postgrain.operators.archive import empty_snapshot_table, merge_snapshots
 from postgrain.sources.sinks import unique_name, write_table
 
 
+def _content_name(rows: DataFrame) -> str:
+    """A name that equal rows share in any order."""
+    number = F.conv(F.substring(F.md5(F.to_json(F.struct("*"))), 1, 15), 16, 10).cast("decimal(38,0)")
+    count, total = rows.agg(F.count(F.lit(1)), F.sum(number)).first()
+    return f"{count}-{total or 0}"
+
+
 class SnapshotTable:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -37,8 +44,9 @@ class SnapshotTable:
         folder = max(ledger, key=lambda e: e[1])[2]
         return self.spark.read.parquet(f"{self.path}/{folder}")
 
-    def merge(self, updates: DataFrame, batch: str) -> bool:
-        """Merge ``updates`` as the batch named ``batch``; False if already merged."""
+    def merge(self, updates: DataFrame, batch: str | None = None) -> bool:
+        """Merge ``updates``; False if already merged.  A batch is known by its rows, or by ``batch`` if given."""
+        batch = batch or _content_name(updates)
         ledger = self._ledger()
         if any(b == batch for b, _, _ in ledger):
             return False

@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
-from postgrain.functions.ids import valid_id
 from postgrain.schema import NESTED_COLUMNS, RAW_STATUS
 
 _FIELD_TYPES = {f.name: f.dataType for f in RAW_STATUS.fields}
@@ -39,7 +38,7 @@ def literal_to_json(cell: str | None) -> str | None:
     if not isinstance(value, dict):
         return None
     try:
-        return json.dumps(value, ensure_ascii=False, default=_jsonable)
+        return json.dumps(value, default=_jsonable)
     except (TypeError, ValueError):
         return None
 
@@ -68,7 +67,7 @@ def decode_nested(cell: str | Column, name: str) -> Column:
 
 def count_text(c: str) -> Column:
     """``12`` or ``12.0`` as 12; anything else null."""
-    return valid_id(c).cast("bigint")
+    return F.when(F.col(c).rlike(r"^-?[0-9]+(\.0+)?$"), F.substring_index(c, ".", 1).try_cast("bigint"))
 
 
 def flag_text(c: str) -> Column:

@@ -7,10 +7,12 @@ missing columns null.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postgrain.schema import RAW_COLUMNS
+from postgrain.schema import RAW_ARCHIVE, RAW_COLUMNS
 from postgrain.sources.sinks import read_appended, write_append
 from postgrain.sources.status_json import as_raw_rows, status_rows
 
@@ -23,8 +25,10 @@ def append_status_lines(lines: DataFrame, path: str) -> str:
     return write_append(as_raw_rows(status_rows(lines)), path)
 
 
-def read_raw_table(spark: SparkSession, path: str) -> DataFrame:
-    df = read_appended(spark, path)
-    missing = [c for c in RAW_TABLE_COLUMNS if c not in df.columns]
-    df = df.withColumns({c: F.lit(None).cast("bigint") for c in missing})
-    return df.select(*RAW_TABLE_COLUMNS)
+def read_raw_table(spark: SparkSession, *paths: str) -> DataFrame:
+    """The rows of one or more folders, by column name; missing columns are null."""
+    types = {f.name: f.dataType for f in RAW_ARCHIVE.fields}
+    tables = [read_appended(spark, path) for path in paths]
+    return reduce(DataFrame.unionByName, [df.select(*[
+        F.col(c) if c in df.columns else F.lit(None).cast(types.get(c, "bigint")).alias(c) for c in RAW_TABLE_COLUMNS])
+        for df in tables])

@@ -19,7 +19,10 @@ from postgrain.schema import RAW_COLUMNS, RAW_STATUS
 def is_json_object(line: str = "line"):
     """True when the text is a complete JSON object."""
     c = F.col(line)
-    return F.coalesce(F.trim(c).startswith("{") & F.json_object_keys(c).isNotNull(), F.lit(False))
+    # The parser stops at the end of the first value; text after it breaks the array or the object around the line.
+    alone = ((F.json_array_length(F.concat(F.lit("["), c, F.lit("]"))) == 1)
+             & (F.size(F.json_object_keys(F.concat(F.lit('{"line":'), c, F.lit("}")))) == 1))
+    return F.coalesce(F.json_object_keys(c).isNotNull() & alone, F.lit(False))
 
 
 def parse_status_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:

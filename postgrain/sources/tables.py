@@ -43,15 +43,3 @@ def search_pages(spark: SparkSession, root: str) -> DataFrame:
 
 def id_log(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "id_log")
-
-
-def spread_small_scan(df: DataFrame, key: str | None = None) -> DataFrame:
-    """Spread rows over the session's cores when a scan yields fewer splits
-    than cores (a small table stored as one file), before CPU-heavy text work.
-    With ``key`` the rows are hash-partitioned on it, so a later grouping on
-    that key and more columns needs no further shuffle.  Large inputs already
-    have many splits and are returned unchanged."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores, key) if key else df.repartition(cores)
-    return df

@@ -17,12 +17,12 @@ def test_run_reports_writes_every_table(spark, data_dir):
     assert written["grouped_date"] == jobs.daily_activity(spark, root).count()
     assert written["most_active_users"] == jobs.most_active_users(spark, root).count()
     assert written["co_hashtags_pairs"] == jobs.cohashtag_pairs(spark, root).count()
-    assert written["key_topics"] == 40
+    assert written["key_topics"] == 40 and written["co_hashtags_matrix"] == 20
 
 
 def test_run_reports_on_empty_input_writes_nothing(spark, scratch):
     empty = spark.createDataFrame([], RAW_ARCHIVE)
-    assert report_run.run_reports(spark, empty, scratch, "empty").count() == 0
+    assert report_run.run_reports(spark, empty, scratch, "empty", jobs.topics_of_clean_text).count() == 0
 
 
 def test_merge_post_snapshots_counts_every_source_row(spark, data_dir):

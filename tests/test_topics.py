@@ -76,7 +76,7 @@ def test_topics_per_corpus_equal_single_corpus(spark):
     assert a == pytest.approx(single)
 
 
-def test_key_topics_of_clean_text_matches_brute_force(spark, data_dir):
+def test_key_topics_matches_brute_force(spark, data_dir):
     from postgrain import jobs
     from postgrain.operators import clean as C
     root = f"{data_dir}/sf0.001"
@@ -84,7 +84,7 @@ def test_key_topics_of_clean_text_matches_brute_force(spark, data_dir):
     want = _brute_force(texts, set(default_stop_words()))
     lo, hi = min(want.values()), max(want.values())
     ranked = sorted(want.items(), key=lambda kv: (-round(kv[1], 9), kv[0]))[:40]
-    got = [(r["topic"], r["weight"], r["weight_normalized"]) for r in jobs.key_topics_of_clean_text(spark, root).collect()]
+    got = [(r["topic"], r["weight"], r["weight_normalized"]) for r in jobs.key_topics(spark, root).collect()]
     assert [t for t, _, _ in got] == [t for t, _ in ranked]
     for (t, w, wn), (_, v) in zip(got, ranked):
         assert w == pytest.approx(v, abs=1e-9)
