@@ -23,6 +23,7 @@ from postgrain.operators import reports as R
 from postgrain.operators import search as S
 from postgrain.operators import topics as TP
 from postgrain.plans import report_run, series
+from postgrain.plans.search_reports import SearchReports
 from postgrain.plans.snapshot_table import SnapshotTable
 from postgrain.schema import RAW_COLUMNS
 from postgrain.session import run_folder
@@ -249,14 +250,14 @@ def _key_topics(spark, docs: DataFrame, tokens, k: int, corpus: list[str] | None
     return TP.top_topics(TP.normalize_weights(topics, corpus), k, corpus)
 
 
-def topics_of_clean_text(spark, clean: DataFrame, k: int = 40) -> DataFrame:
+def topics_of_clean_text(spark, clean: DataFrame, corpus: list[str] | None = None, k: int = 40) -> DataFrame:
     """Key topics of a clean table, from each post's cleaned text (noise words, stop words, single
     letters and digit tokens removed, accents folded)."""
-    return _key_topics(spark, clean.select("text_clean"), TP.document_tokens("text_clean"), k)
+    return _key_topics(spark, clean.select(*(corpus or []), "text_clean"), TP.document_tokens("text_clean"), k, corpus)
 
 
 def key_topics(spark, root, k: int = 40):
-    return topics_of_clean_text(spark, _clean(spark, root), k)
+    return topics_of_clean_text(spark, _clean(spark, root), k=k)
 
 
 def key_topics_by_month(spark, root, k: int = 10):
@@ -298,6 +299,10 @@ def latest_profile_snapshots(spark, root):
     return A.latest_profile_snapshots(_timed(spark, root))
 
 
+def follower_growth(spark, root):
+    return A.follower_growth(_posts(spark, root))
+
+
 def late_arrivals(spark, root):
     return A.late_arrivals(_timed(spark, root))
 
@@ -472,3 +477,10 @@ def union_batches(spark, root):
 def run_reports(spark, root):
     """Writes the clean table and the reports of the whole archive; returns (table, rows)."""
     return report_run.run_reports(spark, _raw(spark, root), run_folder(spark, "reports"), "archive", topics_of_clean_text)
+
+
+def search_reports(spark, root):
+    """Writes the reports of every search keyword over its collected posts; returns their leaderboards."""
+    reports = SearchReports(spark, run_folder(spark, "search_reports"))
+    reports.run(T.searches(spark, root), T.id_log(spark, root), _raw(spark, root), topics_of_clean_text)
+    return reports.read("leaderboards").select("keyword", "report", "category", "value")

@@ -106,6 +106,17 @@ def latest_profile_snapshots(timed: DataFrame) -> DataFrame:
             .select("user", "s.as_of", "s.followers", "s.friends", "s.statuses"))
 
 
+def follower_growth(rows: DataFrame, zone: str = TM.LOCAL_ZONE) -> DataFrame:
+    """Per author and local month of fetching, the followers last seen and the change since the
+    author's previous month with posts (null in the first)."""
+    seen = rows.select(E.author_name("user").alias("user"), "fetched_at", F.col("user.followers_count").alias("followers"))
+    months = (seen.where(F.col("user").isNotNull() & F.col("followers").isNotNull())
+              .groupBy("user", F.trunc(TM.local_time("fetched_at", zone), "month").alias("month"))
+              .agg(F.max(F.struct("fetched_at", "followers"))["followers"].alias("followers")))
+    before = F.lag("followers").over(Window.partitionBy("user").orderBy("month"))
+    return months.withColumn("change", F.col("followers") - before)
+
+
 def late_arrivals(timed: DataFrame) -> DataFrame:
     """Per local month of posting: posts fetched more than 7 and 90 days late,
     and the largest lag in days."""
@@ -235,3 +246,11 @@ select date, rank::int as rank, id, "user", retweets, favorites from (
   select *, row_number() over (partition by date order by retweets desc, id) as rank from per_post)
 where rank <= 3
 """
+
+FOLLOWER_GROWTH_SQL = POSTS_CTE + """
+, seen as (select lower("user".screen_name) as "user", fetched_at, "user".followers_count as followers,
+    date_trunc('month', timezone('America/New_York', timezone('UTC', fetched_at::timestamp)))::date as month from posts
+  where "user".screen_name is not null and "user".followers_count is not null),
+months as (select "user", month, arg_max(followers, (fetched_at, followers)) as followers from seen group by all)
+select "user", month, followers, followers - lag(followers) over (partition by "user" order by month) as change from months
+"""

@@ -19,13 +19,13 @@ from postgrain.functions import entities as E
 from postgrain.operators.common_sql import HASHTAG_OCCURRENCES_CTE, POSTS_CTE
 
 
-def _per_post_counts(clean: DataFrame) -> DataFrame:
-    return clean.select(E.hashtag_counts("hashtags").alias("h")).where(F.size("h") > 0)
+def _per_post_counts(clean: DataFrame, corpus: list[str] | None = None) -> DataFrame:
+    return clean.select(*(corpus or []), E.hashtag_counts("hashtags").alias("h")).where(F.size("h") > 0)
 
 
-def cohashtag_pairs(clean: DataFrame, scope: str = "post") -> DataFrame:
-    """Co-occurrence weights per ordered tag pair; ``scope='occurrence'``
-    treats each occurrence as its own row."""
+def cohashtag_pairs(clean: DataFrame, scope: str = "post", corpus: list[str] | None = None) -> DataFrame:
+    """Co-occurrence weights per ordered tag pair, within each corpus if its columns are
+    given; ``scope='occurrence'`` treats each occurrence as its own row."""
     if scope == "occurrence":
         return cohashtag_occurrence_pairs(clean)
     if scope != "post":
@@ -33,8 +33,9 @@ def cohashtag_pairs(clean: DataFrame, scope: str = "post") -> DataFrame:
     pairs = F.flatten(F.transform("h", lambda a: F.transform(
         "h", lambda b: F.struct(a.getField("hashtag").alias("a"), b.getField("hashtag").alias("b"),
                                 (a.getField("n") * b.getField("n")).alias("w")))))
-    return (_per_post_counts(clean).select(F.explode(pairs).alias("p"))
-            .groupBy(F.col("p.a").alias("hashtag_a"), F.col("p.b").alias("hashtag_b"))
+    corpus = corpus or []
+    return (_per_post_counts(clean, corpus).select(*corpus, F.explode(pairs).alias("p"))
+            .groupBy(*corpus, F.col("p.a").alias("hashtag_a"), F.col("p.b").alias("hashtag_b"))
             .agg(F.sum("p.w").alias("weight")))
 
 
