@@ -47,7 +47,7 @@ def _forms(stem: str, endings: list[str]) -> list[str]:
 
 
 def _auxiliary_forms() -> list[str]:
-    """Forms of estar, haber, ser and tener (and, as in the source list, a few of sentir)."""
+    """Forms of estar, haber, ser and tener (and, as in the Snowball list, a few of sentir)."""
     estar = ("estoy estás está estamos estáis están esté estés estemos estéis estén estando estad".split()
              + _forms("estar", _FUTURE) + _forms("estab", ["a", "as", "ais", "an"]) + ["estábamos"]
              + _forms("estuv", _PRETERITE + _PAST) + _forms("estad", _PARTICIPLE))

@@ -34,9 +34,8 @@ WHITESPACE = r"(?U)[\s\x1c-\x1f]+"
 NOISE_TOKENS = ("http", "www", "com", "ly", "bit", "u", "li", "ht", "’", "rt", "co",
                 "...", "https", "'", '"', ",", " ", "", "gt")
 
-# Characters that become spaces: ASCII punctuation except @ and #, plus ¿.
-_PUNCTUATION = string.punctuation.replace("#", "").replace("@", "") + "¿"
-_PUNCTUATION_CLASS = "[" + "".join("\\" + ch for ch in _PUNCTUATION) + r"\p{Cc}\p{Cf}]"
+# Characters that become spaces: ASCII punctuation except @ and #, ¿, and control and format characters.
+_PUNCTUATION_CLASS = r"[\p{Punct}¿\p{Cc}\p{Cf}&&[^@#]]"
 
 # Symbols the word tokenizer splits off as tokens of their own.
 _SPLIT_SYMBOLS = "[@#«»“”‘’„]"
