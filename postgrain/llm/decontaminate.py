@@ -27,8 +27,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postgrain.llm.stage import read_table
 from postgrain.llm.wordscan import WordTable, text_slices
-from postgrain.sources.tables import read_table
 
 #: Benchmark passages sought at once, and the fewest words of one.
 ITEMS, MIN_WORDS = 1000, 8

@@ -30,9 +30,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from postgrain.llm.stage import staged
+from postgrain.llm.stage import read_table, staged
 from postgrain.llm.tokens import byte_level_encoder
-from postgrain.sources.tables import read_table
 
 CAPACITY = 1024
 #: Steps of the least-squares fit.

@@ -23,8 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postgrain.llm.stage import staged
-from postgrain.sources.tables import read_table
+from postgrain.llm.stage import read_table, staged
 
 KINDS = ("email", "ip", "card", "phone")
 #: Rounds of scoring, the score from which a string is personal data, and the

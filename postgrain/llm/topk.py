@@ -26,7 +26,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from postgrain.sources.tables import read_table
+from postgrain.llm.stage import read_table
 
 #: Rows in a block of queries and in a block of candidates.
 QUERY_BLOCK, CANDIDATE_BLOCK = 4096, 16384

@@ -27,9 +27,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from postgrain.llm.stage import staged
+from postgrain.llm.stage import read_table, staged
 from postgrain.llm.wordscan import WordTable, mix, text_slices
-from postgrain.sources.tables import read_table
 
 #: Labelled documents that the fit uses at most, and features it keeps at most.
 TRAIN_DOCS, MAX_FEATURES = 20_000, 4096

@@ -27,9 +27,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postgrain.llm.stage import read_blobs, staged, write_blobs
+from postgrain.llm.stage import read_blobs, read_table, staged, write_blobs
 from postgrain.session import run_folder
-from postgrain.sources.tables import read_table
 
 #: Bytes of a record block in one segment, and of a chunk of an HTTP message.
 SEGMENT_BYTES, CHUNK_BYTES = 32 << 10, 8 << 10
