@@ -27,15 +27,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postgrain.llm.components import connected_components
-from postgrain.llm.stage import staged
+from postgrain.llm.stage import read_table, staged
 from postgrain.llm.wordscan import WordTable, mix, text_slices
-from postgrain.sources.tables import read_table
 
 SHINGLE, SIMILARITY = 5, 0.8
 #: Words of the shortest paragraph compared and of a fingerprint.
 PARAGRAPH, RUN = 20, 25
 #: Bands and the min-hashes of each: 99 of 100 pairs at the threshold collide.
-BANDS, ROWS = 6, 3
+BANDS, ROWS = 5, 2
 
 _ODD = mix(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -111,7 +110,7 @@ def scan_passages(docs: DataFrame) -> DataFrame:
                     words = np.repeat(starts - bounds[:-1], np.diff(bounds)) + np.arange(bounds[-1])
                     shingles = _run_hashes(table.hash, SHINGLE)[words]
                     least = np.stack([np.minimum.reduceat(mix(shingles * odd), bounds[:-1]) for odd in _ODD])
-                    bands = np.stack([mix(least[i] + mix(least[i + 1] + mix(least[i + 2] + np.uint64(i))))
+                    bands = np.stack([mix(least[i] + mix(least[i + 1] + np.uint64(i)))
                                       for i in range(0, len(least), ROWS)], axis=1)
                     places = np.arange(len(starts) + 1, dtype=np.int32)
                     yield rows(np.add.reduceat(mix(shingles), bounds[:-1]), starts, starts + sizes - 1,
@@ -125,8 +124,8 @@ def scan_passages(docs: DataFrame) -> DataFrame:
 
 def similar_paragraphs(units: DataFrame) -> DataFrame:
     """(node, component): clusters of paragraphs that aren't equal but similar."""
-    members = units.where("bands is not null").select("unit", F.explode("bands").alias("band")).distinct()
-    buckets = members.groupBy("band").agg(F.min("unit").alias("other"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    members = units.where("bands is not null").select("unit", F.explode("bands").alias("band"))
+    buckets = members.groupBy("band").agg(F.min("unit").alias("other"), F.max("unit").alias("last")).where("other != last")
     pairs = staged(members.join(buckets, "band").where("unit != other").select("unit", "other").distinct(), "colliding")
     wanted = pairs.select("unit").unionAll(pairs.select("other")).distinct()
     sets = units.where("bands is not null").join(wanted, "unit", "left_semi").groupBy("unit").agg(
@@ -142,8 +141,11 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     other documents have too; `removed` is false where one is kept."""
     units = staged(scan_passages(docs), "passages")
     clusters = similar_paragraphs(units)
-    placed = units.select("unit", "doc_id", "start", "end").join(clusters, F.col("unit") == F.col("node"), "left").select(
-        F.coalesce("component", "unit").alias("cluster"), "doc_id", "start", "end")
+    # Few units occur again or are like others; only their places are read further.
+    again = units.groupBy("unit").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a != b").select("unit")
+    known = clusters.select(F.col("node").alias("unit"), F.col("component").alias("cluster"))
+    wanted = known.unionAll(again.join(known, "unit", "left_anti").select("unit", F.col("unit").alias("cluster")))
+    placed = staged(units.select("unit", "doc_id", "start", "end").join(wanted, "unit").drop("unit"), "repeated")
     repeated = placed.groupBy("cluster").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.max("doc_id").alias("last"))
     spans = placed.join(repeated.where(F.col("first.doc_id") != F.col("last")), "cluster").withColumn(
         "removed", F.struct("doc_id", "start") != F.col("first"))
