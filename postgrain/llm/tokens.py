@@ -3,11 +3,11 @@
 Natural text repeats its words, and a byte-pair tokenizer treats each word on
 its own.  `TextEncoder` cuts the texts of a batch where no token can cross:
 before single spaces and line ends between two visible characters, and before
-a full stop or comma after a letter.  The library encodes every distinct piece
+ASCII punctuation after a letter.  The library encodes every distinct piece
 once; pieces that are plain words go straight to its byte-pair model.  The ids
 equal those of encoding each whole text.
 
-`TextEncoder` is for tokenizers that drop white space and mark word ends;
+`TextEncoder` is for tokenizers that drop white space and case and mark word ends;
 `byte_level_encoder` is for byte-level ones.
 """
 
@@ -15,6 +15,8 @@ from __future__ import annotations
 
 import base64
 import re
+import string
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -24,9 +26,9 @@ import pyarrow.compute as pc
 from postgrain.llm.wordscan import text_slices
 
 #: Bytes of text encoded at once.
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 8 << 20
 #: Distinct pieces whose ids a task keeps; it starts anew beyond that.
-KEPT_PIECES = 400_000
+KEPT_PIECES = 600_000
 
 #: How byte-level tokenizers split text before merging bytes.
 BYTE_LEVEL_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -34,13 +36,16 @@ BYTE_LEVEL_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p
 _LATIN_LETTERS = [chr(c) for c in (*range(65, 91), *range(97, 123), *range(0xC0, 0x100)) if chr(c).isalpha()]
 _PLAIN_WORD = re.compile(f"[ \n]?[{''.join(_LATIN_LETTERS)}]+")
 
+_LOWER = np.frombuffer(bytes(range(256)).lower(), dtype=np.uint8)
+_PUNCTUATION = np.isin(np.arange(256), list(string.punctuation.encode()))
+
 # First bytes of the UTF-8 characters among which white space occurs, with their lengths.
 _TWO_BYTE_SPACE, _THREE_BYTE_SPACES = 0xC2, (0xE1, 0xE2, 0xE3)
 
 
 def _marks(data: np.ndarray) -> np.ndarray:
-    """Positions of full stops and commas after a letter."""
-    at = np.flatnonzero((data == 0x2E) | (data == 0x2C))
+    """Positions of ASCII punctuation after a letter."""
+    at = np.flatnonzero(_PUNCTUATION[data])
     at = at[at >= 2]
     before, lead = data[at - 1], data[at - 2]
     letter = ((before | 0x20) >= 0x61) & ((before | 0x20) <= 0x7A)
@@ -68,6 +73,8 @@ class TextEncoder:
         self._tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
         self._end = [] if end_id is None else [end_id]
         letters = {c: self._model_form(c) for c in _LATIN_LETTERS}
+        if any(letters[c] != c.lower() for c in string.ascii_letters):
+            raise ValueError(f"{path} keeps case")
         self._letters = str.maketrans(letters | {" ": "", "\n": ""})
         self._forget()
 
@@ -79,8 +86,16 @@ class TextEncoder:
 
     def _encode_pieces(self, pieces: list[str]) -> list[list[int]]:
         merge, letters, plain = self._tokenizer.model.tokenize, self._letters, _PLAIN_WORD.fullmatch
-        found = [[t.id for t in merge(p.translate(letters))] if plain(p) else None for p in pieces]
-        rest = [i for i, ids in enumerate(found) if ids is None]
+        found, rest = [], []
+        for i, piece in enumerate(pieces):
+            word = piece.lstrip(" \n")
+            if not (word.isascii() and word.isalpha()):  # ASCII words are in lower case already
+                word = piece.translate(letters) if plain(piece) else ""
+            if word:
+                found.append([token.id for token in merge(word)])
+            else:
+                found.append([])
+                rest.append(i)
         encoded = self._tokenizer.encode_batch_fast([pieces[i] for i in rest], add_special_tokens=False)
         for i, e in zip(rest, encoded, strict=True):
             found[i] = e.ids
@@ -119,17 +134,18 @@ class TextEncoder:
         return np.concatenate(offsets), np.concatenate(ids) if ids else np.zeros(0, dtype=np.uint32)
 
     def _encode_part(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        texts = pa.concat_arrays([pc.fill_null(texts.cast(pa.large_string()), "")])
+        texts = pc.fill_null(texts.cast(pa.large_string()), "")
         _, bounds, data = texts.buffers()
         bounds = np.frombuffer(bounds, dtype=np.int64)[texts.offset : texts.offset + len(texts) + 1]
-        raw = np.frombuffer(data, dtype=np.uint8)[: bounds[-1]] if bounds[-1] else np.zeros(0, np.uint8)
+        size, first = int(bounds[-1] - bounds[0]), int(bounds[0])
+        raw = _LOWER[np.frombuffer(data, dtype=np.uint8, count=size, offset=first)] if size else np.zeros(0, np.uint8)
+        bounds = bounds - first
         edge = np.zeros(len(raw) + 1, dtype=bool)
         edge[_blanks(raw)] = edge[_marks(raw)] = edge[bounds] = True
-        edge[: bounds[0]] = False
         starts = np.flatnonzero(edge)
         lengths = np.zeros(max(len(starts) - 1, 0), dtype=np.int64)
         if len(lengths):
-            pieces = pa.Array.from_buffers(pa.large_string(), len(lengths), [None, pa.py_buffer(starts), data])
+            pieces = pa.Array.from_buffers(pa.large_string(), len(lengths), [None, pa.py_buffer(starts), pa.py_buffer(raw)])
             coded = pieces.dictionary_encode()
             place = self._places(coded.dictionary.to_pylist())[coded.indices.to_numpy()]
             begin, lengths = self._bounds[place], self._bounds[place + 1] - self._bounds[place]
@@ -141,14 +157,22 @@ class TextEncoder:
         if extra:
             ids[offsets[1:] - 1] = self._end[0]
         if ends[-1]:
-            source = np.repeat(begin - ends[:-1], lengths) + np.arange(ends[-1])
-            target = np.arange(ends[-1])
+            source = np.repeat((begin - ends[:-1]).astype(np.int32), lengths)
+            source += np.arange(ends[-1], dtype=np.int32)
+            inner = np.ones(len(ids), dtype=bool)  # all places but those of the end ids
             if extra:
-                target += np.repeat(np.arange(len(texts)), np.diff(text_ends))
-            ids[target] = self._ids[source]
+                inner[offsets[1:] - 1] = False
+            ids[inner] = self._ids[source]
         return offsets, ids
 
 
+@lru_cache(maxsize=1)
+def text_encoder(path: str, end_id: int) -> TextEncoder:
+    """The encoder of a Python worker, which later tasks find with the pieces that it has kept."""
+    return TextEncoder(path, end_id)
+
+
+@lru_cache(maxsize=1)
 def byte_level_encoder(path: str):
     """A function from a text to its ids (numpy), for the byte-level vocabulary in a `.tiktoken` rank file."""
     import tiktoken

@@ -24,11 +24,10 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from postgrain.llm.stage import read_blobs, staged, write_blobs
-from postgrain.llm.tokens import BATCH_BYTES, TextEncoder
+from postgrain.llm.stage import read_blobs, read_table, staged, write_blobs
+from postgrain.llm.tokens import BATCH_BYTES, text_encoder
 from postgrain.llm.wordscan import text_slices
 from postgrain.session import run_folder
-from postgrain.sources.tables import read_table
 
 MAGIC = b"WMX1"
 #: Tokens after which a task begins another matrix.
@@ -171,7 +170,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, b
     """Tokenize `docs` (doc_id, text) and write the ids in ascending doc_id order."""
 
     def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, number = TextEncoder(tokenizer, end_id), TaskContext.get().partitionId() << 32
+        encoder, number = text_encoder(tokenizer, end_id), TaskContext.get().partitionId() << 32
         held: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
 
         def packed() -> pa.RecordBatch:

@@ -30,7 +30,10 @@ def test_piecewise_ids_equal_whole_text_ids(word_file):
     texts = ODD_TEXTS + ["".join(rng.choice(list(" \n\taéB'ñ9.,! à"), 40)) for _ in range(500)]
     offsets, ids = TextEncoder(word_file, end_id=1).encode(pa.array(texts))
     got = [ids[a:b].tolist() for a, b in zip(offsets, offsets[1:])]
-    assert got == [x + [1] for x in _library_ids(word_file, texts)]
+    want = [x + [1] for x in _library_ids(word_file, texts)]
+    assert got == want
+    offsets, ids = TextEncoder(word_file, end_id=1).encode(pa.array(texts).slice(200, 50))  # part of a larger buffer
+    assert [ids[a:b].tolist() for a, b in zip(offsets, offsets[1:])] == want[200:250]
 
 
 def test_byte_level_ids_equal_the_library():
