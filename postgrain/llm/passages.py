@@ -147,7 +147,9 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     wanted = known.unionAll(again.join(known, "unit", "left_anti").select("unit", F.col("unit").alias("cluster")))
     placed = staged(units.select("unit", "doc_id", "start", "end").join(wanted, "unit").drop("unit"), "repeated")
     repeated = placed.groupBy("cluster").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.max("doc_id").alias("last"))
-    spans = placed.join(repeated.where(F.col("first.doc_id") != F.col("last")), "cluster").withColumn(
+    # Written before the join, so that Spark can split the places of a very common passage.
+    repeated = staged(repeated.where(F.col("first.doc_id") != F.col("last")), "clusters")
+    spans = placed.join(repeated, "cluster").withColumn(
         "removed", F.struct("doc_id", "start") != F.col("first"))
     # Stretches that overlap are one.
     order = Window.partitionBy("doc_id", "removed").orderBy("start", "end")
