@@ -2,7 +2,8 @@
 
 1. Count over all documents how many passages have each word of the benchmark.
 2. Decompose the TF-IDF matrix of the benchmark's passages by a randomised SVD,
-   whose products with the matrix are made by Spark tasks.
+   whose products with the matrix are made by Spark tasks.  It has as many
+   dimensions as every passage needs to keep most of its norm.
 3. Project overlapping windows of every document into that space; those whose
    cosine with a benchmark passage is high enough are candidates.
 4. Check candidates by the longest common subsequence of words, weighted by
@@ -34,8 +35,11 @@ from postgrain.llm.wordscan import WordTable, text_slices
 ITEMS, MIN_WORDS = 1000, 8
 #: Words in half a window; windows overlap by half.
 HALF = 24
-#: Dimensions of the latent space, and the cosine from which a window is a candidate.
-RANK, MIN_COSINE = 64, 0.2
+#: Dimensions first tried for the latent space, the share of its squared norm that every
+#: passage keeps there, and the cosine from which a window is a candidate.
+RANK, KEPT, MIN_COSINE = 64, 0.8, 0.2
+#: Numbers held at once while windows are projected.
+HELD = 1 << 23
 #: Shares of the rarity of a passage, and of its last quarter, that must recur in order.
 MIN_COMMON, MIN_ANSWER = 0.6, 0.5
 #: Words in more than a tenth of all passages don't tell texts apart.
@@ -97,44 +101,59 @@ def passage_counts(docs: DataFrame, passages: Passages) -> tuple[np.ndarray, int
 
     rows = docs.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
     counts = np.zeros(size + 1, dtype=np.int64)
-    for word, n in rows.collect():  # a row for each word of at most `ITEMS` passages
+    for word, n in rows.collect():  # a row for each word of one block
         counts[word] = n
     return counts[:size], int(counts[size])
 
 
-def latent_space(spark: SparkSession, passages: Passages, rank: int = RANK) -> None:
+def latent_space(spark: SparkSession, passages: Passages) -> None:
     """Fill `projection` and `latent` from a randomised SVD of the passages' TF-IDF rows."""
-    size = len(passages.words)
     rows = []
     for text in passages.texts:
-        row = np.bincount(text, minlength=size) * passages.idf
-        kept = np.flatnonzero(row)
-        rows.append((kept.tolist(), (row[kept] / max(np.linalg.norm(row), 1e-9)).tolist()))
-    matrix = spark.createDataFrame(rows, "words array<long>, weights array<double>")
+        words, counts = np.unique(text, return_counts=True)
+        weights = counts * passages.idf[words]
+        rows.append((words[weights > 0], weights[weights > 0] / max(np.linalg.norm(weights), 1e-9)))
+    size = len(rows)
+    part = np.repeat(np.arange(size), [len(words) for words, _ in rows])
+    word, weight = (np.concatenate(c) for c in zip(*rows, strict=True))
+    order = np.argsort(word, kind="stable")
+    bounds = np.flatnonzero(np.diff(word[order])) + 1
+    columns = [(p.tolist(), w.tolist()) for p, w in zip(
+        np.split(part[order], bounds), np.split(weight[order], bounds), strict=True)]
+    matrix = spark.createDataFrame(columns, "parts array<long>, weights array<double>")
 
     def product(basis: np.ndarray) -> np.ndarray:
-        """A'A times the basis; each task gives the share of its rows."""
+        """AA' times the basis; each task gives the share of its words."""
 
         def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             total = np.zeros_like(basis)
             for batch in batches:
-                for words, weights in zip(batch.column("words").to_pylist(), batch.column("weights").to_pylist(), strict=True):
-                    total[words] += np.outer(weights, weights @ basis[words]) if words else 0
+                for parts, weights in zip(batch.column("parts").to_pylist(), batch.column("weights").to_pylist(), strict=True):
+                    total[parts] += np.outer(weights, weights @ basis[parts]) if parts else 0
             yield pa.RecordBatch.from_pydict({"part": pa.array([total.tobytes()], pa.binary())})
 
         parts = matrix.mapInArrow(partial, "part binary").toLocalIterator()
         return sum(np.frombuffer(row.part).reshape(basis.shape) for row in parts)
 
-    basis = np.random.default_rng(0).normal(size=(size, min(rank + 8, size)))
-    for _ in range(3):
-        basis, _ = np.linalg.qr(product(basis))
-    values, turn = np.linalg.eigh(basis.T @ product(basis))
-    basis = (basis @ turn[:, np.argsort(-values)[:rank]])
-    # The last row is for words that the benchmark lacks.
-    passages.projection = np.vstack([basis * passages.idf[:, None], np.zeros(basis.shape[1])]).astype(np.float32)
-    passages.latent = np.stack([passages.projection[text].sum(axis=0) for text in passages.texts])
-    norms = [np.linalg.norm(np.bincount(text, minlength=size) * passages.idf) for text in passages.texts]
-    passages.latent /= np.maximum(norms, 1e-9)[:, None].astype(np.float32)
+    width = min(RANK, size)
+    while True:
+        basis = np.random.default_rng(0).normal(size=(size, width))
+        for _ in range(3):
+            basis, _ = np.linalg.qr(product(basis))
+        values, turn = np.linalg.eigh(basis.T @ product(basis))
+        order = np.flatnonzero(values > 1e-9)[::-1]
+        basis = basis @ turn[:, order] / np.sqrt(values[order])
+        space = np.zeros((len(passages.words) + 1, len(order)))  # the last row is for words that the benchmark lacks
+        for (words, weights), row in zip(rows, basis, strict=True):
+            space[words] += np.outer(weights, row)
+        latent = np.stack([weights @ space[words] for words, weights in rows])
+        kept = np.cumsum(latent[[len(words) > 0 for words, _ in rows]] ** 2, axis=1).min(axis=0, initial=1)
+        if width == size or kept[-1:] >= KEPT:
+            break
+        width = min(2 * width, size)
+    rank = int(np.searchsorted(kept, KEPT)) + 1
+    passages.projection = (space[:, :rank] * np.append(passages.idf, 0)[:, None]).astype(np.float32)
+    passages.latent = latent[:, :rank].astype(np.float32)
 
 
 def common_share(passage: np.ndarray, windows: np.ndarray, idf: np.ndarray) -> np.ndarray:
@@ -147,21 +166,38 @@ def common_share(passage: np.ndarray, windows: np.ndarray, idf: np.ndarray) -> n
     return best[:, -1] / max(float(idf[passage].sum()), 1e-9)
 
 
+def _candidates(halves: Halves, passages: Passages) -> tuple[np.ndarray, np.ndarray]:
+    """(window, part) of the windows near a part in the latent space; a window is a half and the next one of its text."""
+    number, count = halves.number, len(halves.first)
+    idf = np.append(passages.idf, 0)
+    telling = np.flatnonzero(idf[number] > 0)
+    owner = halves.of_word[telling]
+    weight = np.append(np.bincount(owner, weights=idf[number[telling]] ** 2, minlength=count), 0)
+    joined = np.append(halves.text[1:] == halves.text[:-1], False)[:count]
+    weight = np.sqrt(np.maximum(weight[:-1] + weight[1:] * joined, 1)).astype(np.float32)
+    rank = passages.projection.shape[1]
+    step = max(1, HELD // (HALF * max(rank, len(passages.latent))))
+    windows, parts = [], []
+    for first in range(0, count, step):
+        last = min(first + step, count)
+        mine = slice(*np.searchsorted(owner, [first, last + 1]))  # with the half after the last window's
+        of, words = owner[mine], number[telling[mine]]
+        latent = np.zeros((last - first + 1, rank), dtype=np.float32)
+        if len(of):
+            starts = np.flatnonzero(np.append(True, of[1:] != of[:-1]))
+            latent[of[starts] - first] = np.add.reduceat(passages.projection[words], starts, axis=0)
+        latent = latent[:-1] + latent[1:] * joined[first:last, None]
+        window, part = np.nonzero((latent / weight[first:last, None]) @ passages.latent.T >= MIN_COSINE)
+        windows.append(first + window)
+        parts.append(part)
+    return np.concatenate([np.zeros(0, np.int64), *windows]), np.concatenate([np.zeros(0, np.int64), *parts])
+
+
 def _matches(halves: Halves, passages: Passages) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """(passage, texts, common share) of the windows that hold a passage."""
     size, number = len(passages.words), halves.number
+    window, passage = _candidates(halves, passages)
     idf = np.append(passages.idf, 0)
-    telling = np.flatnonzero(idf[number] > 0)
-    owner = halves.of_word[telling]
-    starts = np.flatnonzero(np.append(True, owner[1:] != owner[:-1])) if len(owner) else owner
-    latent = np.zeros((len(halves.first), passages.projection.shape[1]), dtype=np.float32)
-    weight = np.bincount(owner, weights=idf[number[telling]] ** 2, minlength=len(halves.first))
-    if len(starts):
-        latent[owner[starts]] = np.add.reduceat(passages.projection[number[telling]], starts, axis=0)
-    joined = np.flatnonzero(halves.text[1:] == halves.text[:-1])  # a window is a half and the next one of its text
-    latent[joined], weight[joined] = latent[joined] + latent[joined + 1], weight[joined] + weight[joined + 1]
-    cosine = (latent / np.sqrt(np.maximum(weight, 1))[:, None].astype(np.float32)) @ passages.latent.T
-    window, passage = np.nonzero(cosine >= MIN_COSINE)
     order = np.argsort(passage, kind="stable")
     window, passage = window[order], passage[order]
     # Each candidate is read from half a window before it to half a window after it, within its text.

@@ -48,3 +48,23 @@ def test_passages_and_paraphrases_are_found_and_others_left(spark, monkeypatch):
         assert len(got - want) <= 1
     assert decontaminate.benchmark_matches(docs_df.limit(0), items_df).count() == 0
     assert decontaminate.benchmark_matches(docs_df, items_df.limit(0)).count() == 0
+
+
+def _unrelated(rng, words, lengths):
+    return [list(rng.choice(words, n)) for n in lengths]
+
+
+def test_recall_does_not_depend_on_the_number_of_passages(spark):
+    rng = np.random.default_rng(8)
+    words = np.array([f"w{i}" for i in range(20000)])
+    items = _unrelated(rng, words, rng.integers(8, 60, 1000))
+    docs = []
+    for k, item in enumerate(items):
+        body = list(rng.choice(words, 150))
+        body[k % 150 : k % 150] = item
+        docs.append((k, " ".join(body)))
+    found = decontaminate.benchmark_matches(
+        spark.createDataFrame(docs, "doc_id int, text string"),
+        spark.createDataFrame([(k, " ".join(t)) for k, t in enumerate(items)], "item_id int, text string"))
+    got = {(r.doc_id, r.item_id) for r in found.collect()}
+    assert got == {(k, k) for k in range(1000)}
