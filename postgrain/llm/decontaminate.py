@@ -9,7 +9,10 @@
 4. Check candidates by the longest common subsequence of words, weighted by
    their rarity, of the whole passage and of its end, where the answer stands.
 
-The benchmark is taken in blocks of `ITEMS` passages, so what tasks hold is
+Windows are compared with parts of long passages, but a candidate is always
+checked against the whole passage, over a stretch as long as that needs.
+
+The benchmark is taken in blocks of `ITEMS` parts, so what tasks hold is
 bounded; every block is sought in all documents.
 
 Null and empty texts match nothing, nor do benchmark passages of fewer than
@@ -31,12 +34,12 @@ from pyspark.sql import functions as F
 from postgrain.llm.stage import read_table
 from postgrain.llm.wordscan import WordTable, text_slices
 
-#: Benchmark passages sought at once, and the fewest words of one.
+#: Parts of benchmark passages sought at once, and the fewest words of a passage.
 ITEMS, MIN_WORDS = 1000, 8
 #: Words in half a window; windows overlap by half.
 HALF = 24
 #: Dimensions first tried for the latent space, the share of its squared norm that every
-#: passage keeps there, and the cosine from which a window is a candidate.
+#: part keeps there, and the cosine from which a window is a candidate.
 RANK, KEPT, MIN_COSINE = 64, 0.8, 0.2
 #: Numbers held at once while windows are projected.
 HELD = 1 << 23
@@ -46,6 +49,11 @@ MIN_COMMON, MIN_ANSWER = 0.6, 0.5
 COMMON = 0.1
 
 
+def part_count(words: int) -> int:
+    """Parts of a passage of so many words, each of a window's length or up to twice that."""
+    return max(1, words // (2 * HALF))
+
+
 @dataclass
 class Passages:
     """Benchmark passages by the numbers of their words in `words` (hashes, ascending)."""
@@ -54,7 +62,19 @@ class Passages:
     texts: list[np.ndarray]
     idf: np.ndarray | None = None
     projection: np.ndarray | None = None  # of a word, weighted by its rarity
-    latent: np.ndarray | None = None  # of the passages
+    latent: np.ndarray | None = None  # of the parts
+
+    def __post_init__(self):
+        """The parts: the number of their passage, and their first word in it."""
+        counts = [part_count(len(text)) for text in self.texts]
+        self.owner = np.repeat(np.arange(len(counts)), counts)
+        self.offset = np.concatenate([np.arange(n) * 2 * HALF for n in counts])
+
+    def parts(self) -> Iterator[np.ndarray]:
+        """The words of each part; the last of a passage goes to its end."""
+        last = np.append(self.owner[1:] != self.owner[:-1], True)
+        for owner, offset, to_end in zip(self.owner, self.offset, last, strict=True):
+            yield self.texts[owner][offset : None if to_end else offset + 2 * HALF]
 
     def numbers(self, hashes: np.ndarray) -> np.ndarray:
         """The number of each word, or one more than all for words that the benchmark lacks."""
@@ -107,9 +127,9 @@ def passage_counts(docs: DataFrame, passages: Passages) -> tuple[np.ndarray, int
 
 
 def latent_space(spark: SparkSession, passages: Passages) -> None:
-    """Fill `projection` and `latent` from a randomised SVD of the passages' TF-IDF rows."""
+    """Fill `projection` and `latent` from a randomised SVD of the parts' TF-IDF rows."""
     rows = []
-    for text in passages.texts:
+    for text in passages.parts():
         words, counts = np.unique(text, return_counts=True)
         weights = counts * passages.idf[words]
         rows.append((words[weights > 0], weights[weights > 0] / max(np.linalg.norm(weights), 1e-9)))
@@ -196,29 +216,35 @@ def _candidates(halves: Halves, passages: Passages) -> tuple[np.ndarray, np.ndar
 def _matches(halves: Halves, passages: Passages) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """(passage, texts, common share) of the windows that hold a passage."""
     size, number = len(passages.words), halves.number
-    window, passage = _candidates(halves, passages)
-    idf = np.append(passages.idf, 0)
-    order = np.argsort(passage, kind="stable")
-    window, passage = window[order], passage[order]
-    # Each candidate is read from half a window before it to half a window after it, within its text.
-    padded = np.concatenate([np.full(HALF, size), number, np.full(3 * HALF, size)])
-    text_first = halves.first[np.searchsorted(halves.text, halves.text)]
-    text_end = np.append(halves.first, len(number))[np.searchsorted(halves.text, halves.text, side="right")]
-    for part in np.split(np.arange(len(window)), np.flatnonzero(np.diff(passage)) + 1) if len(window) else ():
-        text, found = passages.texts[passage[part[0]]], window[part]
-        places = halves.first[found][:, None] + np.arange(-HALF, 3 * HALF)
-        inside = (places >= text_first[found][:, None]) & (places < text_end[found][:, None])
-        words = np.where(inside, padded[places + HALF], size)
-        share = common_share(text, words, idf)
-        likely = np.flatnonzero(share >= MIN_COMMON)
-        if len(likely):
-            answer = common_share(text[-max(1, len(text) // 4) :], words[likely], idf)
-            likely = likely[answer >= MIN_ANSWER]
-            yield passage[part[0]], halves.text[found[likely]], share[likely]
+    window, part = _candidates(halves, passages)
+    # Where a passage begins if the window is where its part stands; several parts may tell the same.
+    owner, text = passages.owner[part], halves.text[window]
+    begin = halves.first[window] - passages.offset[part]
+    order = np.lexsort((begin, text, owner))
+    owner, text, begin = owner[order], text[order], begin[order]
+    new = np.append(True, (np.diff(owner) != 0) | (np.diff(text) != 0) | (np.diff(begin) != 0))[: len(owner)]
+    owner, text, begin = owner[new], text[new], begin[new]
+    text_first = halves.first[np.searchsorted(halves.text, text)]
+    text_end = np.append(halves.first, len(number))[np.searchsorted(halves.text, text, side="right")]
+    idf, padded = np.append(passages.idf, 0), np.append(number, size)
+    for found in np.split(np.arange(len(owner)), np.flatnonzero(np.diff(owner)) + 1) if len(owner) else ():
+        passage = passages.texts[owner[found[0]]]
+        margin = max(HALF, len(passage) // 4)  # for words that a copy has more
+        stretch = np.arange(-margin, len(passage) + HALF + margin)
+        for few in np.split(found, np.arange(0, len(found), max(1, HELD // len(stretch)))[1:]):
+            places = begin[few][:, None] + stretch
+            inside = (places >= text_first[few][:, None]) & (places < text_end[few][:, None])
+            words = padded[np.where(inside, places, len(number))]
+            share = common_share(passage, words, idf)
+            likely = np.flatnonzero(share >= MIN_COMMON)
+            if len(likely):
+                answer = common_share(passage[-max(1, len(passage) // 4) :], words[likely], idf)
+                likely = likely[answer >= MIN_ANSWER]
+                yield owner[few[0]], text[few[likely]], share[likely]
 
 
 def _blocks(benchmark: DataFrame) -> Iterator[Passages]:
-    """The benchmark's passages, `ITEMS` at a time."""
+    """The benchmark's passages, as many at a time as have `ITEMS` parts."""
     rows = benchmark.where("item_id is not null and text is not null").select(F.col("item_id").cast("long"), "text")
 
     def packed(part: list) -> Passages | None:
@@ -230,12 +256,14 @@ def _blocks(benchmark: DataFrame) -> Iterator[Passages]:
         words, number = np.unique(table.hash, return_inverse=True)
         return Passages([part[i].item_id for i in long], words, [number[bounds[i] : bounds[i + 1]] for i in long])
 
-    held = []
+    held, parts = [], 0
     for row in rows.toLocalIterator():
-        held.append(row)
-        if len(held) == ITEMS:
+        more = part_count(len(WordTable(pa.array([row.text])).hash))
+        if held and parts + more > ITEMS:
             yield packed(held)
-            held = []
+            held, parts = [], 0
+        held.append(row)
+        parts += more
     if held:
         yield packed(held)
 

@@ -68,3 +68,20 @@ def test_recall_does_not_depend_on_the_number_of_passages(spark):
         spark.createDataFrame([(k, " ".join(t)) for k, t in enumerate(items)], "item_id int, text string"))
     got = {(r.doc_id, r.item_id) for r in found.collect()}
     assert got == {(k, k) for k in range(1000)}
+
+
+def test_long_passages_are_found_whole(spark):
+    rng = np.random.default_rng(9)
+    words = np.array([f"w{i}" for i in range(5000)])
+    items = _unrelated(rng, words, (95, 96, 161, 400, 3000))
+    docs = []
+    for k, item in enumerate(items):
+        before, after = _unrelated(rng, words, (k * 17, 70))
+        docs.append((k, " ".join(before + item + after)))
+        docs.append((100 + k, " ".join(before + [w for w in item if rng.random() > 0.15] + after)))  # loses some words
+        docs.append((200 + k, " ".join(before + item[: len(item) // 2] + after)))  # half a passage isn't the passage
+    found = decontaminate.benchmark_matches(
+        spark.createDataFrame(docs, "doc_id int, text string"),
+        spark.createDataFrame([(k, " ".join(t)) for k, t in enumerate(items)], "item_id int, text string"))
+    got = {(r.doc_id, r.item_id) for r in found.collect()}
+    assert got == {(k + more, k) for k in range(5) for more in (0, 100)}
