@@ -1,13 +1,14 @@
 """Licences of files: from their own text, or from the nearest directory above them.
 
-Every line of a file is compared with licence templates by the cosine of sparse
-TF-IDF vectors.  The rarity of a template's words is counted over the lines of all
+Every line of a file, and every run of neighbouring lines that a notice may be
+wrapped over, is compared with licence templates by the cosine of sparse TF-IDF
+vectors.  Licence texts are known by their headings and first sentences.  The rarity of a template's words is counted over the lines of all
 files, so a line that only shares everyday words with a template has a low cosine.
 Files that say nothing take the licence of the nearest directory above them that
 has one: a directory's licence is that of its licence files (`LICENSE`, `COPYING`
 and the like), and paths are joined directory by directory.
 
-All templates together have a few hundred words, which bounds what tasks hold.
+All templates together have a few hundred different words, which bounds what tasks hold.
 
 Null and empty texts have no licence of their own.  Files without a path inherit
 nothing.  Of equally similar templates, and of a directory's licences, the first
@@ -28,23 +29,51 @@ from pyspark.sql.types import StructType
 from postgrain.llm.stage import staged
 from postgrain.llm.wordscan import WordTable, text_slices
 
+_CREATIVE_COMMONS = {"BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-ND": "Attribution-NoDerivatives",
+                     "BY-NC": "Attribution-NonCommercial", "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+                     "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives"}
+_EDITIONS = {"4.0": "International", "3.0": "Unported", "2.5": "Generic", "2.0": "Generic"}
+#: Name, version, its date, and what the headers call the work.
+_GNU = {"GPL-2.0": ("General", "2", "June 1991", "program"), "GPL-3.0": ("General", "3", "29 June 2007", "program"),
+        "LGPL-2.1": ("Lesser General", "2.1", "February 1999", "library"),
+        "LGPL-3.0": ("Lesser General", "3", "29 June 2007", "library"),
+        "AGPL-3.0": ("Affero General", "3", "19 November 2007", "program")}
 #: The sentences by which files name their licence, by SPDX identifier.
 TEMPLATES = {
-    "Apache-2.0": ["Licensed under the Apache License, Version 2.0", "Released under the Apache License 2.0"],
+    "Apache-2.0": ["Licensed under the Apache License, Version 2.0", "Released under the Apache License 2.0",
+                   "Apache License Version 2.0, January 2004"],
     "BSD-3-Clause": ["Use of this source code is governed by a BSD-style license that can be found in the LICENSE file",
                      "Redistribution and use in source and binary forms, with or without modification, are permitted"],
-    "CC-BY-4.0": ["This work is licensed under a Creative Commons Attribution 4.0 International License"],
-    "CC-BY-SA-4.0": ["This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"],
-    "CC0-1.0": ["This work is dedicated to the public domain under CC0 1.0"],
-    "GPL-2.0": ["This work is licensed under the GNU General Public License, version 2"],
-    "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3"],
-    "LGPL-3.0": ["This work is licensed under the GNU Lesser General Public License, version 3"],
+    "CC0-1.0": ["This work is dedicated to the public domain under CC0 1.0", "Creative Commons CC0 1.0 Universal"],
+    "ISC": ["Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"],
     "MIT": ["Released under the MIT License", "Licensed under the MIT License",
             "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"],
-    "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"],
+    "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
+                "Mozilla Public License Version 2.0"],
+    "Unlicense": ["This is free and unencumbered software released into the public domain"],
+} | {
+    f"CC-{short}-{version}": [
+        f"Licensed under CC {short} {version}",
+        f"This work is licensed under a Creative Commons {name} {version} {edition} License",
+        f"Creative Commons {name} {version} {edition} Public License"]
+    for short, name in _CREATIVE_COMMONS.items() for version, edition in _EDITIONS.items()
+} | {
+    license: [
+        f"This work is licensed under the GNU {name} Public License, version {version}",
+        f"GNU {name} Public License Version {version}, {date}",
+        f"This {work} is free software: you can redistribute it and/or modify it under the terms of the GNU {name} Public "
+        f"License as published by the Free Software Foundation, either version {version} of the License, or (at your "
+        "option) any later version"]
+    for license, (name, version, date, work) in _GNU.items()
 }
+for _name, _texts in TEMPLATES.items():
+    _texts.append(f"SPDX-License-Identifier: {_name}")
+    if _name in _GNU:
+        _texts += [f"SPDX-License-Identifier: {_name}-only", f"SPDX-License-Identifier: {_name}-or-later"]
 #: Cosine from which a line names a licence.
 MIN_COSINE = 0.8
+#: Most lines that a notice is wrapped over, and lines compared at once.
+WRAPPED, LINES = 8, 1 << 13
 #: Names of files whose licence holds for their directory.
 LICENSE_FILE = r"(?i)(^|/)(licen[cs]e|copying|unlicense)([.-][^/]*)?$"
 
@@ -63,8 +92,8 @@ class Templates:
     def weigh(self, counts: np.ndarray, lines: int) -> None:
         """Rarity of each word, the last for all others, and its share in the product with each template."""
         self.square = np.log((1 + lines) / (1 + np.append(counts, 0))) ** 2
-        norms = np.sqrt((self.has * self.square[:, None]).sum(axis=0))
-        self.product = self.has * self.square[:, None] / np.maximum(norms, 1e-9)
+        self.norms = np.maximum(np.sqrt((self.has * self.square[:, None]).sum(axis=0)), 1e-9)
+        self.product = self.has * self.square[:, None] / self.norms
 
 
 class Lines:
@@ -81,6 +110,37 @@ class Lines:
         pairs = np.unique(line[known] * len(words) + place[known])
         self.line, self.word = pairs // len(words), pairs % len(words)
 
+    def named(self, known: Templates) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """(text, template, cosine) of the lines, and of runs of up to `WRAPPED` lines, that are like a template."""
+        for first in range(0, len(self.text), LINES):
+            text, others = (c[first : first + LINES + WRAPPED - 1] for c in (self.text, self.others))
+            mine = slice(*np.searchsorted(self.line, [first, first + len(text)]))
+            line, word = self.line[mine] - first, self.word[mine]
+            if not len(line):
+                continue
+            starts = np.flatnonzero(np.append(True, line[1:] != line[:-1]))
+            product = np.zeros((len(text) + WRAPPED, len(known.names)))
+            product[line[starts]] = np.add.reduceat(known.product[word], starts, axis=0)
+            # A run as like a template as wanted has the square of that share of the template's weight,
+            # and its lines together have no less.
+            sums = np.cumsum(np.vstack([np.zeros(len(known.names)), product]), axis=0)
+            enough = (sums[WRAPPED:-1] - sums[: -WRAPPED - 1])[: len(text)] >= (MIN_COSINE**2 - 1e-6) * known.norms
+            begin = np.flatnonzero(enough.any(axis=1))
+            begin = begin[begin < LINES]
+            has = np.zeros((len(text), len(known.square)), dtype=bool)
+            has[line, word] = True
+            run, more = np.zeros((len(begin), has.shape[1]), dtype=bool), np.zeros(len(begin))
+            for step in range(WRAPPED):
+                inside = begin + step < len(text)
+                inside[inside] = text[begin[inside] + step] == text[begin[inside]]
+                begin, run, more = begin[inside], run[inside] | has[begin[inside] + step], more[inside] + others[begin[inside] + step]
+                norm = run @ known.square + more * known.square[-1]
+                cosine = (run @ known.product) / np.sqrt(np.maximum(norm, 1e-9))[:, None]
+                template = cosine.argmax(axis=1)
+                cosine = cosine[np.arange(len(begin)), template]
+                like = cosine >= MIN_COSINE
+                yield text[begin[like]], template[like], cosine[like]
+
 
 def own_licenses(files: DataFrame, templates: dict[str, list[str]] | None = None) -> DataFrame:
     """`files` with own_license and cosine in place of text; both null without a line like a template."""
@@ -107,18 +167,10 @@ def own_licenses(files: DataFrame, templates: dict[str, list[str]] | None = None
             license = np.full(batch.num_rows, len(known.names))
             for first, texts in text_slices(batch.column("text")):
                 lines = Lines(texts, known.words)
-                if not len(lines.word):
-                    continue
-                starts = np.flatnonzero(np.append(True, lines.line[1:] != lines.line[:-1]))
-                line = lines.line[starts]
-                norm = np.add.reduceat(known.square[lines.word], starts) + lines.others[line] * known.square[-1]
-                cosine = np.add.reduceat(known.product[lines.word], starts, axis=0) / np.sqrt(np.maximum(norm, 1e-9))[:, None]
-                template = cosine.argmax(axis=1)
-                cosine = cosine[np.arange(len(line)), template]
-                for k in np.flatnonzero(cosine >= MIN_COSINE):
-                    row = first + lines.text[line[k]]
-                    if (-cosine[k], template[k]) < (-best[row], license[row]):
-                        best[row], license[row] = cosine[k], template[k]
+                for text, template, cosine in lines.named(known):
+                    for row, t, c in zip(first + text, template, cosine, strict=True):
+                        if (-c, t) < (-best[row], license[row]):
+                            best[row], license[row] = c, t
             found = license < len(known.names)
             names = pa.array([*known.names, None], pa.string()).take(pa.array(license))
             kept = batch.drop_columns(["text"])

@@ -33,3 +33,29 @@ def test_root_license_covers_all(spark):
 
 def test_no_files(spark):
     assert licenses.licensed_files(spark.createDataFrame([], "path string, text string")).count() == 0
+
+
+def test_notices_wrapped_over_lines_and_restrictive_licenses(spark):
+    gnu = """/* This program is free software: you can redistribute it and/or modify
+ * it under the terms of the GNU General Public License as published by
+ * the Free Software Foundation, either version {} of the License, or
+ * (at your option) any later version.
+ */
+int main() {{}}"""
+    files = [
+        ("p/LICENSE", "Released under the MIT License.", "MIT"),
+        ("p/a.txt", PROSE + "Licensed under CC BY-NC 4.0.\n" + PROSE, "CC-BY-NC-4.0"),
+        ("p/b.txt", "Licensed under CC BY 4.0.", "CC-BY-4.0"),
+        ("p/c.txt", "This work is licensed under a Creative Commons\nAttribution-NonCommercial-ShareAlike 3.0\nUnported License.",
+         "CC-BY-NC-SA-3.0"),
+        ("p/d.c", gnu.format(2), "GPL-2.0"),
+        ("p/e.c", PROSE + gnu.format(3), "GPL-3.0"),
+        ("p/f.c", gnu.format(3).replace("General", "Affero General"), "AGPL-3.0"),
+        ("p/g.c", "// SPDX-License-Identifier: LGPL-2.1-or-later", "LGPL-2.1"),
+        ("q/COPYING", "GNU GENERAL PUBLIC LICENSE\n   Version 3, 29 June 2007\n\n" + PROSE, "GPL-3.0"),
+        ("r/COPYING", "Permission is hereby granted, free of charge, to any\nperson obtaining a copy of this software", "MIT"),
+        ("s/a.c", "This program is free software\n" + PROSE, None),
+    ] + [(f"d{i}/f.py", PROSE * 3 + "1 2 3 4 0", None) for i in range(100)]
+    df = spark.createDataFrame([(p, t) for p, t, _ in files], "path string, text string")
+    got = {r.path: r.license for r in licenses.licensed_files(df).collect()}
+    assert got == {p: license for p, _, license in files}
