@@ -5,6 +5,7 @@ phone numbers.  Their matches are the seeds of a bootstrap: the words before a
 seed form lexical patterns, patterns and the strings that follow them form a
 graph, and Spark scores the graph in rounds.  A pattern is as good as the
 strings it introduces, and a string as good as the patterns that introduce it.
+Strings found with certainty are seeds of further patterns in the next round.
 Strings with digits that no form covers but that good patterns introduce, such
 as account or passport numbers, are added as kind `id`.
 
@@ -26,9 +27,9 @@ from pyspark.sql import functions as F
 from postgrain.llm.stage import read_table, staged
 
 KINDS = ("email", "ip", "card", "phone")
-#: Rounds of scoring, the score from which a string is personal data, and the
-#: distinct seeds that a pattern must introduce.
-ROUNDS, MIN_SCORE, MIN_SEEDS = 3, 0.6, 3
+#: Rounds of scoring, the score from which a string is personal data, the score from
+#: which it is a seed, too, and the distinct seeds that a pattern must introduce.
+ROUNDS, MIN_SCORE, SURE, MIN_SEEDS = 3, 0.6, 0.8, 3
 
 # Possessive steps and the look-behind keep long runs of one character linear.
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]+)+")
@@ -82,8 +83,15 @@ def known_spans(text: str) -> dict[str, list[_Span]]:
 
 
 def _contexts(text: str, start: int) -> list[str]:
-    """Patterns that introduce the string at `start`: the word before it, and the two before it."""
-    words = [w.strip(_EDGE + "=").lower() for w in text[max(0, start - 60) : start].split()[-2:]]
+    """Patterns that introduce the string at `start`: its name as in account=123, or else
+    the word before it, and the two before it."""
+    before = text[max(0, start - 60) : start]
+    named = before.rstrip(_EDGE)
+    if named.endswith("=") and not named[-2:-1].isspace():
+        name = "".join(named[:-1].split()[-1:]).strip(_EDGE).lower()
+        if name:
+            return [name + "="]
+    words = [w.strip(_EDGE + "=").lower() for w in before.split()[-2:]]
     words = [w for w in words if w]
     return [" ".join(words[i:]) for i in range(len(words))]
 
@@ -102,13 +110,12 @@ def instances(text: str, found: dict[str, list[_Span]]) -> Iterator[tuple[int, i
         if start < covered:
             continue
         name, sign, value = match[0].partition("=")
-        inner = [name.strip(_EDGE).lower() + "="] if sign and name and value else []  # as in account=123
-        start += len(name) + 1 if inner else 0
+        start += len(name) + 1 if sign and name and value else 0  # as in account=123
         string = text[start:end]
         start += len(string) - len(string.lstrip(_EDGE))
         string = string.strip(_EDGE)
         if len(string) >= 6:
-            yield start, start + len(string), string, inner or _contexts(text, start), False
+            yield start, start + len(string), string, _contexts(text, start), False
 
 
 def _joined(found: dict[str, list[_Span]]) -> str:
@@ -159,7 +166,7 @@ def score_strings(found: DataFrame) -> DataFrame:
     scored = graph.withColumn("score", F.col("seed").cast("double"))
     for _ in range(ROUNDS):
         patterns = scored.groupBy("pattern").agg(
-            (F.sum("score") / (F.count(F.lit(1)) + 1)).alias("trust"), F.sum(F.col("seed").cast("int")).alias("seeds"))
+            (F.sum("score") / (F.count(F.lit(1)) + 1)).alias("trust"), F.count_if(F.col("score") >= SURE).alias("seeds"))
         trusted = graph.join(patterns.where(F.col("seeds") >= MIN_SEEDS), "pattern")
         # A string is personal data unless every pattern that introduces it is wrong.
         strings = trusted.groupBy("string").agg((1 - F.exp(F.sum(F.log1p(-F.col("trust"))))).alias("score"))

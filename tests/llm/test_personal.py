@@ -59,3 +59,17 @@ def test_context_finds_identifiers_without_a_known_form(spark):
     assert sorted(str(t) for t in masked) == sorted(
         ["please call desk <phone> now"] * 9 + ["please call desk <id> now"] + [str(t) for t in texts[10:]])
     assert personal.find_personal_data(docs.limit(0)).count() == 0
+
+
+def test_found_identifiers_teach_patterns_and_names_introduce_values(spark):
+    # Made up for the test: numbers first seen where phone numbers stand recur after "passport no".
+    texts = [f"please call desk +1 212 555 01{i:02d} now" for i in range(20)]
+    texts += [f"please call desk KX-4471-{i}9Z now" for i in range(4)]
+    texts += [f"his passport no KX-4471-{i}9Z expired" for i in range(4)]
+    texts += [f"contact=user{i}@mail.example" for i in range(5)]
+    texts += [f"version no 202401{i}" for i in range(10, 30)]  # "no" alone tells little
+    wanted = {"his passport no QT-9902-55B expired": "id:16:27", "contact=12345678 today": "id:8:16",
+              'contact="87654321" today': "id:9:17", "build=20240101 done": "", "version no 20240131": ""}
+    docs = spark.createDataFrame(list(enumerate([*texts, *wanted])), "doc_id int, text string")
+    got = {r.doc_id: r.spans for r in personal.find_personal_data(docs).collect()}
+    assert {text: got[len(texts) + i] for i, text in enumerate(wanted)} == wanted
