@@ -37,8 +37,8 @@ NOISE_TOKENS = ("http", "www", "com", "ly", "bit", "u", "li", "ht", "’", "rt",
 # Characters that become spaces: ASCII punctuation except @ and #, ¿, and control and format characters.
 _PUNCTUATION_CLASS = r"[\p{Punct}¿\p{Cc}\p{Cf}&&[^@#]]"
 
-# Symbols the word tokenizer splits off as tokens of their own.
-_SPLIT_SYMBOLS = "[@#«»“”‘’„]"
+# Symbols the word tokenizer splits off as tokens of their own; ranges are matched faster than lists.
+_SPLIT_SYMBOLS = "[@#«»‘-’“-„]"
 
 # Words the word tokenizer splits after the third letter (can not, gon na, ...).
 _CONTRACTIONS = r"(?i)\b(can(?=not\b)|gim(?=me\b)|gon(?=na\b)|got(?=ta\b)|lem(?=me\b)|wan(?=na(\s|$)))"
@@ -96,25 +96,27 @@ def _script_folds() -> dict[str, str]:
     return folds
 
 
-_FOLDS = _latin_folds()
-_SCRIPTS = _script_folds()
-_SCRIPT_LETTERS = "[\\x{0370}-\\x{052F}\\x{1F00}-\\x{1FFF}]"
+# Folded characters lie in two ranges of code points: letters and symbols up to the letter-like
+# ones, and ligatures and full-width forms.
+_FOLD_RANGES = ((0x0000, 0x2140), (0xFB00, 0xFF5F))
+
+
+def _fold_table() -> str:
+    """The folded form of every character of the two ranges in order, separated by U+FFFF."""
+    folds = _latin_folds() | _script_folds()
+    return "\uffff".join(folds.get(chr(cp), chr(cp)) for first, end in _FOLD_RANGES for cp in range(first, end))
+
+
+_FOLD_TABLE = _fold_table()
 # Accents that stand after their letter.
 _ACCENT_MARKS = r"(?<=[A-Za-z])\p{Mn}+"
 
 
-def _folded(text: Column, folds: dict[str, str]) -> Column:
-    """The text with each character replaced: single letters at once, longer forms one by one."""
-    single = {k: v for k, v in folds.items() if len(v) <= 1}
-    order = sorted(single, key=lambda k: not single[k])  # characters without a counterpart are dropped
-    text = F.translate(text, "".join(order), "".join(single[k] for k in order))
-    longer: dict[str, list[str]] = {}
-    for k, v in folds.items():
-        if len(v) > 1:
-            longer.setdefault(v, []).append(k)
-    for v, sources in longer.items():
-        text = F.regexp_replace(text, f"[{''.join(sources)}]", v)
-    return text
+def _folded_character(ch: Column) -> Column:
+    (_, end), (second, last) = _FOLD_RANGES
+    code = F.ascii(ch)
+    place = F.when(code < end, code).when(code.between(second, last - 1), code - (second - end))
+    return F.coalesce(F.get(F.split(F.lit(_FOLD_TABLE), "\uffff"), place), ch)
 
 
 def _col(c: str | Column) -> Column:
@@ -147,17 +149,22 @@ def tokenize_text(text: str | Column) -> Column:
     return split_tokens(separated_text(text))
 
 
-def fold_ascii(text: str | Column) -> Column:
-    """Transliterate letters and typographic punctuation to ASCII."""
-    t = _col(text)
-    # Most texts are ASCII already, and few have other scripts.
-    t = F.when(t.rlike(_SCRIPT_LETTERS), _folded(t, _SCRIPTS)).otherwise(t)
-    folded = F.regexp_replace(F.regexp_replace(_folded(t, _FOLDS), _ACCENT_MARKS, ""), _DROPPED_SYMBOLS, "")
-    return F.when(t.rlike(r"[^\x00-\x7F]"), folded).otherwise(t)
+def _fold_word(word: Column) -> Column:
+    folded = F.array_join(F.transform(F.split(word, ""), _folded_character), "")
+    folded = F.regexp_replace(F.regexp_replace(folded, _ACCENT_MARKS, ""), _DROPPED_SYMBOLS, "")
+    # Most words are ASCII already: as many bytes as characters.
+    return F.when(F.octet_length(word) == F.char_length(word), word).otherwise(folded)
 
 
 def fold_tokens(tokens: str | Column) -> Column:
-    return F.filter(F.transform(_col(tokens), fold_ascii), lambda w: w != "")
+    """The tokens in ASCII, without those of which nothing is left."""
+    return F.filter(F.transform(_col(tokens), _fold_word), lambda w: w != "")
+
+
+def fold_ascii(text: str | Column) -> Column:
+    """Transliterate letters and typographic punctuation to ASCII."""
+    # Within an array the text is computed once, however often folding refers to it.
+    return F.get(F.transform(F.array(_col(text)), _fold_word), F.lit(0))
 
 
 def cleaning_stop_set(stop_words=None, extra_stop_words=()) -> list[str]:
@@ -169,9 +176,7 @@ def cleaning_stop_set(stop_words=None, extra_stop_words=()) -> list[str]:
 def clean_tokens(text: str | Column, stop_words=None, extra_stop_words=()) -> Column:
     """Folded tokens without noise, stop words, single letters or digits."""
     stop = cleaning_stop_set(stop_words, extra_stop_words)
-    # Folding is character-wise, so the whole separated text is folded once.
-    tokens = split_tokens(fold_ascii(separated_text(text)))
-    return F.filter(tokens, lambda w: ~w.isin(stop) & ~w.rlike(r"\p{Nd}"))
+    return F.filter(fold_tokens(tokenize_text(text)), lambda w: ~w.isin(stop) & ~w.rlike(r"\p{Nd}"))
 
 
 def clean_text(text: str | Column, stop_words=None, extra_stop_words=()) -> Column:

@@ -59,3 +59,19 @@ def test_word_runs_and_bigrams(spark):
     out = df.select(X.unigrams_and_bigrams(X.word_runs("t")).alias("x")).collect()
     assert out[0]["x"] == ["red", "red", "hen", "ß_x", "école", "red red", "red hen", "hen ß_x", "ß_x école"]
     assert out[1]["x"] == [] and out[2]["x"] == []
+
+
+def test_cleaning_reads_each_text_once(spark):
+    posts = spark.createDataFrame([("a",)], "t string")
+    plan = posts.select(X.clean_text("t").alias("clean"))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("lower(") == 1
+
+
+def test_every_folded_character(spark):
+    """Characters are looked up in the table at their code point; all others stay."""
+    characters = [chr(cp) for cp in (*range(0x21, 0x3000), *range(0xFA00, 0xFFFF)) if not 0xD800 <= cp < 0xE000]
+    df = spark.createDataFrame([(c,) for c in characters], "c string").select("c", X.fold_ascii("c").alias("folded"))
+    folded = dict(df.collect())
+    assert folded["é"] == "e" and folded["Щ"] == "Shch" and folded["ψ"] == "ps" and folded["ﬃ"] == "ffi" and folded["Ａ"] == "A"
+    assert folded["日"] == "日" and folded["ا"] == "ا" and folded["✨"] == "" and folded["ъ"] == ""
+    assert all(folded[chr(cp)] == chr(cp) for cp in range(0x21, 0x7F))
