@@ -12,14 +12,15 @@ a cluster, use the RocksDB state store provider for large key sets.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postgrain.functions import entities as E
 from postgrain.functions import time as TM
 from postgrain.functions.ids import valid_id
 from postgrain.schema import ID_LOG, RAW_ARCHIVE, RAW_COLUMNS
-from postgrain.streaming.changelog import ChangelogSink, committed_attempts, run_available, write_attempt
+from postgrain.streaming.changelog import ChangelogSink, run_available
+
 
 def _zero():
     return F.lit(0).cast("bigint")
@@ -71,14 +72,23 @@ def hourly_hashtags(stream: DataFrame, window: str = "1 hour") -> DataFrame:
             .select(F.col("w.start").alias("window_start"), "hashtag", "occurrences"))
 
 
-def earliest_rows(stream: DataFrame) -> DataFrame:
-    """Per valid id with entities, the row with the earliest fetch time seen so far.
-    The row is kept in the aggregation state, keyed by id."""
-    p = _valid_posts(stream).where(F.col("entities").isNotNull())
-    others = [c for c in RAW_COLUMNS if c != "id"] + ["batch_id"]
-    first = F.min(F.struct("fetched_at", *others))
-    return p.groupBy("id").agg(first.alias("r")).select("id", *[F.col(f"r.{c}").alias(c) for c in others],
-                                                         F.col("r.fetched_at").alias("fetched_at"))
+def distinct_fetches(stream: DataFrame) -> DataFrame:
+    """Valid posts with entities, one row for each id and fetch time however often it is delivered.
+    Only these two are kept as state, not the post."""
+    posts = _valid_posts(stream).where(F.col("entities").isNotNull())
+    return posts.dropDuplicates(["id", "fetched_at"])
+
+
+def first_logged_ids(stream: DataFrame) -> DataFrame:
+    """Each id the first time that it is logged, with the earliest log time of that micro-batch (update mode).
+
+    The state of an id holds the times of the first and the last micro-batch that had it.  The current
+    time is the same throughout a micro-batch, also if it is replayed, so an id is new if both are now."""
+    now = F.current_timestamp()
+    ids = stream.select(F.explode("ids").alias("id"), "logged_at", now.alias("batch")).where(F.col("id").isNotNull())
+    seen = ids.groupBy("id").agg(F.min("logged_at").alias("first_logged_at"),
+                                 F.min("batch").alias("first"), F.max("batch").alias("last"))
+    return seen.where((F.col("first") == now) & (F.col("last") == now)).select("id", "first_logged_at")
 
 
 def run_update_aggregate(agg: DataFrame, sink: ChangelogSink, checkpoint: str) -> None:
@@ -110,48 +120,21 @@ def hourly_hashtag_stream(spark: SparkSession, landing: str, out: str, checkpoin
 def ingest_status_stream(spark: SparkSession, landing: str, out: str, checkpoint: str,
                          max_files_per_trigger: int | None = None) -> DataFrame:
     """One row per distinct valid id with entities: a row with its earliest
-    fetch time, whatever the arrival order, replays and restarts."""
-    sink = ChangelogSink(out, ["id"])
-    run_update_aggregate(earliest_rows(raw_post_stream(spark, landing, max_files_per_trigger)), sink, checkpoint)
-    return sink.read(spark).select(*RAW_COLUMNS, "fetched_at", "batch_id")
-
-
-class NewIdSink:
-    """Appends each id the first time it is logged, with the earliest log
-    time in that micro-batch.  The ids already emitted are the state; a
-    replayed micro-batch writes a new attempt of its epoch and compares with
-    earlier epochs only, so it emits the same ids again in place of the
-    first attempt, never in addition to it."""
-
-    def __init__(self, path: str):
-        self.path = path.rstrip("/")
-
-    def _seen(self, spark: SparkSession, before_epoch: int) -> DataFrame | None:
-        from pyspark.errors import AnalysisException
-        try:
-            done = committed_attempts(spark.read.parquet(self.path))
-        except AnalysisException:
-            return None
-        return done.where(F.col("epoch") < before_epoch).select("id")
-
-    def write_batch(self, batch: DataFrame, epoch_id: int) -> None:
-        ids = (batch.select(F.explode("ids").alias("id"), "logged_at").where(F.col("id").isNotNull())
-               .groupBy("id").agg(F.min("logged_at").alias("first_logged_at")))
-        seen = self._seen(batch.sparkSession, epoch_id)
-        if seen is not None:
-            ids = ids.join(seen, "id", "left_anti")
-        write_attempt(ids, self.path, epoch_id)
-
-    def read(self, spark: SparkSession) -> DataFrame:
-        from pyspark.errors import AnalysisException
-        try:
-            return committed_attempts(spark.read.parquet(self.path)).select("id", "first_logged_at")
-        except AnalysisException:
-            return spark.createDataFrame([], "id string, first_logged_at timestamp")
+    fetch time, whatever the arrival order, replays and restarts.
+
+    Later fetches of a post may arrive before earlier ones, so the table under ``out``
+    keeps one row per fetch; reading it picks the earliest."""
+    posts = distinct_fetches(raw_post_stream(spark, landing, max_files_per_trigger))
+    run_available(posts.writeStream.format("parquet").option("path", out), checkpoint)
+    earliest = Window.partitionBy("id").orderBy(F.asc_nulls_last("fetched_at"))
+    fetches = spark.read.schema(posts.schema).parquet(out)
+    return fetches.withColumn("_n", F.row_number().over(earliest)).where("_n = 1").select(
+        *RAW_COLUMNS, "fetched_at", "batch_id")
 
 
 def new_ids_stream(spark: SparkSession, landing: str, out: str, checkpoint: str,
                    max_files_per_trigger: int | None = None) -> DataFrame:
-    sink = NewIdSink(out)
-    run_available(id_log_stream(spark, landing, max_files_per_trigger).writeStream.foreachBatch(sink.write_batch), checkpoint)
-    return sink.read(spark)
+    """Each logged id once, with the time it was first logged."""
+    sink = ChangelogSink(out, ["id"])
+    run_update_aggregate(first_logged_ids(id_log_stream(spark, landing, max_files_per_trigger)), sink, checkpoint)
+    return sink.read(spark, "id string, first_logged_at timestamp")

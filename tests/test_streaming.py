@@ -97,3 +97,21 @@ def test_replayed_epoch_counts_once(spark, scratch):
     sink.write_batch(update.union(spark.createDataFrame([("c", 9)], "k string, v bigint")), 1)
     sink.write_batch(update, 1)   # the same epoch replayed: its last attempt wins
     assert sorted(tuple(r) for r in sink.read(spark).collect()) == [("a", 5), ("b", 2)]
+
+
+def test_only_ids_and_times_are_kept_between_runs(spark, scratch):
+    _run_twice(spark, scratch, SJ.ingest_status_stream, _batches(spark))
+    schema = spark.read.format("state-metadata").load(f"{scratch}/ckpt").select("operatorName").first()
+    state = spark.read.format("statestore").load(f"{scratch}/ckpt")
+    assert schema["operatorName"] == "dedupe"
+    assert state.select("key.*").columns == ["id", "fetched_at"] and state.count() == 5
+
+
+def test_new_ids_are_written_once(spark, scratch):
+    """A later log of known ids writes nothing, so micro-batches don't grow with what was logged before."""
+    days = [spark.createDataFrame([(1, dt.date(2024, 1, day), ids, T(2024, 1, day))], ID_LOG)
+            for day, ids in ((1, ["1", "2"]), (2, ["2", "1"]), (3, ["3", "1"]))]
+    job = functools.partial(SJ.new_ids_stream, max_files_per_trigger=1)
+    _run_twice(spark, scratch, job, days, redeliver=True)
+    written = spark.read.parquet(f"{scratch}/out").select("id", "first_logged_at").collect()
+    assert sorted(map(tuple, written)) == [("1", T(2024, 1, 1)), ("2", T(2024, 1, 1)), ("3", T(2024, 1, 3))]

@@ -69,7 +69,7 @@ def test_cleaning_reads_each_text_once(spark):
 
 def test_every_folded_character(spark):
     """Characters are looked up in the table at their code point; all others stay."""
-    characters = [chr(cp) for cp in (*range(0x21, 0x3000), *range(0xFA00, 0xFFFF)) if not 0xD800 <= cp < 0xE000]
+    characters = [chr(cp) for cp in (*range(0x21, 0x3000), 0x65E5, *range(0xFA00, 0xFFFF))]
     df = spark.createDataFrame([(c,) for c in characters], "c string").select("c", X.fold_ascii("c").alias("folded"))
     folded = dict(df.collect())
     assert folded["é"] == "e" and folded["Щ"] == "Shch" and folded["ψ"] == "ps" and folded["ﬃ"] == "ffi" and folded["Ａ"] == "A"
