@@ -45,7 +45,7 @@ RANK, KEPT, MIN_COSINE = 64, 0.8, 0.2
 HELD = 1 << 23
 #: Shares of the rarity of a passage, and of its last quarter, that must recur in order.
 MIN_COMMON, MIN_ANSWER = 0.6, 0.5
-#: Words in more than a tenth of all passages don't tell texts apart.
+#: Words in more than a tenth of all passages are left out where others tell texts apart.
 COMMON = 0.1
 
 
@@ -126,6 +126,21 @@ def passage_counts(docs: DataFrame, passages: Passages) -> tuple[np.ndarray, int
     return counts[:size], int(counts[size])
 
 
+def rarity(passages: Passages, counts: np.ndarray, total: int) -> np.ndarray:
+    """The weight of each word, by how many of `total` half windows have it.
+
+    Common words weigh little and are left out, with a weight of 0, unless a part would lose more of its
+    squared norm than `KEPT` allows: one that is copied so often that its own words are common, say."""
+    idf = np.log1p(total / (1 + counts))
+    common, needed = counts > COMMON * total, np.zeros(len(counts), dtype=bool)
+    for text in passages.parts():
+        words, times = np.unique(text, return_counts=True)
+        weights = (times * idf[words]) ** 2
+        if weights[common[words]].sum() > (1 - KEPT) * weights.sum():
+            needed[words] = True
+    return np.where(common & ~needed, 0, idf)
+
+
 def latent_space(spark: SparkSession, passages: Passages) -> None:
     """Fill `projection` and `latent` from a randomised SVD of the parts' TF-IDF rows."""
     rows = []
@@ -275,7 +290,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     found = spark.createDataFrame([], "doc_id long, item_id long, common double")
     for passages in filter(None, _blocks(benchmark)):
         counts, total = passage_counts(docs, passages)
-        passages.idf = np.where(counts > COMMON * total, 0, np.log((1 + total) / (1 + counts)) + 1e-3)
+        passages.idf = rarity(passages, counts, total)
         latent_space(spark, passages)
 
         def search(batches: Iterator[pa.RecordBatch], passages: Passages = passages) -> Iterator[pa.RecordBatch]:

@@ -85,3 +85,18 @@ def test_long_passages_are_found_whole(spark):
         spark.createDataFrame([(k, " ".join(t)) for k, t in enumerate(items)], "item_id int, text string"))
     got = {(r.doc_id, r.item_id) for r in found.collect()}
     assert got == {(k + more, k) for k in range(5) for more in (0, 100)}
+
+
+@pytest.mark.parametrize("documents, holding", [(1, 1), (3, 1), (40, 1), (100, 15), (100, 60), (100, 100)])
+def test_passages_are_found_however_often_they_are_copied(spark, documents, holding):
+    rng = np.random.default_rng(documents + holding)
+    words = np.array([f"w{i}" for i in range(4000)] + ["the", "of"] * 800)
+    passage, other = _unrelated(rng, words, (30, 30))
+    rows = []
+    for k in range(documents):
+        before, after = _unrelated(rng, words, (k % 90, 60))
+        rows.append((k, " ".join(before + (passage if k < holding else []) + after)))
+    found = decontaminate.benchmark_matches(
+        spark.createDataFrame(rows, "doc_id int, text string"),
+        spark.createDataFrame([(7, " ".join(passage)), (8, " ".join(other))], "item_id int, text string"))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(k, 7) for k in range(holding)}
