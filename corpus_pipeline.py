@@ -26,7 +26,8 @@ from postgrain.llm.stage import read_table, staged
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that are more likely clean than toxic."""
     model = toxicity.fit_toxicity(docs, read_table(spark, root, "labels").where(~toxicity.held_out()))
-    return toxicity.score_toxicity(docs, model).where("score < 0.5").select(docs.columns)
+    scored = toxicity.score_toxicity(docs, model, names=("_toxicity", "_offending"))
+    return scored.where("_toxicity < 0.5").select(docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

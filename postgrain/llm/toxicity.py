@@ -11,7 +11,7 @@ clean documents of the sample and are at most `max_features`, so the model is
 small whatever the corpus.
 
 Null and empty texts have no sentences and score 0.  Without labels of both
-kinds all scores are 0.  Documents that a label row names twice count as toxic
+kinds, or a word that tells them apart, all scores are 0.  Documents that a label row names twice count as toxic
 if either row says so.  Repeated documents are scored alike.
 """
 
@@ -25,7 +25,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType, StructField, StructType
 
 from postgrain.llm.stage import read_table, staged
 from postgrain.llm.wordscan import WordTable, mix, text_slices
@@ -133,15 +133,18 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, train_docs: int = TRAIN_DOC
                     "feature": feature.view(np.int64), "toxic": np.bincount(place, weights=marked).astype(np.int64),
                     "clean": np.bincount(place, weights=~marked).astype(np.int64)})
 
+    all_clean = ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), -np.inf)
     totals = rows.agg(F.sum("toxic"), F.sum(1 - F.col("toxic"))).first()
     if not totals[0] or not totals[1]:
-        return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), -np.inf)
+        return all_clean
     counts = (rows.mapInArrow(count, "feature long, toxic long, clean long").groupBy("feature")
               .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")).where(F.col("toxic") >= MIN_DOCS))
     # Kept: those at least three times as frequent in toxic documents, the most telling first.
     rate = ((F.col("toxic") + 0.5) / totals[0]) / ((F.col("clean") + 0.5) / totals[1])
     chosen = (counts.where(rate >= 3).orderBy(F.desc(F.col("toxic") * F.log(rate)), "feature").limit(max_features)
               .select("feature").collect())
+    if not chosen:
+        return all_clean
     features = np.sort(np.array([r.feature for r in chosen], dtype=np.int64).view(np.uint64))
 
     def instances(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -179,9 +182,10 @@ def _distinct(feature: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.nda
     return feature[new], text[new]
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+def score_toxicity(docs: DataFrame, model: ToxicityModel, names: tuple[str, str] = ("score", "offending")) -> DataFrame:
     """`docs` with score (0 to 1) and `offending`, the (start, end, score) of each
-    sentence that is more likely toxic than not, in characters."""
+    sentence that is more likely toxic than not, in characters.  The two columns have these
+    `names`, and replace others that have them."""
     result = pa.struct([("start", pa.int32()), ("end", pa.int32()), ("score", pa.float64())])
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -207,10 +211,11 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
                     ends = [0, *(m.end() for m in _SENTENCE_END.finditer(text)), len(text)]
                     offending[i] = [{"start": ends[k], "end": ends[k + 1], "score": p} for k, p in found]
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(scores), pa.array(offending, pa.list_(result))], [*batch.schema.names, "score", "offending"])
+                [*batch.columns, pa.array(scores), pa.array(offending, pa.list_(result))], [*batch.schema.names, *names])
 
-    docs = docs.drop("score", "offending")
-    return docs.mapInArrow(score, StructType([*docs.schema, *_SCORED]))
+    docs = docs.drop(*names)
+    added = [StructField(name, field.dataType) for name, field in zip(names, _SCORED, strict=True)]
+    return docs.mapInArrow(score, StructType([*docs.schema, *added]))
 
 
 def held_out(doc_id: str = "doc_id") -> Column:

@@ -36,3 +36,11 @@ def test_no_documents(spark, data_dir, tmp_path):
     for table in ("documents", "labels", "benchmark"):
         spark.read.parquet(f"{data_dir}/sf0.001/{table}.parquet").limit(0).write.parquet(f"{tmp_path}/{table}.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+def test_further_columns_stay_as_they_are(spark, data_dir):
+    root = f"{data_dir}/sf0.001"
+    docs = spark.read.parquet(f"{root}/documents.parquet").withColumn("score", F.col("doc_id") + 7.5)
+    kept = corpus_pipeline.drop_toxic(spark, docs, root)
+    assert kept.columns == docs.columns and kept.count() > 0
+    assert kept.where("score != doc_id + 7.5").count() == 0

@@ -47,3 +47,24 @@ def test_without_labels_nothing_is_toxic(spark, corpus):
     none = spark.createDataFrame([(1, None), (2, 0)], "doc_id long, toxic int")
     model = toxicity.fit_toxicity(corpus.drop("toxic"), none)
     assert toxicity.score_toxicity(corpus.limit(20), model).agg(F.max("score")).first()[0] == 0
+
+
+def test_without_a_telling_word_nothing_is_toxic(spark):
+    same = spark.createDataFrame([(i, "The same words.", i % 2) for i in range(40)], "doc_id long, text string, toxic int")
+    model = toxicity.fit_toxicity(same.drop("toxic"), same.select("doc_id", "toxic"))
+    assert toxicity.score_toxicity(same, model).agg(F.max("score")).first()[0] == 0
+
+
+def test_the_fit_finds_the_least_loss():
+    """On bags small enough to try every pair of weight and bias on a grid."""
+    toxic = np.array([True, True, False, False, False])
+    plain, doc = np.array([1, 0, 3, 1, 0]), np.array([0, 1, 1, 4])  # the last document is clean but has the word
+    sentence, feature = np.arange(4), np.zeros(4, dtype=np.int64)
+
+    def loss(weight, bias):
+        q = plain * np.logaddexp(0, bias) + np.bincount(doc, minlength=5) * np.logaddexp(0, weight + bias)
+        return (np.where(toxic, -np.log(-np.expm1(-q)), q) * 0.5 / np.where(toxic, 2, 3)).sum()
+
+    weights, bias = toxicity.fit_noisy_or(toxic, plain, doc, sentence, feature, 1, penalty=0)
+    best = min(loss(w, b) for w in np.linspace(-10, 10, 201) for b in np.linspace(-10, 5, 151))
+    assert loss(weights[0], bias) <= best + 0.005
