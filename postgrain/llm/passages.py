@@ -1,9 +1,10 @@
 """Passages that repeat across documents.
 
 Paragraphs (lines of `PARAGRAPH` words or more) are compared by MinHash banding:
-those that agree in a band of min-hashes collide, colliding pairs are verified by
-the exact Jaccard similarity of their five-word shingles, and connected components
-of similar paragraphs are clusters.  Equal paragraphs are compared once.
+those that agree in a band of min-hashes collide, all colliding pairs are verified by
+the exact Jaccard similarity of their five-word shingles, crowded bands in blocks, and
+connected components of similar paragraphs are clusters.  Equal paragraphs are compared
+once, and so are bands with the same paragraphs.
 
 A passage may also stand within longer paragraphs, at another place in each.  For
 these, fingerprints of `RUN` words are chosen so that two texts with `2 * RUN`
@@ -27,14 +28,16 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postgrain.llm.components import connected_components
+from postgrain.llm.similar import compare_groups
 from postgrain.llm.stage import read_table, staged
 from postgrain.llm.wordscan import WordTable, mix, text_slices
 
 SHINGLE, SIMILARITY = 5, 0.8
 #: Words of the shortest paragraph compared and of a fingerprint.
 PARAGRAPH, RUN = 20, 25
-#: Bands and the min-hashes of each: 99 of 100 pairs at the threshold collide.
-BANDS, ROWS = 5, 2
+#: Bands and the min-hashes of each: 99 of 100 pairs at the threshold collide, and of those that
+#: have half their shingles in common, as pages of one template, a tenth does in a band.
+BANDS, ROWS = 9, 4
 
 _ODD = mix(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -124,16 +127,17 @@ def scan_passages(docs: DataFrame) -> DataFrame:
 
 def similar_paragraphs(units: DataFrame) -> DataFrame:
     """(node, component): clusters of paragraphs that aren't equal but similar."""
-    members = units.where("bands is not null").select("unit", F.explode("bands").alias("band"))
-    buckets = members.groupBy("band").agg(F.min("unit").alias("other"), F.max("unit").alias("last")).where("other != last")
-    pairs = staged(members.join(buckets, "band").where("unit != other").select("unit", "other").distinct(), "colliding")
-    wanted = pairs.select("unit").unionAll(pairs.select("other")).distinct()
-    sets = units.where("bands is not null").join(wanted, "unit", "left_semi").groupBy("unit").agg(
+    distinct = units.where("bands is not null").groupBy("unit").agg(F.first("bands").alias("bands"))
+    members = distinct.select("unit", F.explode("bands").alias("band"))
+    buckets = members.groupBy("band").agg(F.min("unit").alias("least"), F.max("unit").alias("most"), F.count(F.lit(1)).alias("n"),
+                                          F.sum(F.shiftright(F.xxhash64("unit"), 24)).alias("all")).where("least != most")
+    crowded = buckets.groupBy("least", "most", "n", "all").agg(F.min("band").alias("band")).select("band")
+    colliding = staged(members.join(crowded, "band"), "colliding")
+    sets = units.where("bands is not null").join(colliding.select("unit").distinct(), "unit", "left_semi").groupBy("unit").agg(
         F.array_distinct(F.first("shingles")).alias("set"))
-    both = pairs.join(sets, "unit").join(sets.toDF("other", "other_set"), "other")
-    common = F.size(F.array_intersect("set", "other_set"))
-    return connected_components(both.where(common >= SIMILARITY * (F.size("set") + F.size("other_set") - common)).select(
-        F.col("unit").alias("a"), F.col("other").alias("b")))
+    _, similar = compare_groups(staged(colliding.join(sets, "unit").select(
+        F.col("unit").alias("class"), F.lit(1).cast("long").alias("copies"), F.col("band").alias("component"), "set"), "paragraph-sets"))
+    return connected_components(similar)
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@ import numpy as np
 import pyarrow as pa
 
 from postgrain.llm import passages
+from postgrain.llm.stage import staged
 from postgrain.llm.wordscan import WordTable
 
 
@@ -43,3 +44,25 @@ def test_repeated_and_similar_passages(spark):
         whole = inner if r.doc_id in (3, 17, 30) else lined if r.doc_id == 5 else edited
         assert len(found) >= passages.RUN and " ".join(found) in " ".join(whole)
     assert passages.repeated_passages(df.limit(0)).count() == 0
+
+
+def test_similar_paragraphs_of_one_template_are_clustered(spark):
+    """Against all pairs, on pages that have most of their words from one template."""
+    rng = np.random.default_rng(3)
+    template = _words(rng, 100)
+    texts = []
+    for _ in range(300):
+        page = list(template)
+        for at in rng.choice(100, 5, replace=False):
+            page[at] = _words(rng, 1)[0]
+        edited = list(page)
+        edited[int(rng.integers(0, 100))] = "x"
+        texts += [" ".join(page), " ".join(edited)]
+    sets = [{tuple(t.split()[i : i + passages.SHINGLE]) for i in range(96)} for t in texts]
+    pairs = [(i, j) for i in range(len(sets)) for j in range(i)
+             if len(sets[i] & sets[j]) >= passages.SIMILARITY * len(sets[i] | sets[j])]
+    units = staged(passages.scan_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")), "units")
+    of_unit = {r.node: r.component for r in passages.similar_paragraphs(units).collect()}
+    cluster = {r.doc_id: of_unit.get(r.unit, r.unit) for r in units.where("bands is not null").collect()}
+    assert len(pairs) >= 300
+    assert sum(cluster[i] == cluster[j] for i, j in pairs) >= 0.99 * len(pairs)
