@@ -39,7 +39,8 @@ PARAGRAPH, RUN = 20, 25
 #: have half their shingles in common, as pages of one template, a tenth does in a band.
 BANDS, ROWS = 9, 4
 
-_ODD = mix(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64)) | np.uint64(1)
+_SEEDS = mix(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64))
+_ODD, _SHIFT = (_SEEDS >> np.uint64(32)).astype(np.uint32) | np.uint32(1), _SEEDS.astype(np.uint32)
 
 
 def _run_hashes(words: np.ndarray, size: int) -> np.ndarray:
@@ -112,14 +113,15 @@ def scan_passages(docs: DataFrame) -> DataFrame:
                     bounds = np.append(0, np.cumsum(sizes - SHINGLE + 1))
                     words = np.repeat(starts - bounds[:-1], np.diff(bounds)) + np.arange(bounds[-1])
                     shingles = _run_hashes(table.hash, SHINGLE)[words]
-                    least = np.stack([np.minimum.reduceat(mix(shingles * odd), bounds[:-1]) for odd in _ODD])
-                    bands = np.stack([mix(least[i] + mix(least[i + 1] + np.uint64(i)))
-                                      for i in range(0, len(least), ROWS)], axis=1)
+                    narrow = (shingles >> np.uint64(32)).astype(np.uint32)
+                    bands = np.zeros((len(starts), BANDS), dtype=np.uint64)
+                    for i in range(BANDS * ROWS):
+                        least = np.minimum.reduceat(narrow * _ODD[i] + _SHIFT[i], bounds[:-1])
+                        bands[:, i // ROWS] = mix(bands[:, i // ROWS] + least + np.uint64(i))
                     places = np.arange(len(starts) + 1, dtype=np.int32)
                     yield rows(np.add.reduceat(mix(shingles), bounds[:-1]), starts, starts + sizes - 1,
                                pa.ListArray.from_arrays(places * BANDS, bands.ravel().view(np.int64)),
-                               pa.ListArray.from_arrays(bounds.astype(np.int32), (shingles >> np.uint64(32)).astype(
-                                   np.uint32).view(np.int32)))
+                               pa.ListArray.from_arrays(bounds.astype(np.int32), narrow.view(np.int32)))
 
     return docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null").mapInArrow(
         scanned, "unit long, doc_id long, start int, end int, bands array<long>, shingles array<int>")
@@ -131,13 +133,17 @@ def similar_paragraphs(units: DataFrame) -> DataFrame:
     members = distinct.select("unit", F.explode("bands").alias("band"))
     buckets = members.groupBy("band").agg(F.min("unit").alias("least"), F.max("unit").alias("most"), F.count(F.lit(1)).alias("n"),
                                           F.sum(F.shiftright(F.xxhash64("unit"), 24)).alias("all")).where("least != most")
-    crowded = buckets.groupBy("least", "most", "n", "all").agg(F.min("band").alias("band")).select("band")
-    colliding = staged(members.join(crowded, "band"), "colliding")
-    sets = units.where("bands is not null").join(colliding.select("unit").distinct(), "unit", "left_semi").groupBy("unit").agg(
-        F.array_distinct(F.first("shingles")).alias("set"))
-    _, similar = compare_groups(staged(colliding.join(sets, "unit").select(
-        F.col("unit").alias("class"), F.lit(1).cast("long").alias("copies"), F.col("band").alias("component"), "set"), "paragraph-sets"))
-    return connected_components(similar)
+    buckets = staged(buckets.groupBy("least", "most", "n", "all").agg(F.min("band").alias("band")), "bands")
+    colliding = staged(members.join(buckets.select("n", "band"), "band"), "colliding")
+    sets = staged(units.where("bands is not null").join(colliding.select("unit").distinct(), "unit", "left_semi").groupBy(
+        "unit").agg(F.array_distinct(F.first("shingles")).alias("set")), "paragraph-sets")
+    # Most bands hold a pair, which needs no blocks.
+    pairs = buckets.where("n = 2").select("least", "most").join(sets.toDF("least", "a"), "least").join(sets.toDF("most", "b"), "most")
+    common = F.size(F.array_intersect("a", "b"))
+    alike = pairs.where(common >= SIMILARITY * (F.size("a") + F.size("b") - common)).select("least", "most")
+    _, similar = compare_groups(staged(colliding.where("n > 2").join(sets, "unit").select(
+        F.col("unit").alias("class"), F.lit(1).cast("long").alias("copies"), F.col("band").alias("component"), "set"), "band-sets"))
+    return connected_components(similar.unionAll(alike))
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:
