@@ -23,6 +23,7 @@ from postgrain.operators import reports as R
 from postgrain.operators import search as S
 from postgrain.operators import topics as TP
 from postgrain.plans import report_run, series
+from postgrain.plans.post_store import PostStore
 from postgrain.plans.search_reports import SearchReports
 from postgrain.plans.snapshot_table import SnapshotTable
 from postgrain.schema import RAW_COLUMNS
@@ -197,15 +198,7 @@ def monthly_activity_series(spark, root):
 
 
 def leaderboard_series(spark, root):
-    clean = _clean(spark, root)
-    reports = {
-        "most_mentioned_users": R.most_mentioned_users(clean),
-        "most_mentioned_hashtags": R.most_mentioned_hashtags(clean),
-        "most_active_users": R.most_active_users(clean),
-        "most_retweeted_users": R.most_retweeted_users(clean),
-        "users_by_followers": R.users_by_followers(clean),
-    }
-    return series.leaderboard_series(reports, key_topics(spark, root))
+    return series.leaderboard_series(R.leaderboards(_clean(spark, root)), key_topics(spark, root))
 
 
 # Topics.
@@ -373,6 +366,40 @@ def search_daily_activity(spark, root):
     return S.search_daily_activity(T.searches(spark, root), _timed(spark, root))
 
 
+# Searches over posts stored for them.
+
+def _post_store(spark):
+    return PostStore(spark, run_folder(spark, "post_store"))
+
+
+def search_stored_periods(spark, root):
+    """Stores the archive by UTC day and answers every search's period from its days."""
+    store = _post_store(spark)
+    store.write_posts(_raw(spark, root))
+    return store.in_periods(T.searches(spark, root))
+
+
+def lookup_stored_ids(spark, root):
+    """Stores the archive with Bloom filters of its ids and looks up the logged ids."""
+    store = _post_store(spark)
+    store.write_posts(_raw(spark, root))
+    return store.with_ids(CO.distinct_ids(T.id_log(spark, root))).select("id", "fetched_at", "batch_id")
+
+
+def search_word_index(spark, root):
+    """Stores which posts have each word and answers every query search from that."""
+    store = _post_store(spark)
+    store.write_words(_raw(spark, root))
+    return store.with_words(T.searches(spark, root))
+
+
+def most_retweeted_posts(spark, root, n: int = 100):
+    """Stores the posts by their retweets and reads the ``n`` most retweeted ones."""
+    store = _post_store(spark)
+    store.write_reach(_clean(spark, root))
+    return R.posts_by_retweets(store.most_retweeted(n)).limit(n)
+
+
 # Collection bookkeeping.
 
 def extract_status_ids(spark, root):

@@ -84,6 +84,23 @@ def cohashtag_matrix(clean: DataFrame, n: int = 20, scope: str = "post",
                                    for x, name in names.items()]).orderBy("hashtag")
 
 
+def cohashtag_matrices(clean: DataFrame, corpus: list[str], n: int = 20) -> DataFrame:
+    """(corpus..., hashtag, weights): for each corpus the square table over its n most used tags, a row for
+    each tag with the weights of all of them, zeros included, in the order of their names."""
+    used = clean.select(*corpus, F.explode("hashtags").alias("hashtag")).where(F.col("hashtag").isNotNull())
+    order = Window.partitionBy(*corpus).orderBy(F.desc("count"), "hashtag")
+    labels = (used.groupBy(*corpus, "hashtag").count().withColumn("_n", F.row_number().over(order)).where(F.col("_n") <= n)
+              .groupBy(*corpus).agg(F.array_sort(F.collect_list("hashtag")).alias("labels")))
+    # Only the labels' tags are paired.
+    labelled = clean.select(*corpus, "hashtags").join(labels, corpus).withColumn(
+        "hashtags", F.filter("hashtags", lambda tag: F.array_contains("labels", tag)))
+    found = (cohashtag_pairs(labelled, corpus=corpus).groupBy(*corpus, F.col("hashtag_a").alias("hashtag"))
+             .agg(F.map_from_entries(F.collect_list(F.struct("hashtag_b", "weight"))).alias("found")))
+    weights = F.map_from_arrays("labels", F.transform("labels", lambda tag: F.coalesce(
+        F.element_at("found", tag), F.lit(0).cast("bigint"))))
+    return found.join(labels, corpus).select(*corpus, "hashtag", weights.alias("weights"))
+
+
 COHASHTAG_PAIRS_SQL = POSTS_CTE + """
 , numbered as (select *, row_number() over () as row_key from timed),
 occ as (select row_key, '#' || lower(u.tag.text) as hashtag

@@ -112,11 +112,16 @@ def hashtag_matches(searches: DataFrame, posts_df: DataFrame) -> DataFrame:
     return p.join(s, "k").select("search_id", *_ROW_FIELDS)
 
 
+def query_search_words(searches: DataFrame) -> DataFrame:
+    """(search_id, n_words, token): each word of the query searches, with how many words its search has."""
+    s = _typed(searches, "query").select("search_id", query_words().alias("words"))
+    return s.where(F.size("words") > 0).select("search_id", F.size("words").alias("n_words"),
+                                               F.explode("words").alias("token"))
+
+
 def query_matches(searches: DataFrame, posts_df: DataFrame) -> DataFrame:
     """(search_id, post row) for query searches: every word is a token of the text."""
-    s = _typed(searches, "query").select("search_id", query_words().alias("words"))
-    s = s.where(F.size("words") > 0).select("search_id", F.size("words").alias("n_words"),
-                                             F.explode("words").alias("token"))
+    s = query_search_words(searches)
     p = _with_row_key(posts_df).select("_row", *_ROW_FIELDS,
                                        F.explode(F.array_distinct(text_tokens("full_text"))).alias("token"))
     hits = p.join(s, "token").groupBy("search_id", "_row", "n_words", *_ROW_FIELDS).agg(
@@ -125,30 +130,32 @@ def query_matches(searches: DataFrame, posts_df: DataFrame) -> DataFrame:
 
 
 def period_matches(searches: DataFrame, posts_df: DataFrame) -> DataFrame:
-    """(search_id, post row) for posts whose time falls in the search period."""
+    """(search_id, post row) for posts whose time falls in the search period.
+    Posts may bring their UTC day as ``d``, so that a table stored by day is read in part."""
     days = search_days(searches).select("search_id", F.col("since").alias("d"))
-    p = posts_df.select(*_ROW_FIELDS).withColumn("d", utc_date("ts")).where(F.col("d").isNotNull())
+    p = posts_df if "d" in posts_df.columns else posts_df.withColumn("d", utc_date("ts"))
+    p = p.select(*_ROW_FIELDS, "d").where(F.col("d").isNotNull())
     return p.join(days, "d").select("search_id", *_ROW_FIELDS)
 
 
-def _count_rows(matches: DataFrame) -> DataFrame:
+def count_rows(matches: DataFrame) -> DataFrame:
     return matches.groupBy("search_id", "id").agg(F.count(F.lit(1)).alias("rows"))
 
 
 def search_account(searches: DataFrame, posts_df: DataFrame) -> DataFrame:
-    return _count_rows(account_matches(searches, posts_df.withColumn("ts", F.lit(None).cast("timestamp"))))
+    return count_rows(account_matches(searches, posts_df.withColumn("ts", F.lit(None).cast("timestamp"))))
 
 
 def search_hashtag(searches: DataFrame, posts_df: DataFrame) -> DataFrame:
-    return _count_rows(hashtag_matches(searches, posts_df.withColumn("ts", F.lit(None).cast("timestamp"))))
+    return count_rows(hashtag_matches(searches, posts_df.withColumn("ts", F.lit(None).cast("timestamp"))))
 
 
 def search_query(searches: DataFrame, posts_df: DataFrame) -> DataFrame:
-    return _count_rows(query_matches(searches, posts_df.withColumn("ts", F.lit(None).cast("timestamp"))))
+    return count_rows(query_matches(searches, posts_df.withColumn("ts", F.lit(None).cast("timestamp"))))
 
 
 def search_period(searches: DataFrame, timed: DataFrame) -> DataFrame:
-    return _count_rows(period_matches(searches, timed))
+    return count_rows(period_matches(searches, timed))
 
 
 def matching_rows(searches: DataFrame, timed: DataFrame) -> DataFrame:

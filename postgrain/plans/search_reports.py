@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from postgrain.operators import clean as C
 from postgrain.operators import cohashtags as H
+from postgrain.operators import reports as R
 from postgrain.operators.collection import logged_ids
 from postgrain.operators.search import normalized_keyword
 from postgrain.sources.sinks import unique_name, write_table
@@ -28,25 +29,6 @@ def collected_posts(searches: DataFrame, log: DataFrame, raw: DataFrame) -> Data
     return C.posts(raw).join(wanted, "id")
 
 
-def leaderboards(clean: DataFrame) -> DataFrame:
-    """(keyword, report, category, value): posts per day, mentions, tags, authors, followers and quoted authors."""
-
-    def entry(report: str, category, value=None):
-        one = F.lit(1).cast("bigint") if value is None else F.coalesce(value, F.lit(0).cast("bigint"))
-        return F.struct(F.lit(report).alias("report"), category.cast("string").alias("category"), one.alias("n"))
-
-    author = F.col("user_screen_name")
-    rows = F.concat(
-        F.array(entry("grouped_date", F.col("date")), entry("most_active_users", author),
-                entry("users_by_followers", author, F.col("user_followers_count")),
-                entry("most_retweeted_users", F.when(F.col("retweeted_dummy"), F.col("retweeted_user_screen_name")))),
-        F.coalesce(F.transform("user_mentions", lambda m: entry("most_mentioned_users", F.substring(m, 2, 1 << 30))), F.array()),
-        F.coalesce(F.transform("hashtags", lambda h: entry("most_mentioned_hashtags", h)), F.array()))
-    counted = clean.select("keyword", F.explode(rows).alias("r")).select("keyword", "r.*").where("category is not null")
-    value = F.when(F.col("report") == "users_by_followers", F.max("n")).otherwise(F.sum("n"))
-    return counted.groupBy("keyword", "report", "category").agg(value.alias("value"))
-
-
 class SearchReports:
     """The reports under a folder: ``run`` adds those of some searches, ``read`` gives the latest of each keyword."""
 
@@ -62,12 +44,13 @@ class SearchReports:
             return self.spark.read.schema(df.schema).parquet(path)
 
         clean = write("clean_data", C.clean_posts(collected_posts(searches, log, raw)))
-        write("leaderboards", leaderboards(clean))
+        write("leaderboards", R.leaderboards(clean, ["keyword"]))
         write("key_topics", key_topics(self.spark, clean, ["keyword"]))
         write("co_hashtags_pairs", H.cohashtag_pairs(clean, corpus=["keyword"]))
+        write("co_hashtags_matrix", H.cohashtag_matrices(clean, ["keyword"]))
         write("tweets_sorted_by_retweets", clean.select(
             "keyword", "user_screen_name", "date", "full_text", "retweet_count", "favorite_count")
-            .repartition("keyword").sortWithinPartitions("keyword", F.desc_nulls_last("retweet_count")))
+            .orderBy("keyword", F.desc_nulls_last("retweet_count")))
         done = searches.select(normalized_keyword().alias("keyword"), F.lit(run).alias("run")).distinct()
         done.write.mode("append").parquet(f"{self.path}/_runs")
 

@@ -37,3 +37,9 @@ def test_unpartitioned_windows_follow_a_limit(spark, data_dir, name):
 def test_top_k_per_month_limits_before_the_shuffle(spark, data_dir):
     plan = _plan(jobs.top_hashtags_per_month(spark, f"{data_dir}/sf0.001"))
     assert "WindowGroupLimit" in plan
+
+
+def test_leaderboards_read_the_posts_once(spark, data_dir):
+    plan = _plan(jobs.leaderboard_series(spark, f"{data_dir}/sf0.001"))
+    # The other table holds the topics, computed before.
+    assert plan.count("posts_raw.parquet") == 1

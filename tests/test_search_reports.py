@@ -1,6 +1,7 @@
 from pyspark.sql import functions as F
 
 from postgrain import jobs
+from postgrain.operators import cohashtags as H
 from postgrain.operators import reports as R
 from postgrain.plans.search_reports import SearchReports, collected_posts
 from postgrain.operators.clean import clean_posts
@@ -36,3 +37,11 @@ def test_a_rerun_replaces_only_its_own_keywords(spark, data_dir, scratch):
     reports.run(one, log, raw.limit(0), jobs.topics_of_clean_text)
     assert {tuple(r) for r in reports.read("leaderboards").collect()} == {r for r in before if first not in r}
     assert reports.read("key_topics").count() > 0
+
+
+def test_matrices_equal_those_of_each_keyword(spark, data_dir):
+    root = f"{data_dir}/sf0.01"
+    clean = clean_posts(spark.read.parquet(f"{root}/posts_raw.parquet")).withColumn("half", F.col("retweet_count") % 2).cache()
+    rows = H.cohashtag_matrices(clean, ["half"], n=6).where("half = 1").orderBy("hashtag").collect()
+    want = H.cohashtag_matrix(clean.where("half = 1"), n=6)
+    assert [{"hashtag": r.hashtag, **r.weights} for r in rows] == [r.asDict() for r in want.collect()]
