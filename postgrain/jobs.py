@@ -9,6 +9,10 @@ root and return the table read back, so the work is done once.
 
 from __future__ import annotations
 
+import functools
+import os
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,10 +23,12 @@ from postgrain.operators import clean as C
 from postgrain.operators import cohashtags as H
 from postgrain.operators import collection as CO
 from postgrain.operators import graphs as G
+from postgrain.operators import pseudonyms, spread
 from postgrain.operators import reports as R
 from postgrain.operators import search as S
 from postgrain.operators import topics as TP
-from postgrain.plans import report_run, series
+from postgrain.plans import influence, report_run, series
+from postgrain.plans.daily_report import DailyReport
 from postgrain.plans.post_store import PostStore
 from postgrain.plans.search_reports import SearchReports
 from postgrain.plans.snapshot_table import SnapshotTable
@@ -320,6 +326,18 @@ def quote_edges(spark, root):
     return G.quote_edges(_timed(spark, root))
 
 
+def related_accounts(spark, root):
+    return G.related_accounts(_timed(spark, root))
+
+
+def account_influence(spark, root):
+    return influence.account_influence(spark, _timed(spark, root))
+
+
+def predict_retweets(spark, root):
+    return spread.predict_retweets(_timed(spark, root))
+
+
 def approx_daily_authors(spark, root):
     return AP.approx_daily_authors(_timed(spark, root))
 
@@ -501,6 +519,30 @@ def union_batches(spark, root):
     return read_raw_table(spark, T.table_path(root, "posts_raw"), batch)
 
 
+def refresh_daily_report(spark, root):
+    """Stores the daily report of the archive, takes in the received statuses, and returns the
+    report with the dates that these changed."""
+    report = DailyReport(spark, run_folder(spark, "daily_report"))
+    report.update(_raw(spark, root))
+    changed = report.update(status_json.as_raw_rows(status_json.status_rows(T.post_json(spark, root)))).select(
+        "date", F.lit(True).alias("changed"))
+    return report.read().join(changed, "date", "left").select(
+        "date", "retweet_count", "favorite_count", "tweets_published", F.coalesce("changed", F.lit(False)).alias("changed"))
+
+
+def pseudonymize_archive(spark, root, key: str | None = None):
+    """Writes a copy of the archive with pseudonyms for all accounts and returns it.  The secret key is
+    ``key`` or the environment variable PSEUDONYM_KEY; without either, one is drawn for this process."""
+    path = run_folder(spark, "pseudonymized")
+    write_table(pseudonyms.pseudonymize_archive(_raw(spark, root), key or os.environ.get("PSEUDONYM_KEY") or _process_key()), path)
+    return spark.read.parquet(path)
+
+
+@functools.cache
+def _process_key() -> str:
+    return secrets.token_hex(32)
+
+
 def run_reports(spark, root):
     """Writes the clean table and the reports of the whole archive; returns (table, rows)."""
     return report_run.run_reports(spark, _raw(spark, root), run_folder(spark, "reports"), "archive", topics_of_clean_text)
