@@ -5,7 +5,8 @@ its own.  `TextEncoder` cuts the texts of a batch where no token can cross:
 before single spaces and line ends between two visible characters, and before
 ASCII punctuation after a letter.  The library encodes every distinct piece
 once; pieces that are plain words go straight to its byte-pair model.  The ids
-equal those of encoding each whole text.
+equal those of encoding each whole text.  Texts that hold the name of a special
+token, which the library takes for the token, are encoded whole.
 
 `TextEncoder` is for tokenizers that drop white space and case and mark word ends;
 `byte_level_encoder` is for byte-level ones.
@@ -14,6 +15,7 @@ equal those of encoding each whole text.
 from __future__ import annotations
 
 import base64
+import json
 import re
 import string
 from functools import lru_cache
@@ -70,7 +72,7 @@ class TextEncoder:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+        self._special = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         self._end = [] if end_id is None else [end_id]
         letters = {c: self._model_form(c) for c in _LATIN_LETTERS}
         if any(letters[c] != c.lower() for c in string.ascii_letters):
@@ -128,11 +130,25 @@ class TextEncoder:
         """(offsets, ids) of the texts in order; null counts as empty."""
         offsets, ids = [np.zeros(1, dtype=np.int64)], []
         for _, part in text_slices(texts, BATCH_BYTES):
-            part_offsets, part_ids = self._encode_part(part)
+            part_offsets, part_ids = self._encode_whole(part)
             offsets.append(part_offsets[1:] + offsets[-1][-1])
             ids.append(part_ids)
         return np.concatenate(offsets), np.concatenate(ids) if ids else np.zeros(0, dtype=np.uint32)
 
+    def _encode_whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """As `_encode_part`, with special tokens where texts name them."""
+        named = np.zeros(len(texts), dtype=bool)
+        for name in self._special:
+            named |= pc.fill_null(pc.match_substring(texts, name), False).to_numpy(zero_copy_only=False)
+        if not named.any():
+            return self._encode_part(texts)
+        offsets, ids = self._encode_part(pc.if_else(pa.array(named), pa.scalar("", texts.type), texts))
+        rows = np.split(ids, offsets[1:-1])
+        for i in np.flatnonzero(named):
+            found = self._tokenizer.encode(texts[int(i)].as_py(), add_special_tokens=False).ids
+            rows[i] = np.array(found + self._end, dtype=np.uint32)
+        return np.concatenate([[0], np.cumsum([len(row) for row in rows])]), np.concatenate(rows)
+
     def _encode_part(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         texts = pc.fill_null(texts.cast(pa.large_string()), "")
         _, bounds, data = texts.buffers()
@@ -174,10 +190,14 @@ def text_encoder(path: str, end_id: int) -> TextEncoder:
 
 @lru_cache(maxsize=1)
 def byte_level_encoder(path: str):
-    """A function from a text to its ids (numpy), for the byte-level vocabulary in a `.tiktoken` rank file."""
+    """A function from a text to its ids (numpy), for the byte-level vocabulary in a `.tiktoken` rank file.
+    The tokenizer file of the same name beside it lists the special tokens."""
     import tiktoken
 
+    with open(path.removesuffix(".tiktoken") + ".json", encoding="utf-8") as file:
+        special = {token["content"]: token["id"] for token in json.load(file)["added_tokens"]}
+
     with open(path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    encoding = tiktoken.Encoding("ranks", pat_str=BYTE_LEVEL_PATTERN, mergeable_ranks=ranks, special_tokens={})
-    return lambda text: encoding.encode_to_numpy(text, disallowed_special=())
+    encoding = tiktoken.Encoding("ranks", pat_str=BYTE_LEVEL_PATTERN, mergeable_ranks=ranks, special_tokens=special)
+    return lambda text: encoding.encode_to_numpy(text, allowed_special="all")

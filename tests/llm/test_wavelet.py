@@ -11,7 +11,7 @@ from postgrain.llm.tokens import TextEncoder, byte_level_encoder
 
 #: Made up for the test: white space, marks and letters that tokenizers treat apart.
 ODD_TEXTS = ["a  b  c", "  lead  two \n\n x", " ", "", None, "　 x 　y", "é ́x", "it's 'll we'll. Ends, so.",
-             "<|endoftext|> a", "\x85 a \x85b", "x   y ×. ÷, é. É,", "İSTANBUL ΟΔΟΣ ς", "Äb ÿ\nß word word. word"]
+             "<|endoftext|> a", "One<|startoftext|> two <|endoftext|><|endoftext|>", "<|EndOfText|> <|endoftext", "\x85 a \x85b", "x   y ×. ÷, é. É,", "İSTANBUL ΟΔΟΣ ς", "Äb ÿ\nß word word. word"]
 
 
 @pytest.fixture(scope="module")
@@ -21,7 +21,6 @@ def word_file():
 
 def _library_ids(path, texts):
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
     return [e.ids for e in tokenizer.encode_batch([t or "" for t in texts], add_special_tokens=False)]
 
 
