@@ -414,7 +414,7 @@ def search_word_index(spark, root):
 def most_retweeted_posts(spark, root, n: int = 100):
     """Stores the posts by their retweets and reads the ``n`` most retweeted ones."""
     store = _post_store(spark)
-    store.write_reach(_clean(spark, root))
+    store.write_reach(_clean(spark, root).drop("text_clean"))
     return R.posts_by_retweets(store.most_retweeted(n)).limit(n)
 
 

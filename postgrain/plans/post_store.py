@@ -48,7 +48,7 @@ class PostStore:
         """Store the valid posts of `raw`, all columns, with their time (ts) and its UTC day."""
         rows = with_post_time(posts(raw)).drop("ts_local").withColumn("day", utc_date("ts"))
         (rows.repartitionByRange("day", "id").sortWithinPartitions("day", "id").write.partitionBy("day")
-         .option("parquet.bloom.filter.enabled#id", "true").option("parquet.block.size", row_group_bytes)
+         .option("parquet.bloom.filter.enabled#id", "true").option("parquet.bloom.filter.adaptive.enabled", "true").option("parquet.block.size", row_group_bytes)
          .parquet(f"{self.path}/posts"))
 
     def in_periods(self, searches: DataFrame) -> DataFrame:
