@@ -38,8 +38,8 @@ COVERED_PERCENT = 80
 LONGEST = 4
 #: Phrases listed for each language.
 TOP = 2000
-#: Rows that a task holds before it passes them on.
-HELD_ROWS = 1 << 20
+#: Bytes of counts that a task holds before it passes them on.
+HELD_BYTES = 16 << 20
 #: The filter of frequent pairs has 2 ** 15 to 2 ** 27 bits (16 MB), sixteen for each while they last.
 #: With more pairs it lets more phrases through, which costs time but changes no count.
 FILTER_BITS = (15, 27)
@@ -137,17 +137,21 @@ def combined(rows: pa.Table) -> pa.Table:
     return rows.take(first).set_column(1, "count", pa.array(counts))
 
 
-def pooled(tables: Iterator[pa.Table], limit: int = HELD_ROWS) -> Iterator[pa.RecordBatch]:
-    """The rows of all tables, those of equal hash combined as far as `limit` rows allow."""
+def pooled(tables: Iterator[pa.Table], limit: int = HELD_BYTES) -> Iterator[pa.RecordBatch]:
+    """The rows of all tables, those of equal hash combined as far as `limit` bytes allow."""
     held: list[pa.Table] = []
+    size = 0
     for table in tables:
         held.append(table)
-        if sum(map(len, held)) > 2 * limit:
+        size += table.nbytes
+        if size > 2 * limit:
             held = [combined(pa.concat_tables(held))]
-            if len(held[0]) > limit:
-                yield from held.pop().to_batches(max_chunksize=1 << 16)
+            size = held[0].nbytes
+            if size > limit:
+                yield from held.pop().to_batches(max_chunksize=1 << 14)
+                size = 0
     if held:
-        yield from combined(pa.concat_tables(held)).to_batches(max_chunksize=1 << 16)
+        yield from combined(pa.concat_tables(held)).to_batches(max_chunksize=1 << 14)
 
 
 def frequent_hashes(docs: DataFrame, min_count: int) -> DataFrame:

@@ -40,6 +40,6 @@ def test_rows_passed_on_early_keep_their_counts():
     keys = np.random.default_rng(0).integers(0, 500, (40, 100))
     tables = (pa.table({"hash": row, "count": np.ones(100, np.int64)}) for row in keys)
     found = Counter()
-    for batch in phrases.pooled(tables, limit=200):
+    for batch in phrases.pooled(tables, limit=3200):
         found.update(dict(zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True)))
     assert found == Counter(keys.ravel().tolist())
