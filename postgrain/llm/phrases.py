@@ -38,8 +38,8 @@ COVERED_PERCENT = 80
 LONGEST = 4
 #: Phrases listed for each language.
 TOP = 2000
-#: Bytes of counts that a task holds before it passes them on.
-HELD_BYTES = 16 << 20
+#: Bytes of text handled at once, and of counts that a task holds before it passes them on.
+SLICE_BYTES, HELD_BYTES = 1 << 18, 6 << 20
 #: The filter of frequent pairs has 2 ** 15 to 2 ** 27 bits (16 MB), sixteen for each while they last.
 #: With more pairs it lets more phrases through, which costs time but changes no count.
 FILTER_BITS = (15, 27)
@@ -126,7 +126,7 @@ class Words:
 
 def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[Words]:
     for batch in batches:
-        for first, texts in text_slices(batch.column("text")):
+        for first, texts in text_slices(batch.column("text"), SLICE_BYTES):
             yield Words(texts, batch.column("lang").slice(first, len(texts)))
 
 
