@@ -16,7 +16,11 @@ scores are exact and ties go to the smaller id.
 Vectors that are null, empty or of another length than most, or that hold null
 or non-finite components, take no part; nor do rows without an id.  A query
 isn't its own candidate, and rows that repeat an id are each a candidate of
-other ids.  An empty table gives an empty result.
+other ids.  An empty table gives an empty result.  Scores are exact as long as
+they fit 64 bits.
+
+Each block of candidates is sent to every block of queries, so what is shuffled
+grows with the product of both, by one copy of the table for `QUERY_BLOCK` queries.
 """
 
 from __future__ import annotations
@@ -33,8 +37,8 @@ QUERY_BLOCK, CANDIDATE_BLOCK = 4096, 16384
 PIVOTS = 16
 #: Queries that search together, and candidates that they evaluate at once.
 GROUP, STEP = 128, 2048
-#: More than a block's rows, and the key of no candidate.
-_PLACES, _NONE = 1 << 20, np.iinfo(np.int64).min
+#: The score of no candidate.
+_NONE = np.iinfo(np.int64).min
 
 
 def whole_vectors(vectors: DataFrame, scale: int = 64) -> DataFrame:
@@ -45,47 +49,69 @@ def whole_vectors(vectors: DataFrame, scale: int = 64) -> DataFrame:
         "embedding", lambda x: F.floor(x.cast("double") * scale).cast("double")).alias("v"))
 
 
-def pivot_bounds(queries: np.ndarray, rows: np.ndarray, pivots: np.ndarray) -> np.ndarray:
-    """Upper bounds on the inner products of every query with every row."""
+def pivot_distances(rows: np.ndarray, pivots: np.ndarray) -> np.ndarray:
+    squares = (rows**2).sum(1)[:, None] + (pivots**2).sum(1) - 2 * rows @ pivots.T
+    return np.sqrt(np.maximum(squares, 0))
 
-    def distances(x: np.ndarray) -> np.ndarray:
-        squares = (x**2).sum(1)[:, None] + (pivots**2).sum(1) - 2 * x @ pivots.T
-        return np.sqrt(np.maximum(squares, 0)).astype(np.float32)
 
-    of_queries, of_rows = distances(queries), distances(rows)
-    lower = np.zeros((len(queries), len(rows)), dtype=np.float32)
-    for p in range(len(pivots)):
-        np.maximum(lower, np.abs(of_queries[:, p, None] - of_rows[None, :, p]), out=lower)
-    lower *= np.float32(1 - 1e-5)  # rounding must not push a bound below a score
-    lower -= np.float32(1e-2)
+def score_bounds(norms: np.ndarray, distances: np.ndarray, row_norms: np.ndarray, row_distances: np.ndarray) -> np.ndarray:
+    """Upper bounds on the inner products of every query with every row, from norms and pivot distances."""
+    near, far = distances.astype(np.float32), row_distances.astype(np.float32)
+    lower = np.zeros((len(near), len(far)), dtype=np.float32)
+    for p in range(near.shape[1]):
+        np.maximum(lower, np.abs(near[:, p, None] - far[None, :, p]), out=lower)
+    # Rounding must not push a bound below a score; it grows with the distances.
+    lower *= np.float32(1 - 1e-5)
+    lower -= 1e-2 + np.float32(1e-6) * (near.max(axis=1)[:, None] + far.max(axis=1) + norms[:, None] + row_norms).astype(np.float32)
     np.maximum(lower, 0, out=lower)
-    lower *= lower
-    return ((queries**2).sum(1)[:, None] + (rows**2).sum(1)[None, :] - lower) / 2 + 1
-
-
-def search_block(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, rows: np.ndarray, k: int,
-                 pivots: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(query id, candidate id, score) of each query's k best rows."""
-    order = np.argsort(ids, kind="stable")
-    ids, rows = ids[order], rows[order]
+    squares = norms[:, None] ** 2 + row_norms**2
+    return (squares * (1 + 1e-12) - lower.astype(np.float64) ** 2) / 2 + 1
+
+
+def inner_products(queries: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Exact products of whole numbers: doubles hold them up to 2^53, 64-bit integers beyond."""
+    if np.abs(queries).max() * np.abs(rows).max() * queries.shape[1] < 2.0**53:
+        return (queries @ rows.T).astype(np.int64)
+    return queries.astype(np.int64) @ rows.astype(np.int64).T
+
+
+def keep_best(scores: np.ndarray, places: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """The k highest scores of each line with their places; of equal scores, those with the smallest places."""
+    least = np.partition(scores, -k, axis=1)[:, -k, None]
+    kept = scores > least
+    level = scores == least
+    wanted = k - kept.sum(axis=1)
+    for line in np.flatnonzero(level.sum(axis=1) > wanted):
+        tied = np.flatnonzero(level[line])
+        level[line] = False
+        level[line, tied[np.argsort(places[line, tied], kind="stable")[: wanted[line]]]] = True
+    kept |= level
+    return scores[kept].reshape(-1, k), places[kept].reshape(-1, k)
+
+
+def search_block(asked: pd.DataFrame, candidates: pd.DataFrame, k: int) -> pd.DataFrame:
+    """(query_id, vec_id, score) of each query's k best candidates; both have (vec_id, v, distances)."""
+    candidates = candidates.sort_values("vec_id", kind="stable")
+    ids, rows, far = candidates["vec_id"].to_numpy(), np.stack(candidates["v"]), np.stack(candidates["distances"])
+    norms = np.sqrt((rows**2).sum(axis=1))
     found = []
-    for first in range(0, len(queries), GROUP):
-        own, part = query_ids[first : first + GROUP], queries[first : first + GROUP]
-        bounds = pivot_bounds(part, rows, pivots)
+    for first in range(0, len(asked), GROUP):
+        part = asked.iloc[first : first + GROUP]
+        own, queries = part["vec_id"].to_numpy(), np.stack(part["v"])
+        bounds = score_bounds(np.sqrt((queries**2).sum(axis=1)), np.stack(part["distances"]), norms, far)
         left = np.argsort(-bounds.max(axis=0), kind="stable")
-        # One number for a score and a place: of equal scores, the smaller id has the larger one.
         best = np.full((len(part), k), _NONE)
+        places = np.zeros((len(part), k), dtype=np.int64)
         while len(left):
             now, left = left[:STEP], left[STEP:]
-            keys = (part @ rows[now].T).astype(np.int64) * _PLACES + (_PLACES - 1 - now)
-            keys[own[:, None] == ids[now]] = _NONE
-            best = np.partition(np.concatenate([best, keys], axis=1), -k, axis=1)[:, -k:]
-            worst = best.min(axis=1) // _PLACES
-            left = left[(bounds[:, left] >= worst[:, None]).any(axis=0)]
+            scores = inner_products(queries, rows[now])
+            scores[own[:, None] == ids[now]] = _NONE
+            best, places = keep_best(np.concatenate([best, scores], axis=1),
+                                     np.concatenate([places, np.broadcast_to(now, scores.shape)], axis=1), k)
+            left = left[(bounds[:, left] >= best.min(axis=1)[:, None]).any(axis=0)]
         query, _ = kept = np.nonzero(best != _NONE)
-        place = _PLACES - 1 - best[kept] % _PLACES
-        found.append((own[query], ids[place], best[kept] // _PLACES))
-    return tuple(np.concatenate(column) for column in zip(*found, strict=True))
+        found.append(pd.DataFrame({"query_id": own[query], "vec_id": ids[places[kept]], "score": best[kept]}))
+    return pd.concat(found)
 
 
 def top_inner_products(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame:
@@ -97,20 +123,24 @@ def top_inner_products(vectors: DataFrame, is_query: Column, k: int = 20) -> Dat
     # As many pivots as named, whatever the number of rows: the first by a hash of their ids.
     pivots = np.array([r.v for r in vectors.orderBy(F.xxhash64("vec_id"), "v").limit(PIVOTS).collect()])
 
+    @F.pandas_udf("array<double>")
+    def distances(v: pd.Series) -> pd.Series:
+        return pd.Series(list(pivot_distances(np.stack(v), pivots))) if len(v) else v
+
+    vectors = vectors.select("vec_id", "v", distances("v").alias("distances"))
     numbered = vectors.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int"))
     candidates = numbered.select(F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1))).alias("q"), "block",
-                                 F.lit(False).alias("is_query"), "vec_id", "v")
+                                 F.lit(False).alias("is_query"), "vec_id", "v", "distances")
     queries = vectors.where(is_query).select(
         F.pmod(F.xxhash64("vec_id", F.lit(1)), F.lit(query_blocks)).cast("int").alias("q"),
-        F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"), F.lit(True).alias("is_query"), "vec_id", "v")
+        F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"), F.lit(True).alias("is_query"), "vec_id", "v",
+        "distances")
 
     def search(pair: pd.DataFrame) -> pd.DataFrame:
         asked, rows = pair[pair["is_query"]], pair[~pair["is_query"]]
         if asked.empty or rows.empty:
             return pd.DataFrame({"query_id": [], "vec_id": [], "score": []}).astype("int64")
-        found = search_block(asked["vec_id"].to_numpy(), np.stack(asked["v"]), rows["vec_id"].to_numpy(),
-                             np.stack(rows["v"]), k, pivots)
-        return pd.DataFrame(dict(zip(("query_id", "vec_id", "score"), found, strict=True)))
+        return search_block(asked, rows, k)
 
     found = (candidates.unionAll(queries).groupBy("q", "block")
              .applyInPandas(search, "query_id long, vec_id long, score long"))

@@ -1,4 +1,5 @@
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from postgrain.llm import topk
@@ -14,11 +15,13 @@ def _brute_force(vectors, k):
     return sorted(out)
 
 
-def test_equals_brute_force(spark, monkeypatch):
+@pytest.mark.parametrize("size", [1, 3e4, 1e6])
+def test_equals_brute_force(spark, monkeypatch, size):
     rng = np.random.default_rng(2)
     v = rng.normal(size=(700, 8)).astype(np.float32)
     v[300:420] = v[17]  # ties
     v[5] *= 30
+    v *= np.float32(size)  # scores beyond 2^43 and beyond 2^53
     vectors = [(i, x.tolist()) for i, x in enumerate(v)]
     # Made up for the test: vectors that take no part.
     odd = [(1000, None), (1020, []), (1040, [None] * 8), (1060, [float("nan")] * 8), (1080, [float("inf")] * 8),
