@@ -46,11 +46,11 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def write_blobs(df: DataFrame, path: str, end: str, compression: str = "none") -> None:
-    """Write the rows of one binary column as files, a file for each partition
-    that has rows; `end` follows every row."""
+def write_blobs(df: DataFrame, path: str, end: str, rows: int, compression: str = "none") -> None:
+    """Write the rows of one binary column as files of at most `rows` of them, so that a file
+    can be read as one row whatever the size of a partition; `end` follows every row."""
     (column,) = df.columns
-    df.select(F.col(column).cast("string")).write.option("lineSep", end).text(path, compression=compression)
+    df.select(F.col(column).cast("string")).write.option("lineSep", end).option("maxRecordsPerFile", rows).text(path, compression=compression)
 
 
 def read_blobs(spark: SparkSession, path: str) -> DataFrame:

@@ -32,6 +32,8 @@ from postgrain.session import run_folder
 
 #: Bytes of a record block in one segment, and of a chunk of an HTTP message.
 SEGMENT_BYTES, CHUNK_BYTES = 32 << 10, 8 << 10
+#: Records in a file, which then has 256 MB at most before compression.
+FILE_RECORDS = 8192
 
 _HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nTransfer-Encoding: chunked\r\n\r\n"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -130,7 +132,7 @@ def write_archive(pages: DataFrame, path: str, date: str = "2024-01-01T00:00:00Z
                         "WARC-Profile": _REVISIT_PROFILE}, b""))
             yield pa.RecordBatch.from_arrays([pa.array(out, pa.binary())], ["record"])
 
-    write_blobs(rows.mapInArrow(archive, "record binary"), path, "\r\n\r\n", compression="gzip")
+    write_blobs(rows.mapInArrow(archive, "record binary"), path, "\r\n\r\n", FILE_RECORDS, compression="gzip")
 
 
 def read_archive(spark: SparkSession, path: str, keep_payload: bool = False) -> DataFrame:

@@ -32,6 +32,8 @@ from postgrain.session import run_folder
 MAGIC = b"WMX1"
 #: Tokens after which a task begins another matrix.
 SHARD_TOKENS = 1 << 21
+#: Matrices in a file.
+FILE_SHARDS = 32
 #: Bits of a plane between two entries of its directory.
 BLOCK = 512
 _HEAD = struct.Struct("<4sqqqi")  # magic, shard number, documents, tokens, bit planes
@@ -190,7 +192,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, b
     rows = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null")
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ordered = rows.repartitionByRange(parts, "doc_id").sortWithinPartitions("doc_id")
-    write_blobs(ordered.mapInArrow(shards, "shard binary"), path, "\n")
+    write_blobs(ordered.mapInArrow(shards, "shard binary"), path, "\n", FILE_SHARDS)
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
