@@ -135,7 +135,8 @@ class Lines:
                 inside[inside] = text[begin[inside] + step] == text[begin[inside]]
                 begin, run, more = begin[inside], run[inside] | has[begin[inside] + step], more[inside] + others[begin[inside] + step]
                 norm = run @ known.square + more * known.square[-1]
-                cosine = (run @ known.product) / np.sqrt(np.maximum(norm, 1e-9))[:, None]
+                # Rounded, so that licences that are equally close are told apart by name alone.
+                cosine = np.round((run @ known.product) / np.sqrt(np.maximum(norm, 1e-9))[:, None], 9)
                 template = cosine.argmax(axis=1)
                 cosine = cosine[np.arange(len(begin)), template]
                 like = cosine >= MIN_COSINE

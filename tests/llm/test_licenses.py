@@ -1,3 +1,9 @@
+import math
+import random
+import re
+
+import pytest
+
 from postgrain.llm import licenses
 
 PROSE = "the work of a version is under this general rule\nfree and public use of the source\n"
@@ -59,3 +65,42 @@ int main() {{}}"""
     df = spark.createDataFrame([(p, t) for p, t, _ in files], "path string, text string")
     got = {r.path: r.license for r in licenses.licensed_files(df).collect()}
     assert got == {p: license for p, _, license in files}
+
+
+def _closest(texts, templates):
+    """(licence, cosine) of each text, by comparing every run of lines with every template."""
+    documents = [[words for line in t.split("\n") if (words := re.findall("[a-z]+", line))] for t in texts]
+    lines = [set(words) for lines in documents for words in lines]
+    named = [(name, set(text.split())) for name, group in sorted(templates.items()) for text in sorted(group)]
+    known = set().union(*(words for _, words in named))
+    square = {w: math.log((1 + len(lines)) / (1 + sum(w in line for line in lines))) ** 2 for w in known}
+    for document in documents:
+        best = (0, None)
+        for first in range(len(document)):
+            for last in range(first + 1, min(first + licenses.WRAPPED, len(document)) + 1):
+                run = [w for words in document[first:last] for w in words]
+                own = set(run) & known
+                norm = sum(square[w] for w in own) + sum(w not in known for w in run) * math.log(1 + len(lines)) ** 2
+                for name, words in named:
+                    product = sum(square[w] for w in own & words)
+                    cosine = round(product / math.sqrt(norm * sum(square[w] for w in words)), 9) if product else 0
+                    if cosine > best[0] or cosine == best[0] > 0 and name < best[1]:
+                        best = (cosine, name)
+        yield best[::-1] if best[0] >= licenses.MIN_COSINE else (None, None)
+
+
+def test_own_licenses_equal_brute_force(spark):
+    rng = random.Random(3)
+    templates = {"A": ["use copy sell freely"], "B": ["share alike with notice kept", "share alike"], "C": ["no use without notice"]}
+    words = sorted({w for group in templates.values() for text in group for w in text.split()})
+    texts = []
+    for _ in range(300):
+        text = [rng.choice(words + ["other", "more"]) for _ in range(rng.randint(0, 12))]
+        text += rng.choice(rng.choice(list(templates.values()))).split() * rng.randint(0, 1)
+        texts.append("".join(w + rng.choice("  \n") for w in text))
+    df = spark.createDataFrame(list(enumerate(texts)), "n int, text string")
+    got = [(r.own_license, r.cosine) for r in licenses.own_licenses(df, templates).orderBy("n").collect()]
+    want = list(_closest(texts, templates))
+    assert len({name for name, _ in want}) == 4
+    assert [cosine for _, cosine in got] == pytest.approx([cosine for _, cosine in want])
+    assert [name for name, _ in got] == [name for name, _ in want]

@@ -2,6 +2,8 @@ import hashlib
 import random
 import re
 
+import pytest
+
 from postgrain.llm import personal
 
 # The plain forms that the scan must agree with.
@@ -73,3 +75,27 @@ def test_found_identifiers_teach_patterns_and_names_introduce_values(spark):
     docs = spark.createDataFrame(list(enumerate([*texts, *wanted])), "doc_id int, text string")
     got = {r.doc_id: r.spans for r in personal.find_personal_data(docs).collect()}
     assert {text: got[len(texts) + i] for i, text in enumerate(wanted)} == wanted
+
+
+def test_scores_of_strings_equal_brute_force(spark):
+    rng = random.Random(9)
+    found = [(f"s{rng.randrange(60)}", rng.sample([f"p{i}" for i in range(12)], rng.randint(0, 2)), rng.random() < 0.2)
+             for _ in range(250)]
+    seeds = {string for string, _, seed in found if seed}
+    members = {}
+    for string, patterns, _ in found:
+        for pattern in patterns:
+            members.setdefault(pattern, set()).add(string)
+    score = {string: float(string in seeds) for strings in members.values() for string in strings}
+    for _ in range(personal.ROUNDS):
+        wrong = dict.fromkeys(score, 1.0)
+        for strings in members.values():
+            if sum(score[s] >= personal.SURE for s in strings) >= personal.MIN_SEEDS:
+                for s in strings:
+                    wrong[s] *= 1 - sum(score[t] for t in strings) / (len(strings) + 1)
+        score = {s: 1.0 if s in seeds else 1 - w for s, w in wrong.items()}
+    want = {s: x for s, x in score.items() if s not in seeds}
+    df = spark.createDataFrame(found, "string string, patterns array<string>, seed boolean")
+    got = {r.string: r.score for r in personal.score_strings(df).collect()}
+    assert len(want) > 5 and max(want.values()) > 0.5
+    assert got == pytest.approx(want)
