@@ -12,10 +12,12 @@ words in common share at least one; equal fingerprints are a cluster, too.
 
 Every cluster that spans several documents keeps its first occurrence, by
 document id and place; the others are to be removed.  Overlapping stretches of a
-document are joined.
+document are joined, and each is extended word by word to both sides as far as the
+kept occurrence has the same words (a kept one: as far as the last occurrence has).
 
 Null and empty texts and shorter paragraphs and passages have no rows.  Repeated
-rows of a document count as one document.  An empty table gives an empty result.
+rows of a document count as one document; where rows repeat an id with another text,
+stretches may end at the fingerprints.  An empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -82,6 +84,13 @@ def fingerprints(table: WordTable, run: int = RUN) -> tuple[np.ndarray, np.ndarr
     return chosen, hashes[chosen]
 
 
+def word_spans(table: WordTable) -> tuple[np.ndarray, np.ndarray]:
+    """The first character of each word in its text, and the one after its last."""
+    chars = np.concatenate([[0], np.cumsum((table.data & 0xC0) != 0x80)])
+    first = chars[table.offsets[table.text]]
+    return chars[table.start] - first, chars[table.end] - first
+
+
 def scan_passages(docs: DataFrame) -> DataFrame:
     """(unit, doc_id, start, end, bands, shingles) of the paragraphs and fingerprints of `docs`;
     `unit` names equal ones, and the last two are null for fingerprints."""
@@ -93,9 +102,7 @@ def scan_passages(docs: DataFrame) -> DataFrame:
                 if not len(table.hash):
                     continue
                 ids = batch.column("doc_id").take(pa.array(first + table.text))
-                chars = np.concatenate([[0], np.cumsum((table.data & 0xC0) != 0x80)])
-                begin = chars[table.start] - chars[table.offsets[table.text]]
-                end = chars[table.end] - chars[table.offsets[table.text]]
+                begin, end = word_spans(table)
 
                 def rows(unit: np.ndarray, at: np.ndarray, last: np.ndarray, bands: pa.Array, shingles: pa.Array):
                     return pa.RecordBatch.from_pydict({
@@ -146,9 +153,95 @@ def similar_paragraphs(units: DataFrame) -> DataFrame:
     return connected_components(similar.unionAll(alike))
 
 
+def joined_stretches(spans: DataFrame) -> DataFrame:
+    """(doc_id, removed, start, end, cluster, before, after): spans that overlap as one, with what
+    the first of them has as `before` and the last as `after`."""
+    order = Window.partitionBy("doc_id", "removed").orderBy("start", "end")
+    reached = F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    begun = spans.withColumn("new", F.when(F.col("start") <= reached, 0).otherwise(1))
+    numbered = begun.withColumn("stretch", F.sum("new").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    return numbered.groupBy("doc_id", "removed", "stretch").agg(
+        F.min("start").alias("start"), F.max("end").alias("end"), F.min("cluster").alias("cluster"),
+        F.min(F.struct("start", "before"))["before"].alias("before"),
+        F.max(F.struct("end", "after"))["after"].alias("after")).drop("stretch")
+
+
+def words_beside(docs: DataFrame, places: DataFrame) -> DataFrame:
+    """(doc_id, place, words, reach): hashes of the `RUN` words on one side of each of `places` (doc_id,
+    place) and how far they reach, nearest first.  A place is twice a character's number, plus one for
+    the words after it; places without words have no row."""
+
+    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, texts in text_slices(batch.column("text")):
+                plain = [text.encode() for text in texts.to_pylist()]
+                yield pa.RecordBatch.from_pydict({
+                    "doc_id": batch.column("doc_id").slice(first, len(plain)), "size": pa.array(map(len, plain), pa.int64()),
+                    "packed": pa.array([pa.compress(text, "zstd", asbytes=True) for text in plain], pa.binary())})
+
+    def beside(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(0, len(batch), 64):
+                part = batch.slice(row, 64)
+                plain = pa.array([pa.decompress(text, size, "zstd", asbytes=True).decode() for text, size in zip(
+                    part.column("packed").to_pylist(), part.column("size").to_pylist())], pa.large_string())
+                for first, texts in text_slices(plain):
+                    rows = part.slice(first, len(texts))
+                    table = WordTable(texts)
+                    begin, end = word_spans(table)
+                    wanted = rows.column("places")
+                    text = np.repeat(np.arange(len(texts)), wanted.value_lengths().to_numpy())
+                    place = wanted.flatten().to_numpy()
+                    after, key = place % 2 == 1, (text << 32) + place // 2
+                    nearest = np.where(after, np.searchsorted((table.text << 32) + begin, key),
+                                       np.searchsorted((table.text << 32) + end, key, side="right") - 1)
+                    word = nearest[:, None] + np.where(after, 1, -1)[:, None] * np.arange(RUN)
+                    inside = (word >= 0) & (word < len(table.hash))
+                    inside[inside] = table.text[word[inside]] == np.broadcast_to(text[:, None], word.shape)[inside]
+                    word, bounds = word[inside], np.append(0, np.cumsum(inside.sum(axis=1))).astype(np.int32)
+                    reach = np.where(np.repeat(after, np.diff(bounds)), end[word], begin[word])
+                    found = pa.RecordBatch.from_pydict({
+                        "doc_id": rows.column("doc_id").take(pa.array(text)), "place": pa.array(place),
+                        "words": pa.ListArray.from_arrays(bounds, (table.hash[word] >> np.uint64(32)).astype(np.uint32).view(np.int32)),
+                        "reach": pa.ListArray.from_arrays(bounds, reach.astype(np.int32))})
+                    yield found.filter(pa.array(np.diff(bounds) > 0))
+
+    # Texts cross the network packed, at a third of their size.
+    texts = docs.where("doc_id is not null and text is not null").mapInArrow(packed, "doc_id long, size long, packed binary")
+    wanted = places.groupBy("doc_id").agg(F.collect_set("place").alias("places"))
+    found = texts.join(wanted.hint("merge"), "doc_id").select("doc_id", "size", "packed", "places").mapInArrow(
+        beside, "doc_id long, place long, words array<int>, reach array<int>")
+    return found.dropDuplicates(["doc_id", "place"])
+
+
+def extended(docs: DataFrame, stretches: DataFrame) -> DataFrame:
+    """`stretches` with `start` and `end` moved outwards over all words that also stand beside the
+    occurrences that they are compared with."""
+    def side(at: str, other: str, after: int):
+        return F.struct((F.col(at).cast("long") * 2 + after).alias("place"), F.col(f"{other}.doc_id").alias("other_id"),
+                        (F.col(f"{other}.{at}").cast("long") * 2 + after).alias("other_place"))
+
+    ends = staged(stretches.select("doc_id", "removed", "cluster", "start", "end", F.explode(F.array(
+        side("start", "before", 0), side("end", "after", 1))).alias("side")).select("*", "side.*").drop("side"), "stretch-ends")
+    beside = staged(words_beside(docs, ends.select("doc_id", "place").unionAll(
+        ends.select("other_id", "other_place")).distinct()), "words-beside")
+    both = ends.join(beside, ["doc_id", "place"]).join(beside.select(
+        F.col("doc_id").alias("other_id"), F.col("place").alias("other_place"), F.col("words").alias("other_words")),
+        ["other_id", "other_place"])
+    # The words up to the first that differs; a missing one differs, too.
+    differs = F.array_position(F.zip_with("words", "other_words", lambda a, b: ~a.eqNullSafe(b)), True)
+    same = F.when(differs == 0, F.size("words")).otherwise(differs - 1).cast("int")
+    moved = both.withColumn("same", same).where("same > 0").withColumn("reached", F.get("reach", F.col("same") - 1))
+    key = ["doc_id", "removed", "cluster", "start", "end"]
+    grown = stretches.select(*key, F.lit(None).cast("int").alias("reached")).unionAll(moved.select(*key, "reached"))
+    return grown.groupBy(key).agg(F.min("reached").alias("least"), F.max("reached").alias("most")).select(
+        "doc_id", "removed", "cluster", F.least("start", "least").alias("start"), F.greatest("end", "most").alias("end"))
+
+
 def repeated_passages(docs: DataFrame) -> DataFrame:
     """(doc_id, start, end, cluster, removed): the stretches of `docs` (doc_id, text), in characters, that
     other documents have too; `removed` is false where one is kept."""
+    docs = docs.select(F.col("doc_id").cast("long"), "text")
     units = staged(scan_passages(docs), "passages")
     clusters = similar_paragraphs(units)
     # Few units occur again or are like others; only their places are read further.
@@ -156,18 +249,17 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     known = clusters.select(F.col("node").alias("unit"), F.col("component").alias("cluster"))
     wanted = known.unionAll(again.join(known, "unit", "left_anti").select("unit", F.col("unit").alias("cluster")))
     placed = staged(units.select("unit", "doc_id", "start", "end").join(wanted, "unit").drop("unit"), "repeated")
-    repeated = placed.groupBy("cluster").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.max("doc_id").alias("last"))
+    place = F.struct("doc_id", "start", "end")
+    repeated = placed.groupBy("cluster").agg(F.min(place).alias("first"), F.max(place).alias("last"))
     # Written before the join, so that Spark can split the places of a very common passage.
-    repeated = staged(repeated.where(F.col("first.doc_id") != F.col("last")), "clusters")
-    spans = placed.join(repeated, "cluster").withColumn(
-        "removed", F.struct("doc_id", "start") != F.col("first"))
-    # Stretches that overlap are one.
-    order = Window.partitionBy("doc_id", "removed").orderBy("start", "end")
-    reached = F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1))
-    begun = spans.withColumn("new", F.when(F.col("start") <= reached, 0).otherwise(1))
-    numbered = begun.withColumn("stretch", F.sum("new").over(order.rowsBetween(Window.unboundedPreceding, 0)))
-    return numbered.groupBy("doc_id", "removed", "stretch").agg(
-        F.min("start").alias("start"), F.max("end").alias("end"), F.min("cluster").alias("cluster")).select(
+    repeated = staged(repeated.where(F.col("first.doc_id") != F.col("last.doc_id")), "clusters")
+    removed = F.struct("doc_id", "start") != F.struct("first.doc_id", "first.start")
+    spans = placed.join(repeated, "cluster").withColumn("removed", removed)
+    other = F.when(F.col("removed"), F.col("first")).otherwise(F.col("last"))
+    stretches = staged(joined_stretches(spans.select(
+        "doc_id", "removed", "start", "end", "cluster", other.alias("before"), other.alias("after"))), "stretches")
+    nothing = F.lit(None).cast("int")
+    return joined_stretches(extended(docs, stretches).withColumns({"before": nothing, "after": nothing})).select(
         "doc_id", "start", "end", "cluster", "removed")
 
 

@@ -41,11 +41,28 @@ def test_repeated_and_similar_passages(spark):
     assert {r.doc_id for r in got if r.removed} == {17, 30, 21}
     for r in got:
         found = docs[r.doc_id][r.start : r.end].split()
-        whole = inner if r.doc_id in (3, 17, 30) else lined if r.doc_id == 5 else edited
-        assert len(found) >= passages.RUN and " ".join(found) in " ".join(whole)
+        assert found[: 60] == inner if r.doc_id in (3, 17, 30) else found[: 70] == (lined if r.doc_id == 5 else edited)
+        # The short line that follows stands in all documents, but not next to the others' passages.
+        assert len(found) == (60 if r.doc_id in (3, 17, 30) else 70)
     assert passages.repeated_passages(df.limit(0)).count() == 0
 
 
+def test_the_whole_of_a_shared_passage_is_found(spark):
+    """Against the place where the passage was put, which brute force would find."""
+    rng = np.random.default_rng(5)
+    shared = _words(rng, 60)
+    docs, places = [], {}
+    for i in range(60):
+        before = " ".join(_words(rng, int(rng.integers(20, 90))))
+        after = _words(rng, int(rng.integers(20, 90)))
+        text = before + " " + " ".join(shared)
+        places[i] = (len(before) + 1, len(text))
+        docs.append((i, " ".join([text, *after])))
+    got = passages.repeated_passages(spark.createDataFrame(docs, "doc_id int, text string")).collect()
+    assert {r.doc_id: (r.start, r.end) for r in got} == places and len(got) == 60
+    assert [r.doc_id for r in got if not r.removed] == [0]
+
+
 def test_similar_paragraphs_of_one_template_are_clustered(spark):
     """Against all pairs, on pages that have most of their words from one template."""
     rng = np.random.default_rng(3)
