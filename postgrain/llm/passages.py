@@ -259,7 +259,11 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     stretches = staged(joined_stretches(spans.select(
         "doc_id", "removed", "start", "end", "cluster", other.alias("before"), other.alias("after"))), "stretches")
     nothing = F.lit(None).cast("int")
-    return joined_stretches(extended(docs, stretches).withColumns({"before": nothing, "after": nothing})).select(
+    whole = joined_stretches(extended(docs, stretches).withColumns({"before": nothing, "after": nothing}))
+    # Some fingerprints of a passage are chosen in later copies only; what they keep there is removed already.
+    sofar = Window.partitionBy("doc_id").orderBy("start", F.desc("removed")).rowsBetween(Window.unboundedPreceding, 0)
+    covered = F.coalesce(F.max(F.when(F.col("removed"), F.col("end"))).over(sofar), F.lit(-1))
+    return whole.withColumn("covered", covered).where(F.col("removed") | (F.col("end") > F.col("covered"))).select(
         "doc_id", "start", "end", "cluster", "removed")
 
 

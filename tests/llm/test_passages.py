@@ -53,8 +53,8 @@ def test_the_whole_of_a_shared_passage_is_found(spark):
     shared = _words(rng, 60)
     docs, places = [], {}
     for i in range(60):
-        before = " ".join(_words(rng, int(rng.integers(20, 90))))
-        after = _words(rng, int(rng.integers(20, 90)))
+        before = " ".join(_words(rng, int(rng.integers(0, 90))))
+        after = _words(rng, int(rng.integers(0, 90)))
         text = before + " " + " ".join(shared)
         places[i] = (len(before) + 1, len(text))
         docs.append((i, " ".join([text, *after])))
