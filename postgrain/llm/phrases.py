@@ -107,7 +107,8 @@ class Words:
         kinds = langs.dictionary_encode()
         salts = np.array([int.from_bytes(hashlib.blake2b(lang.encode(), digest_size=8).digest(), "little")
                           for lang in kinds.dictionary.to_pylist()], dtype=np.uint64)
-        salt = salts[kinds.indices.to_numpy()][self.text] if len(sizes) else np.zeros(0, np.uint64)
+        self.lang_hash = salts[kinds.indices.to_numpy()]
+        salt = self.lang_hash[self.text]
         self.hash = mix((np.add.reduceat(terms, offsets[:-1]) if len(sizes) else salt) ^ salt)
 
     def runs(self, longest: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -198,7 +199,7 @@ def phrase_counts(docs: DataFrame, min_count: int = MIN_COUNT) -> DataFrame:
         def tables() -> Iterator[pa.Table]:
             for words in _slices(batches):
                 of_text = np.bincount(words.text, minlength=len(words.langs))
-                yield _table(-1 - np.arange(len(of_text)), of_text, words.langs, pa.array([""] * len(of_text)))
+                yield _table(words.lang_hash.view(np.int64), of_text, words.langs, pa.array([""] * len(of_text)))
                 paired = np.zeros(0, dtype=bool)
                 for size, (whole, run) in enumerate(words.runs(LONGEST), 1):
                     if size <= 2:
