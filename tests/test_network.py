@@ -1,13 +1,15 @@
 """Account influence, retweet predictions and pseudonyms."""
 
+import random
 import re
+from collections import defaultdict
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from postgrain import jobs
-from postgrain.operators import pseudonyms, spread
+from postgrain.operators import graphs, pseudonyms, spread
 from postgrain.operators.activity import timed_posts
 from postgrain.plans.influence import account_influence
 from postgrain.schema import RAW_ARCHIVE
@@ -94,3 +96,19 @@ def test_pseudonyms(spark, data_dir):
 def test_runs_with_one_key_agree(spark, data_dir):
     one, two = (jobs.pseudonymize_archive(spark, f"{data_dir}/sf0.001").select("author").distinct().collect() for _ in range(2))
     assert set(one) == set(two)
+
+
+def test_common_authors_of_accounts_that_one_author_mentions_all(spark, monkeypatch):
+    """Made-up mentions: one author mentions every account, others a few each."""
+    monkeypatch.setattr(graphs, "PAIRED_ACCOUNTS", 7)
+    rng = random.Random(3)
+    mentions = {("all", f"u{i}") for i in range(600)} | {
+        (f"a{rng.randrange(400)}", f"u{min(int(rng.expovariate(0.01)), 599)}") for _ in range(4000)}
+    audience = defaultdict(set)
+    for author, account in mentions:
+        audience[account].add(author)
+    found = graphs._common_authors(spark.createDataFrame(sorted(mentions), "author string, user string"), 3).collect()
+    got = {(r.a, r.b): (r.common_authors, r.sizes) for r in found if r.common_authors >= 3}
+    assert got == {(a, b): (n, len(audience[a]) + len(audience[b])) for a in audience for b in audience
+                   if a < b and (n := len(audience[a] & audience[b])) >= 3}
+    assert len(found) < 600 * 599 / 2 / 3
