@@ -89,3 +89,15 @@ def test_key_topics_matches_brute_force(spark, data_dir):
     for (t, w, wn), (_, v) in zip(got, ranked):
         assert w == pytest.approx(v, abs=1e-9)
         assert wn == pytest.approx(100 * (v - lo) / (hi - lo), abs=1e-5)
+
+
+def test_terms_are_counted_without_a_table_of_all_terms(spark):
+    """Rows of one document are counted together, pairs of words within each row."""
+    docs = spark.createDataFrame([(1, "red fox red"), (1, "red hen"), (2, ""), (None, "fox fox"), (3, None)], "doc_id long, text string")
+    counts = TP.term_counts(docs, "doc_id", TP.document_tokens("text", stop_words=[]))
+    assert sorted((r.doc_id or 0, r.term, r.n) for r in counts.collect()) == [
+        (0, "fox", 2), (0, "fox fox", 1), (1, "fox", 1), (1, "fox red", 1), (1, "hen", 1), (1, "red", 3),
+        (1, "red fox", 1), (1, "red hen", 1)]
+    # Grouping by term would hold every term of a partition.
+    plan = counts._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate [doc_id" in plan and ", term" not in plan.split("Aggregate [doc_id", 1)[1].split("]", 1)[0]
