@@ -7,8 +7,8 @@ every part anew by positions that depend on the path so far.  Classes that share
 a path meet in a small bucket.  As many runs are made as bring a pair at the
 threshold together with the wanted probability.
 
-In a bucket every class is held against one of its members by sketch; the pairs
-that may be similar connect classes to candidate groups.  Within a group all
+In a bucket every class is held against one of its members by sketch, and those unlike
+it against all others; the pairs that may be similar connect classes to candidate groups.  Within a group all
 pairs are compared exactly, in blocks, so that large groups of near copies are
 spread over tasks and give counts and a few links instead of all their pairs.
 
@@ -26,7 +26,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postgrain.llm.components import connected_components
@@ -129,7 +129,70 @@ def candidate_groups(classes: DataFrame) -> DataFrame:
             near = pa.array((a == b).mean(axis=1) >= SIMILARITY - SLACK)
             yield batch.select(["a", "b"]).filter(near)
 
-    return connected_components(both.mapInArrow(close, "a long, b long"))
+    near = staged(both.mapInArrow(close, "a long, b long"), "near-pairs")
+    return connected_components(near.unionAll(_near_others(members, near, sketch)))
+
+
+def _forest(near: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """(rows, columns) of true cells that connect all rows and columns that true cells connect."""
+    rows, columns = near.any(axis=1), near.any(axis=0)  # not yet reached
+    while rows.any():
+        reached = np.flatnonzero(rows)[:1]
+        rows[reached] = False
+        while len(reached):
+            free = np.flatnonzero(columns)
+            part = near[np.ix_(reached, free)]
+            new = part.any(axis=0)
+            yield reached[part[:, new].argmax(axis=0)], free[new]
+            columns[free[new]] = False
+            others = np.flatnonzero(rows)
+            part = near[np.ix_(others, free[new])]
+            again = part.any(axis=1)
+            reached = others[again]
+            if len(reached):
+                yield reached, free[new][part[again].argmax(axis=1)]
+            rows[reached] = False
+
+
+def _near_others(members: DataFrame, near: DataFrame, sketch: DataFrame) -> DataFrame:
+    """Pairs (a, b) that connect classes unlike their bucket's chosen member with those of the bucket that they
+    may be similar to, from (class, path), the pairs found with chosen members, and (class, sketch)."""
+    chosen = F.min(F.struct(F.xxhash64("class", "path"), F.col("class").alias("other")))["other"]
+    buckets = members.groupBy("path").agg(chosen.alias("other"), F.count(F.lit(1)).alias("n"),
+                                          F.bit_xor(F.xxhash64("class")).alias("members")).where("n > 2")
+    # Buckets with the same members are compared once.
+    buckets = buckets.groupBy("n", "members").agg(F.min(F.struct("path", "other")).alias("b")).select("b.*", "n")
+    held = members.join(buckets, "path").withColumn("a", F.least("class", "other")).withColumn("b", F.greatest("class", "other"))
+    apart = F.col("found").isNull() & (F.col("class") != F.col("other"))
+    placed = held.join(near.distinct().withColumn("found", F.lit(True)), ["a", "b"], "left").select(
+        "path", "class", apart.alias("apart"), F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks"))
+    placed = staged(placed.withColumn("any", F.max("apart").over(Window.partitionBy("path"))).where("any").drop("any"), "unlike-members")
+    bundles = placed.count() // BLOCK + 1  # small buckets share a task
+    blocks = F.col("blocks")
+    # Each block of unlike members meets every block of the bucket.
+    sides = placed.withColumn("block", F.pmod(F.xxhash64("class"), blocks).cast("int")).withColumn(
+        "row", F.explode(F.when(F.col("apart"), F.array(F.lit(True), F.lit(False))).otherwise(F.array(F.lit(False))))).withColumn(
+        "other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    met = sides.join(sketch, "class").select(
+        F.when(blocks > 1, F.col("path")).otherwise(F.pmod("path", F.lit(bundles))).alias("bundle"),
+        F.when(F.col("row"), F.col("block")).otherwise(F.col("other")).alias("i"),
+        F.when(F.col("row"), F.col("other")).otherwise(F.col("block")).alias("j"), "path", "row", "class", "sketch")
+
+    def connect(group: pd.DataFrame) -> pd.DataFrame:
+        out = [np.empty((0, 2), dtype=np.int64)]
+        ids, row = group["class"].to_numpy(), group["row"].to_numpy()
+        sketches = np.frombuffer(b"".join(group["sketch"]), dtype=np.uint32).reshape(-1, SKETCH)
+        for at in group.groupby("path", sort=False).indices.values():
+            rows, columns = at[row[at]], at[~row[at]]
+            if len(rows) and len(columns):
+                equal = np.zeros((len(rows), len(columns)), dtype=np.uint8)
+                for k in range(SKETCH):
+                    equal += sketches[rows, k][:, None] == sketches[columns, k]
+                out += [np.stack([ids[rows[r]], ids[columns[c]]], axis=1)
+                        for r, c in _forest(equal >= (SIMILARITY - SLACK) * SKETCH)]
+        return pd.DataFrame(np.concatenate(out), columns=["a", "b"]).query("a != b")
+
+    return met.groupBy("bundle", "i", "j").applyInPandas(connect, "a long, b long")
 
 
 def _similar(sets: list[np.ndarray]) -> np.ndarray:

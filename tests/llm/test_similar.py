@@ -90,6 +90,17 @@ def test_near_copies_among_pages_of_one_template(spark):
     assert sum(r.n_links == n for r, n in zip(got, links, strict=True)) >= 0.99 * len(links)
 
 
+@pytest.mark.parametrize("block", [similar.BLOCK, 2])
+def test_similar_classes_that_are_unlike_the_chosen_member_of_their_buckets(spark, block, monkeypatch):
+    """Two pairs of similar classes meet in one bucket only, with a class unlike them all."""
+    monkeypatch.setattr(similar, "BLOCK", block)
+    rng = np.random.default_rng(2)
+    first, second, alone = rng.integers(0, 2**32, (3, similar.SKETCH), dtype=np.uint32)
+    rows = [(k, sketch.tobytes(), [7]) for k, sketch in enumerate([first, first, second, second, alone])]
+    groups = similar.candidate_groups(spark.createDataFrame(rows, "class long, sketch binary, paths array<long>"))
+    assert sorted(map(tuple, groups.collect())) == [(0, 0), (1, 0), (2, 2), (3, 2)]
+
+
 def test_rows_that_repeat_an_id_with_another_text(spark):
     one, other = (" ".join(f"{c}{i}" for i in range(60)) for c in "ab")
     docs = [(1, one), (1, other), (2, one + " more"), (3, other + " more"), (None, one), (4, "alone")]
