@@ -76,6 +76,50 @@ def test_topics_per_corpus_equal_single_corpus(spark):
     assert a == pytest.approx(single)
 
 
+def test_weights_are_those_of_one_part_however_documents_are_dealt(spark):
+    # Made-up texts; one document comes in two rows, and one has no id.
+    texts = ["red fox", "red red hen", "", "blue fox", "blue blue", "red fox hen", None, "blue fox"]
+    rows = [(i, t, "a" if i < 4 else "b") for i, t in enumerate(texts)] + [(1, "owl red", "a"), (None, "fox owl", "b")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, month string")
+
+    def weights(parts):
+        counts = TP.term_counts(TP.in_parts(docs, "doc_id", parts), "doc_id", TP.document_tokens("text", stop_words=[]), ["month"])
+        return TP.tfidf_weights(counts, TP.corpus_sizes(docs, ["month"]), "doc_id", ["month"], parts)
+
+    def found(df):
+        return {tuple(r)[:-1]: tuple(r)[-1] for r in df.collect()}
+
+    one, many = weights(1), weights(5)
+    columns = ["month", "doc_id", "term", "weight"]
+    assert found(many.select(columns)) == pytest.approx(found(one.select(columns)), rel=1e-12)
+    whole = found(TP.topic_weights(one, ["month"]))
+    assert len(whole) == 20
+    for sums in (many, TP.summed_in_parts(many, ["month"])):
+        assert found(TP.topic_weights(sums, ["month"])) == pytest.approx(whole, rel=1e-12)
+
+
+def test_terms_stay_with_their_document(spark, scratch):
+    """Only counts of terms are shuffled, not the terms of every document."""
+    spark.createDataFrame([(1, "red fox"), (2, "red hen")], "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
+    from postgrain import jobs
+    plan = jobs.tfidf_weights(spark, scratch)._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(doc_id" not in plan
+
+
+def test_no_task_gets_all_terms_of_a_corpus(spark):
+    docs = spark.createDataFrame([(1, "red fox", "a"), (2, "red hen", "b")], "doc_id long, text string, month string")
+    most = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        counts = TP.term_counts(docs, "doc_id", TP.document_tokens("text"), ["month"])
+        weights = TP.tfidf_weights(counts, TP.corpus_sizes(docs, ["month"]), "doc_id", ["month"])
+        topics = TP.normalize_weights(TP.topic_weights(weights, ["month"]), ["month"])
+        plan = topics._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", most)
+    assert not re.search(r"(SortMergeJoin|ShuffledHashJoin) \[month#\d+\]", plan)
+
+
 def test_key_topics_matches_brute_force(spark, data_dir):
     from postgrain import jobs
     from postgrain.operators import clean as C
