@@ -91,6 +91,8 @@ def cohashtag_matrices(clean: DataFrame, corpus: list[str], n: int = 20) -> Data
     order = Window.partitionBy(*corpus).orderBy(F.desc("count"), "hashtag")
     labels = (used.groupBy(*corpus, "hashtag").count().withColumn("_n", F.row_number().over(order)).where(F.col("_n") <= n)
               .groupBy(*corpus).agg(F.array_sort(F.collect_list("hashtag")).alias("labels")))
+    # One row for each corpus: joined by shuffling, all posts of a corpus would meet in one task.
+    labels = F.broadcast(labels)
     # Only the labels' tags are paired.
     labelled = clean.select(*corpus, "hashtags").join(labels, corpus).withColumn(
         "hashtags", F.filter("hashtags", lambda tag: F.array_contains("labels", tag)))

@@ -45,3 +45,14 @@ def test_matrices_equal_those_of_each_keyword(spark, data_dir):
     rows = H.cohashtag_matrices(clean, ["half"], n=6).where("half = 1").orderBy("hashtag").collect()
     want = H.cohashtag_matrix(clean.where("half = 1"), n=6)
     assert [{"hashtag": r.hashtag, **r.weights} for r in rows] == [r.asDict() for r in want.collect()]
+
+
+def test_no_task_gets_all_posts_of_a_keyword(spark):
+    clean = spark.createDataFrame([("cats", ["#a", "#b"]), ("dogs", ["#a"])], "keyword string, hashtags array<string>")
+    most = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = H.cohashtag_matrices(clean, ["keyword"])._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", most)
+    assert "BroadcastHashJoin [keyword" in plan and "SortMergeJoin" not in plan
