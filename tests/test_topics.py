@@ -106,6 +106,14 @@ def test_terms_stay_with_their_document(spark, scratch):
     assert "hashpartitioning(doc_id" not in plan
 
 
+def test_a_part_sends_its_terms_joined(spark, scratch):
+    """No row for each term is shuffled, neither for counts nor for sums of weights."""
+    spark.createDataFrame([(1, "red fox"), (2, "red hen")], "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
+    from postgrain import jobs
+    plan = jobs.normalize_weights(spark, scratch)._jdf.queryExecution().executedPlan().toString()
+    assert "_terms#" in plan and not re.search(r"partitioning\([^)]*\bterm#", plan)
+
+
 def test_no_task_gets_all_terms_of_a_corpus(spark):
     docs = spark.createDataFrame([(1, "red fox", "a"), (2, "red hen", "b")], "doc_id long, text string, month string")
     most = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
