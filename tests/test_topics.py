@@ -114,6 +114,14 @@ def test_a_part_sends_its_terms_joined(spark, scratch):
     assert "_terms#" in plan and not re.search(r"partitioning\([^)]*\bterm#", plan)
 
 
+def test_document_frequencies_come_back_without_their_terms(spark, scratch):
+    """Terms are joined and sent once, to be counted."""
+    spark.createDataFrame([(1, "red fox"), (2, "red hen")], "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
+    from postgrain import jobs
+    plan = jobs.tfidf_weights(spark, scratch)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("array_join(") == 1
+
+
 def test_no_task_gets_all_terms_of_a_corpus(spark):
     docs = spark.createDataFrame([(1, "red fox", "a"), (2, "red hen", "b")], "doc_id long, text string, month string")
     most = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
