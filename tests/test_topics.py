@@ -122,6 +122,17 @@ def test_document_frequencies_come_back_without_their_terms(spark, scratch):
     assert plan.count("array_join(") == 1
 
 
+def test_terms_are_sorted_by_the_column_that_tells_them_apart(spark):
+    """All rows of a partition have the same part, so sorting by it first would compare whole rows."""
+    docs = spark.createDataFrame([(1, "red fox", "a"), (2, "red hen", "b")], "doc_id long, text string, month string")
+    counts = TP.term_counts(TP.in_parts(docs, "doc_id", 2), "doc_id", TP.document_tokens("text"), ["month"])
+    weights = TP.tfidf_weights(counts, TP.corpus_sizes(docs, ["month"]), "doc_id", ["month"], 2)
+    plan = weights._jdf.queryExecution().executedPlan().toString()
+    sorts = re.findall(r"Sort \[(\w+)#\d+L? ASC NULLS FIRST, (\w+)#", plan)
+    assert ("doc_id", "month") in sorts and ("term", "month") in sorts
+    assert not [first for first, _ in sorts if first == TP.PART]
+
+
 def test_no_task_gets_all_terms_of_a_corpus(spark):
     docs = spark.createDataFrame([(1, "red fox", "a"), (2, "red hen", "b")], "doc_id long, text string, month string")
     most = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
