search_period: shuffle post ids as numbers

Symptom: search_period shuffles a row for every match of a search and a post, far more than it reads.
Evidence: 480,000 posts give 2,494,319 rows to shuffle, 47 MB, and most of each row is the post's id as text of up to 20 characters.
Fix: Ids of valid posts are 64-bit numbers, so they are matched, shuffled and counted as numbers and written as text at the end.
Effect: at 1 GB of input CPU 292 -> 228 s, shuffle 0.51 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 15 -> 11 s, peak JVM execution memory of a task 269 -> 302 MB; at 6 GB of input CPU 920 -> 889 s, shuffle 3.09 -> 1.91 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.49 GB, longest task 22 -> 19 s, peak JVM execution memory of a task 436 -> 537 MB; with hot keys, at 1 GB of input CPU 279 -> 253 s, shuffle 0.51 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 19 -> 12 s, peak JVM execution memory of a task 269 -> 235 MB.

@@ -155,7 +155,10 @@ def search_query(searches: DataFrame, posts_df: DataFrame) -> DataFrame:
 
 
 def search_period(searches: DataFrame, timed: DataFrame) -> DataFrame:
-    return count_rows(period_matches(searches, timed))
+    """Ids of valid posts are 64-bit numbers, and move as such: as text they take several times the space
+    in every match that is shuffled and counted."""
+    numbered = timed.withColumn("id", F.col("id").cast("bigint"))
+    return count_rows(period_matches(searches, numbered)).withColumn("id", F.col("id").cast("string"))
 
 
 def matching_rows(searches: DataFrame, timed: DataFrame) -> DataFrame:

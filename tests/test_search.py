@@ -1,6 +1,7 @@
 """Search windows, addresses and selections on hand-made searches."""
 
 import datetime as dt
+import re
 
 from postgrain.operators import activity as A
 from postgrain.operators import clean as C
@@ -54,3 +55,23 @@ def test_selections(spark):
     assert (5, "2", 1) not in period and (5, "1", 2) in period
     matches = rows(S.search_matches(s, A.timed_posts(raw)))
     assert [m[:3] for m in matches] == [(1, "1", 2), (2, "1", 1), (2, "3", 1), (3, "1", 1)]
+
+
+def test_period_matches_move_with_numeric_ids(spark):
+    """Ids at both ends of the 64-bit range, in exponent notation and on several days; other ids and times match nothing."""
+    march = "Fri Mar 01 00:00:00 +0000 2024"
+    raw = spark.createDataFrame([
+        _row("9223372036854775807"), _row("9223372036854775807", created_at=march), _row("-9223372036854775808"),
+        _row("1.2e18"), _row("1200000000000000000"), _row("9223372036854775808"), _row("x"), _row(None),
+        _row("5", created_at=None)], RAW_ARCHIVE)
+    s = _searches(spark, [(1, "x", "account", D(2024, 1, 1), D(2024, 4, 1)), (2, "x", "query", D(2024, 3, 1), D(2024, 3, 2)),
+                          (3, "x", "account", D(2024, 1, 1), D(2024, 1, 2)), (3, "x", "account", D(2024, 1, 1), D(2024, 1, 2))])
+    found = S.search_period(s, A.timed_posts(raw))
+    assert dict(found.dtypes) == {"search_id": "bigint", "id": "string", "rows": "bigint"}
+    assert sorted(tuple(r) for r in found.collect()) == [
+        (1, "-9223372036854775808", 1), (1, "1200000000000000000", 2), (1, "9223372036854775807", 2),
+        (2, "9223372036854775807", 1),
+        (3, "-9223372036854775808", 2), (3, "1200000000000000000", 4), (3, "9223372036854775807", 2)]
+    # The plan marks 64-bit columns with an L.
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"hashpartitioning\(search_id#\d+L, id#\d+L,", plan)
